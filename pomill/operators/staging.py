@@ -94,11 +94,18 @@ def staging_profile(stg: DataFrame) -> DataFrame:
 
 
 def approx_distinct_values(stg: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per column, a HyperLogLog++ estimate of distinct non-NULL values (relative error about ``rsd``)."""
+    """Per column, a HyperLogLog++ estimate of distinct non-NULL values (relative error about ``rsd``).
+
+    Values are unpivoted to ``(column_name, value)`` and sketched per column
+    name, so each task builds one small sketch per column and only sketches
+    are shuffled. Every column appears, with 0 when it holds no value.
+    """
     cols = list(STAGING_COLUMNS)
-    est = stg.agg(*[F.approx_count_distinct(c, rsd).alias(c) for c in cols])
-    return est.unpivot([], cols, "column_name", "n_distinct_approx").select(
-        "column_name", F.col("n_distinct_approx").cast("bigint")
+    pairs = stg.unpivot([], cols, "column_name", "value")
+    est = pairs.groupBy("column_name").agg(F.approx_count_distinct("value", rsd).alias("n_distinct_approx"))
+    names = stg.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    return names.join(est, "column_name", "left").select(
+        "column_name", F.coalesce(F.col("n_distinct_approx"), F.lit(0)).cast("bigint").alias("n_distinct_approx")
     )
 
 
