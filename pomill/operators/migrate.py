@@ -50,7 +50,7 @@ def clean_staging(stg: DataFrame) -> DataFrame:
     return C.blank_to_null_df(stg, STAGING_COLUMNS)
 
 
-def _fail_if_any(stage: str, findings: DataFrame) -> None:
+def fail_if_any(stage: str, findings: DataFrame) -> None:
     summary = A.summarize(findings)
     if summary:
         raise MigrationError(stage, summary)
@@ -260,22 +260,22 @@ def migrate(stg: DataFrame, ref_width: int = REF_WIDTH, check: bool = True) -> d
     spark = stg.sparkSession
     records = distinct_suppliers(stg)
     if check:
-        _fail_if_any("suppliers", supplier_findings(records))
+        fail_if_any("suppliers", supplier_findings(records))
     suppliers = assign_ids(records, "supplier_id", SUPPLIER_COLUMNS)
 
     so = staged_orders(stg, suppliers, ref_width)
     if check:
-        _fail_if_any("orders", order_findings(so))
+        fail_if_any("orders", order_findings(so))
     orders = number_orders(so)
 
     sl = staged_lines(stg, orders, ref_width)
     if check:
-        _fail_if_any("lines", line_findings(sl, ref_width))
+        fail_if_any("lines", line_findings(sl, ref_width))
     lines = number_lines(sl)
 
     si = staged_invoices(stg, lines)
     if check:
-        _fail_if_any("invoices", invoice_findings(si))
+        fail_if_any("invoices", invoice_findings(si))
     invoices = number_invoices(si)
 
     return {

@@ -22,6 +22,7 @@ from pomill.schema import (
     ORDER_STATUS_CODES,
     REF_WIDTH,
     STAGING_COLUMNS,
+    TEXT_WIDTHS,
 )
 
 ORDER_STATUS_NAMES = [name for _, name in ORDER_STATUS_CODES]
@@ -34,6 +35,21 @@ OTHER = "other"
 
 # Rules a single row can break on its own, without looking at other rows.
 ROW_RULES = ("null_supplier_name", "bad_order_date", "bad_order_total", "bad_line_status", "bad_line_amount", "bad_invoice_date")
+# Every rule of the strict load that a validation reports by default.
+VALIDATION_RULES = (
+    "null_supplier_name",
+    "repeated_email",
+    "bad_order_date",
+    "bad_order_total",
+    "ambiguous_supplier",
+    "no_parent",
+    "two_parents",
+    "bad_line_status",
+    "bad_line_amount",
+    "bad_invoice_date",
+)
+# Further row rules the load enforces through column types: invoice amounts that overflow, texts over their width.
+TYPE_RULES = ("bad_invoice_amount", "too_wide")
 
 
 def row_kind(ref_width: int = REF_WIDTH):
@@ -172,14 +188,30 @@ def audit_lookups(stg: DataFrame, ref_width: int = REF_WIDTH) -> DataFrame:
     )
 
 
-def validate_rows(stg: DataFrame, ref_width: int = REF_WIDTH, rules: tuple[str, ...] | None = None) -> DataFrame:
-    """One row per extract row and load rule it breaks: ``order_ref, supplier_name, rule``.
+def _too_wide(kept, line):
+    """True when a value the load would store exceeds its column width in bytes."""
+    w = TEXT_WIDTHS
+    checks = [F.octet_length(F.col(c)) > n for c, n in w["suppliers"].items()]
+    checks += [kept & (F.octet_length(F.col(c)) > w["purchase_orders"][m]) for c, m in (("order_ref", "order_ref"), ("order_description", "order_description"))]
+    checks += [line & (F.octet_length(F.col(c)) > w["order_lines"][m]) for c, m in (("order_ref", "order_line_ref"), ("order_description", "order_description"))]
+    checks += [F.octet_length(F.col(c)) > n for c, n in w["invoices"].items()]
+    out = F.lit(False)
+    for c in checks:
+        out = out | F.coalesce(c, F.lit(False))
+    return out
+
+
+def validate_rows(
+    stg: DataFrame, ref_width: int = REF_WIDTH, rules: tuple[str, ...] = VALIDATION_RULES, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """One row per extract row and load rule it breaks: ``order_ref, supplier_name, rule`` (plus ``keep`` columns).
 
-    ``rules`` limits the output to those rules; only rules needing other rows
-    (repeated emails, ambiguous suppliers, missing or repeated parents) add joins.
+    ``rules`` chooses the rules; only rules needing other rows (repeated
+    emails, ambiguous suppliers, missing or repeated parents) add joins, each
+    against a per-key count rather than the rows themselves.
     """
-    wanted = set(rules) if rules else None
-    needs = (lambda r: wanted is None or r in wanted)
+    wanted = set(rules)
+    needs = (lambda r: r in wanted)
     rows = C.split_contacts_df(clean_staging(stg))
     kept = is_kept_header(ref_width)
     line = F.char_length("order_ref") > ref_width
@@ -217,12 +249,15 @@ def validate_rows(stg: DataFrame, ref_width: int = REF_WIDTH, rules: tuple[str,
     flags["bad_line_status"] = line & C.code_lookup("order_status", ORDER_STATUS_CODES).isNull()
     flags["bad_line_amount"] = line & (amount.isNull() | (F.abs(amount) >= MONEY_LIMIT))
     flags["bad_invoice_date"] = C.date_invalid("invoice_date")
+    invoice_amount = C.parse_amount("invoice_amount")
+    flags["bad_invoice_amount"] = F.abs(invoice_amount) >= MONEY_LIMIT
+    flags["too_wide"] = _too_wide(kept, line)
 
     chosen = [r for r in flags if needs(r)]
     broken = F.filter(
         F.array(*[F.when(F.coalesce(flags[r], F.lit(False)), F.lit(r)) for r in chosen]), lambda x: x.isNotNull()
     )
-    return rows.select("order_ref", "supplier_name", F.explode(broken).alias("rule"))
+    return rows.select("order_ref", "supplier_name", F.explode(broken).alias("rule"), *keep)
 
 
 def late_line_parents(early: DataFrame, late: DataFrame, ref_width: int = REF_WIDTH) -> DataFrame:

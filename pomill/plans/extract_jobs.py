@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 
 from pomill.functions import cleanse as C
 from pomill.functions.sql import CLEANSING_QUERY, register_functions
+from pomill.operators import incremental as I
 from pomill.operators import migrate as M
 from pomill.operators import staging as S
 from pomill.operators.keys import assign_ids as number_rows
 from pomill.schema import REF_WIDTH, STAGING_COLUMNS
 from pomill.session import fresh_dir, table_path
+from pomill.sources.model import read_model, read_snapshot, write_model
 from pomill.sources.staging import read_staging
 
 EXTRACT = "order_mgt"
@@ -149,7 +151,7 @@ def validate_staging(spark: SparkSession, base: str) -> DataFrame:
 def migrate_suppliers(spark: SparkSession, base: str) -> DataFrame:
     stg = extract(spark, base)
     records = M.distinct_suppliers(stg)
-    M._fail_if_any("suppliers", M.supplier_findings(records))
+    M.fail_if_any("suppliers", M.supplier_findings(records))
     return M.assign_ids(records, "supplier_id", M.SUPPLIER_COLUMNS)
 
 
@@ -157,24 +159,80 @@ def migrate_orders(spark: SparkSession, base: str) -> DataFrame:
     stg = extract(spark, base)
     suppliers = migrate_suppliers(spark, base)
     staged = M.staged_orders(stg, suppliers, REF_WIDTH)
-    M._fail_if_any("orders", M.order_findings(staged))
+    M.fail_if_any("orders", M.order_findings(staged))
     return M.number_orders(staged)
 
 
 def migrate_order_lines(spark: SparkSession, base: str) -> DataFrame:
     stg = extract(spark, base)
     staged = M.staged_lines(stg, migrate_orders(spark, base), REF_WIDTH)
-    M._fail_if_any("lines", M.line_findings(staged, REF_WIDTH))
+    M.fail_if_any("lines", M.line_findings(staged, REF_WIDTH))
     return M.number_lines(staged)
 
 
 def migrate_invoices(spark: SparkSession, base: str) -> DataFrame:
     stg = extract(spark, base)
     staged = M.staged_invoices(stg, migrate_order_lines(spark, base))
-    M._fail_if_any("invoices", M.invoice_findings(staged))
+    M.fail_if_any("invoices", M.invoice_findings(staged))
     return M.number_invoices(staged)
 
 
 def migrate_all(spark: SparkSession, base: str) -> DataFrame:
     """The whole load of the extract into a fresh folder; one row per written table."""
     return M.migrate_all(spark, table_path(base, EXTRACT), ref_width=REF_WIDTH)
+
+
+def append_new_suppliers(spark: SparkSession, base: str) -> DataFrame:
+    """Merge the extract's supplier records into the stored supplier table and write the merged table.
+
+    Only names the table does not hold are added, numbered after its largest
+    id; merging the same extract again into the written table adds nothing.
+    """
+    existing = read_snapshot(spark, base)["suppliers"]
+    merged = I.append_suppliers(existing, extract(spark, base))
+    path = fresh_dir(spark, "append_new_suppliers")
+    merged.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def migrate_with_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    """Load the extract after setting bad rows and their dependents aside.
+
+    Writes the six model tables and a ``quarantine`` table to a fresh folder
+    and reports each table, the quarantine last (its row count, no amount).
+    """
+    path = fresh_dir(spark, "migrate_with_quarantine")
+    model, quarantine = I.migrate_with_quarantine(extract(spark, base), REF_WIDTH)
+    quarantine.write.parquet(f"{path}/quarantine")
+    write_model(model, f"{path}/model")
+    report = M.load_report(read_model(spark, f"{path}/model"))
+    held = spark.read.parquet(f"{path}/quarantine").agg(F.count("*").alias("n_rows")).select(
+        F.lit("quarantine").alias("table_name"), "n_rows", F.lit(None).cast("decimal(38,2)").alias("amount_total")
+    )
+    return report.unionByName(held)
+
+
+def incremental_migrate(spark: SparkSession, base: str) -> DataFrame:
+    """Load the extract, then the later extract on top of it, continuing ids.
+
+    Writes the first model, the combined model and the later extract's
+    quarantine to a fresh folder; reports per table the rows before, added
+    and after, and the money total after, with the quarantine last.
+    """
+    path = fresh_dir(spark, "incremental_migrate")
+    early = extract(spark, base)
+    late = read_staging(spark, table_path(base, LATE_EXTRACT))
+    write_model(M.migrate(early, REF_WIDTH), f"{path}/first")
+    first = read_model(spark, f"{path}/first")
+    combined, quarantine = I.migrate_increment(first, early, late, REF_WIDTH)
+    quarantine.write.parquet(f"{path}/quarantine")
+    write_model(combined, f"{path}/combined")
+    report = I.increment_report(first, read_model(spark, f"{path}/combined"))
+    held = spark.read.parquet(f"{path}/quarantine").agg(F.count("*").alias("n_rows")).select(
+        F.lit("quarantine").alias("table_name"),
+        F.lit(0).cast("bigint").alias("n_before"),
+        "n_rows",
+        "n_rows",
+        F.lit(None).cast("decimal(38,2)").alias("amount_total"),
+    ).toDF("table_name", "n_before", "n_added", "n_rows", "amount_total")
+    return report.unionByName(held)
