@@ -156,7 +156,8 @@ def migrate_stream(
     checkpoint: str,
     ref_width: int = REF_WIDTH,
     max_files_per_trigger: int | None = None,
-) -> DataFrame:
+    load: bool = True,
+) -> DataFrame | None:
     """Land extract files as they arrive, then load everything landed into the six model tables.
 
     Ids are dense over the whole extract in a fixed order, so the model can
@@ -165,7 +166,7 @@ def migrate_stream(
     consumed the landed rows go through the same checked load as the batch
     job. A line or invoice that arrived before its header still links to it.
     If the load breaks a rule, it fails naming the stage and no model is
-    marked complete.
+    marked complete. With ``load=False`` the run only lands what arrived.
     """
     try:
         check_staging_columns(spark.read.parquet(source).schema)
@@ -180,6 +181,8 @@ def migrate_stream(
         .start()
     )
     run_to_end(query)
+    if not load:
+        return None
     landed = spark.read.schema(STAGING_SCHEMA).option("recursiveFileLookup", "true").parquet(landing)
     model = M.migrate(landed, ref_width)
     write_model(model, model_out)
