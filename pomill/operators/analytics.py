@@ -221,3 +221,39 @@ def supplier_directory(m: Model) -> DataFrame:
         (C.phone_invalid("supp_contact_1") | C.phone_invalid("supp_contact_2")).alias("phone_invalid"),
         C.is_email("supp_email").alias("email_valid"),
     )
+
+
+def line_invoice_mismatches(m: Model) -> DataFrame:
+    """Invoices whose amount differs from the amount of the order line they sit on (both known)."""
+    lines = m["order_lines"].select("order_line_id", "order_id", "order_line_ref", "order_line_amount")
+    inv = m["invoices"].where(F.col("invoice_amount").isNotNull()).select("invoice_id", "order_line_id", "invoice_amount")
+    joined = inv.join(lines, "order_line_id").where(F.col("invoice_amount") != F.col("order_line_amount"))
+    return joined.select(
+        "invoice_id",
+        "order_line_id",
+        "order_id",
+        "order_line_ref",
+        "order_line_amount",
+        "invoice_amount",
+        (F.col("invoice_amount") - F.col("order_line_amount")).cast("decimal(11,2)").alias("difference"),
+    )
+
+
+def supplier_invoice_status(m: Model) -> DataFrame:
+    """Per supplier id of the orders billed: invoices and amounts that are paid, pending, or without a status."""
+    lines = m["order_lines"].select("order_line_id", F.col("order_id").alias("_pm_line_order"))
+    orders = m["purchase_orders"].select("order_id", "supplier_id")
+    inv = (
+        m["invoices"]
+        .select("order_line_id", "status_id", "invoice_amount")
+        .join(lines, "order_line_id")
+        .join(orders, F.col("_pm_line_order") == F.col("order_id"))
+    )
+    amount = F.coalesce(F.col("invoice_amount"), F.lit(0))
+    return inv.groupBy("supplier_id").agg(
+        F.count_if(F.col("status_id") == 1).alias("n_paid"),
+        F.sum(F.when(F.col("status_id") == 1, amount).otherwise(0)).cast("decimal(20,2)").alias("paid_amount"),
+        F.count_if(F.col("status_id") == PENDING).alias("n_pending"),
+        F.sum(F.when(F.col("status_id") == PENDING, amount).otherwise(0)).cast("decimal(20,2)").alias("pending_amount"),
+        F.count_if(F.col("status_id").isNull()).alias("n_unset"),
+    )

@@ -166,3 +166,11 @@ def audit_model(spark: SparkSession, base: str) -> DataFrame:
 def model_roundtrip(spark: SparkSession, base: str) -> DataFrame:
     """Write the four snapshot tables with declared types to a fresh folder and compare what reads back."""
     return roundtrip(snapshot(spark, base), fresh_dir(spark, "model_roundtrip"), SNAPSHOT_NAMES)
+
+
+def line_invoice_mismatches(spark: SparkSession, base: str) -> DataFrame:
+    return X.line_invoice_mismatches(snapshot(spark, base))
+
+
+def supplier_invoice_status(spark: SparkSession, base: str) -> DataFrame:
+    return X.supplier_invoice_status(snapshot(spark, base))
