@@ -25,16 +25,10 @@ INVALID_CONTACT = "INVALID CONTACT"
 # A plain decimal number: optional sign, digits with at most one point, optional exponent.
 NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
-# Day-month-year with '-' between the parts and a four-digit year.
-DATE_PATTERN = r"^([0-9]{1,2})-([0-9]{1,2}|[A-Za-z]+)-([0-9]{4})$"
-
-# English month names and abbreviations, lower case, with their numbers.
-MONTH_NAMES: dict[str, int] = {
-    "jan": 1, "feb": 2, "mar": 3, "apr": 4, "may": 5, "jun": 6,
-    "jul": 7, "aug": 8, "sep": 9, "oct": 10, "nov": 11, "dec": 12,
-    "january": 1, "february": 2, "march": 3, "april": 4, "june": 6,
-    "july": 7, "august": 8, "september": 9, "october": 10, "november": 11, "december": 12,
-}
+# Day-month-year with '-' between the parts, a four-digit year, and a numeric or English month.
+DATE_SHAPE = r"^[0-9]{1,2}-([0-9]{1,2}|[A-Za-z]{3,9})-[0-9]{4}$"
+# Accepted layouts, tried in turn; month names and abbreviations match in any case.
+DATE_FORMATS = ("d-M-yyyy", "d-MMM-yyyy", "d-MMMM-yyyy")
 
 # Whole-string shape of a valid email address; \z so a trailing newline fails.
 EMAIL_PATTERN = r"^[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}\z"
@@ -91,15 +85,13 @@ def clean_date_text(c: str | Column) -> Column:
 
 
 def parse_date(c: str | Column) -> Column:
-    """Day-first date text in the accepted forms as a ``date``; NULL when blank or unreadable."""
+    """Day-first date text in the accepted forms as a ``date``; NULL when blank or unreadable.
+
+    The shape check fixes the separators and the four-digit year; the strict
+    formats then reject dates that do not exist, such as 31-02-2022.
+    """
     text = clean_date_text(c)
-    day = F.regexp_extract(text, DATE_PATTERN, 1)
-    month = F.regexp_extract(text, DATE_PATTERN, 2)
-    year = F.regexp_extract(text, DATE_PATTERN, 3)
-    names = F.create_map(*[x for k, v in MONTH_NAMES.items() for x in (F.lit(k), F.lit(v))])
-    month_no = F.when(month.rlike("^[0-9]+$"), month.cast("int")).otherwise(F.try_element_at(names, F.lower(month)))
-    iso = F.concat_ws("-", year, F.lpad(month_no.cast("string"), 2, "0"), F.lpad(day, 2, "0"))
-    return F.when(text.rlike(DATE_PATTERN) & month_no.isNotNull(), F.try_to_date(iso, "yyyy-MM-dd"))
+    return F.when(text.rlike(DATE_SHAPE), F.coalesce(*[F.try_to_date(text, f) for f in DATE_FORMATS]))
 
 
 def date_invalid(c: str | Column) -> Column:

@@ -9,18 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from pomill.functions.cleanse import CONTACT_MAX_BYTES, INVALID_CONTACT, LOOKALIKE_FROM, LOOKALIKE_TO
+from pomill.functions.cleanse import CONTACT_MAX_BYTES, DATE_FORMATS, DATE_SHAPE, INVALID_CONTACT, LOOKALIKE_FROM, LOOKALIKE_TO
 
 _DATE_TEXT = "trim(translate(s, '/', '-'))"
-_DATE_RE = "'^([0-9]{1,2})-([0-9]{1,2}|[A-Za-z]+)-([0-9]{4})$'"
-_MONTH = (
-    f"CASE WHEN regexp_extract({_DATE_TEXT}, {_DATE_RE}, 2) RLIKE '^[0-9]+$' "
-    f"THEN cast(regexp_extract({_DATE_TEXT}, {_DATE_RE}, 2) AS INT) "
-    f"ELSE try_element_at(map('jan',1,'feb',2,'mar',3,'apr',4,'may',5,'jun',6,'jul',7,'aug',8,'sep',9,'oct',10,'nov',11,'dec',12,"
-    f"'january',1,'february',2,'march',3,'april',4,'june',6,'july',7,'august',8,'september',9,'october',10,'november',11,'december',12), "
-    f"lower(regexp_extract({_DATE_TEXT}, {_DATE_RE}, 2))) END"
-)
-
 # Name, signature, return type and body of each SQL cleansing function.
 SQL_FUNCTIONS: dict[str, tuple[str, str, str]] = {
     "repair_contact": (
@@ -38,9 +29,9 @@ SQL_FUNCTIONS: dict[str, tuple[str, str, str]] = {
     "parse_date": (
         "s STRING",
         "DATE",
-        f"CASE WHEN {_DATE_TEXT} RLIKE {_DATE_RE} AND ({_MONTH}) IS NOT NULL THEN try_to_date(concat_ws('-', "
-        f"regexp_extract({_DATE_TEXT}, {_DATE_RE}, 3), lpad(cast(({_MONTH}) AS STRING), 2, '0'), "
-        f"lpad(regexp_extract({_DATE_TEXT}, {_DATE_RE}, 1), 2, '0')), 'yyyy-MM-dd') END",
+        f"CASE WHEN {_DATE_TEXT} RLIKE '{DATE_SHAPE}' THEN coalesce("
+        + ", ".join(f"try_to_date({_DATE_TEXT}, '{f}')" for f in DATE_FORMATS)
+        + ") END",
     ),
     "is_email": ("s STRING", "BOOLEAN", "s RLIKE '^[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+[.][A-Za-z]{2,}\\\\z'"),
     "format_phone": (
