@@ -25,9 +25,9 @@ QUARANTINE_SCHEMA = T.StructType(
     [T.StructField("order_ref", T.StringType()), T.StructField("supplier_name", T.StringType()), T.StructField("rule", T.StringType())]
 )
 
-ACTION_COUNTS_SCHEMA = T.StructType(
+LINE_COUNTS_SCHEMA = T.StructType(
     [
-        T.StructField("order_id", T.LongType()),
+        T.StructField("order_line_id", T.LongType()),
         T.StructField("n_invoices", T.LongType()),
         T.StructField("n_pending", T.LongType()),
         T.StructField("n_unset", T.LongType()),
@@ -83,24 +83,20 @@ def invoice_actions_stream(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Keep per-order invoice status counts current as invoice files arrive; return each order's action.
+    """Keep per-line invoice status counts current as invoice files arrive; return each order's action.
 
-    Arriving invoices are joined to the fixed order lines and counted per
-    order in the state store; each micro-batch writes the orders it changed.
-    Orders that never receive an invoice are 'Unknown Status'.
+    The running state is keyed by order line id, so a micro-batch touches only
+    its own invoices and never re-reads the fixed tables; each micro-batch
+    writes the lines it changed. Reading the result maps lines to orders once
+    and applies the action rules. Orders that never receive an invoice are
+    'Unknown Status'; invoices whose line is absent belong to no order.
     """
     invoices = read_file_stream(spark, invoices_source, INVOICES_SCHEMA, max_files_per_trigger)
-    lines = order_lines.select("order_line_id", "order_id")
-    counts = (
-        invoices.select("order_line_id", "status_id")
-        .join(lines, "order_line_id")
-        .groupBy("order_id")
-        .agg(
-            F.count("*").alias("n_invoices"),
-            F.count_if(F.col("status_id") == 2).alias("n_pending"),
-            F.count_if(F.col("status_id").isNull()).alias("n_unset"),
-            F.count_if(F.col("status_id") != 1).alias("n_not_paid"),
-        )
+    counts = invoices.groupBy("order_line_id").agg(
+        F.count("*").alias("n_invoices"),
+        F.count_if(F.col("status_id") == 2).alias("n_pending"),
+        F.count_if(F.col("status_id").isNull()).alias("n_unset"),
+        F.count_if(F.col("status_id") != 1).alias("n_not_paid"),
     )
     query = (
         counts.writeStream.outputMode("update")
@@ -110,10 +106,18 @@ def invoice_actions_stream(
         .start()
     )
     run_to_end(query)
-    current = latest_rows(spark, out, ["order_id"], ACTION_COUNTS_SCHEMA)
-    joined = purchase_orders.select("order_id").join(current, "order_id", "left").fillna(
-        0, ["n_invoices", "n_pending", "n_unset", "n_not_paid"]
+    return actions_from_line_counts(latest_rows(spark, out, ["order_line_id"], LINE_COUNTS_SCHEMA), order_lines, purchase_orders)
+
+
+def actions_from_line_counts(line_counts: DataFrame, order_lines: DataFrame, purchase_orders: DataFrame) -> DataFrame:
+    """Each order's action from per-line invoice status counts."""
+    names = ["n_invoices", "n_pending", "n_unset", "n_not_paid"]
+    per_order = (
+        line_counts.join(order_lines.select("order_line_id", "order_id"), "order_line_id")
+        .groupBy("order_id")
+        .agg(*[F.sum(c).alias(c) for c in names])
     )
+    joined = purchase_orders.select("order_id").join(per_order, "order_id", "left").fillna(0, names)
     return joined.select("order_id", R.action_from_counts().alias("action"))
 
 
