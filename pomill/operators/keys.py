@@ -35,9 +35,15 @@ def ascending(cols: Sequence[str]) -> list[Column]:
 
 
 def _partitions(df: DataFrame, partitions: int | None) -> int:
+    """Range partitions for the sort: as many as the input has splits, and at least the shuffle setting.
+
+    The input's split count grows with its size (one split per file block),
+    so sorted partitions stay about as large as input splits at any scale.
+    """
     if partitions:
         return partitions
-    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
+    configured = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, df.rdd.getNumPartitions(), 1)
 
 
 def with_positions(df: DataFrame, order: Sequence[Column], col: str = "row_id", partitions: int | None = None) -> DataFrame:
