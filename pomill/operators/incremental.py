@@ -102,11 +102,17 @@ def set_aside(rows: DataFrame, ref_width: int = REF_WIDTH, movable=None, max_pas
     return current, quarantine.select("order_ref", "supplier_name", "rule", "pass", *keep)
 
 
+def quarantine_load(stg: DataFrame, ref_width: int = REF_WIDTH) -> tuple[DataFrame, dict[str, DataFrame], DataFrame]:
+    """Set bad rows and their dependents aside, load the rest; return ``(loaded rows, model, quarantine)``."""
+    kept, quarantine = set_aside(_with_row_ids(stg), ref_width)
+    loaded = kept.drop(ROW_ID)
+    return loaded, M.migrate(loaded, ref_width), quarantine.drop(ROW_ID)
+
+
 def migrate_with_quarantine(stg: DataFrame, ref_width: int = REF_WIDTH) -> tuple[dict[str, DataFrame], DataFrame]:
     """Load what a strict load accepts after setting aside bad rows and their dependents."""
-    kept, quarantine = set_aside(_with_row_ids(stg), ref_width)
-    model = M.migrate(kept.drop(ROW_ID), ref_width)
-    return model, quarantine.drop(ROW_ID)
+    _, model, quarantine = quarantine_load(stg, ref_width)
+    return model, quarantine
 
 
 # ---------------------------------------------------------------- increment

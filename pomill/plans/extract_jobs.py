@@ -215,24 +215,34 @@ def migrate_with_quarantine(spark: SparkSession, base: str) -> DataFrame:
 def incremental_migrate(spark: SparkSession, base: str) -> DataFrame:
     """Load the extract, then the later extract on top of it, continuing ids.
 
-    Writes the first model, the combined model and the later extract's
-    quarantine to a fresh folder; reports per table the rows before, added
-    and after, and the money total after, with the quarantine last.
+    Both loads set bad rows and their dependents aside instead of failing;
+    the later rows are judged against the rows the first load accepted. Writes
+    the first model, the combined model and both quarantines to a fresh
+    folder; reports per table the rows before, added and after and the money
+    total after, and last a 'quarantine' row (rows set aside from the first
+    extract as before, from the later one as added).
     """
     path = fresh_dir(spark, "incremental_migrate")
-    early = extract(spark, base)
     late = read_staging(spark, table_path(base, LATE_EXTRACT))
-    write_model(M.migrate(early, REF_WIDTH), f"{path}/first")
+    loaded, first_model, first_held = I.quarantine_load(extract(spark, base), REF_WIDTH)
+    first_held.write.parquet(f"{path}/quarantine_first")
+    write_model(first_model, f"{path}/first")
     first = read_model(spark, f"{path}/first")
-    combined, quarantine = I.migrate_increment(first, early, late, REF_WIDTH)
-    quarantine.write.parquet(f"{path}/quarantine")
+    combined, later_held = I.migrate_increment(first, loaded, late, REF_WIDTH)
+    later_held.write.parquet(f"{path}/quarantine_later")
     write_model(combined, f"{path}/combined")
     report = I.increment_report(first, read_model(spark, f"{path}/combined"))
-    held = spark.read.parquet(f"{path}/quarantine").agg(F.count("*").alias("n_rows")).select(
-        F.lit("quarantine").alias("table_name"),
-        F.lit(0).cast("bigint").alias("n_before"),
-        "n_rows",
-        "n_rows",
-        F.lit(None).cast("decimal(38,2)").alias("amount_total"),
-    ).toDF("table_name", "n_before", "n_added", "n_rows", "amount_total")
-    return report.unionByName(held)
+    first_rows = spark.read.parquet(f"{path}/quarantine_first").select(F.lit(1).alias("side"))
+    later_rows = spark.read.parquet(f"{path}/quarantine_later").select(F.lit(2).alias("side"))
+    held = first_rows.unionByName(later_rows).agg(
+        F.count_if(F.col("side") == 1).alias("n_before"), F.count_if(F.col("side") == 2).alias("n_added")
+    )
+    return report.unionByName(
+        held.select(
+            F.lit("quarantine").alias("table_name"),
+            "n_before",
+            "n_added",
+            (F.col("n_before") + F.col("n_added")).alias("n_rows"),
+            F.lit(None).cast("decimal(38,2)").alias("amount_total"),
+        )
+    )
