@@ -13,7 +13,18 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pomill.schema import FINDING_SCHEMA, MONEY_LIMIT
+from pomill.schema import (
+    FINDING_SCHEMA,
+    FOREIGN_KEYS,
+    INVOICE_STATUS_CODES,
+    MODEL_SCHEMAS,
+    MONEY_COLUMNS,
+    MONEY_LIMIT,
+    ORDER_STATUS_CODES,
+    REQUIRED_COLUMNS,
+    TEXT_WIDTHS,
+    UNIQUE_COLUMNS,
+)
 
 FINDING_COLUMNS = [f.name for f in FINDING_SCHEMA.fields]
 
@@ -129,29 +140,21 @@ def summarize(findings: DataFrame) -> list:
 
 
 def _names(names: Mapping[str, str] | None) -> Mapping[str, str]:
-    from pomill.schema import MODEL_SCHEMAS
-
     return {t: (names or {}).get(t, t) for t in MODEL_SCHEMAS}
 
 
 def model_unique(m: Mapping[str, DataFrame], names: Mapping[str, str] | None = None) -> DataFrame:
-    from pomill.schema import UNIQUE_COLUMNS
-
     n = _names(names)
     return union_all([audit_unique(m[t], n[t], cols) for t, cols in UNIQUE_COLUMNS.items()])
 
 
 def model_not_null(m: Mapping[str, DataFrame], names: Mapping[str, str] | None = None) -> DataFrame:
-    from pomill.schema import REQUIRED_COLUMNS
-
     n = _names(names)
     return union_all([audit_not_null(m[t], n[t], cols) for t, cols in REQUIRED_COLUMNS.items()])
 
 
 def model_foreign_keys(m: Mapping[str, DataFrame], names: Mapping[str, str] | None = None) -> DataFrame:
     """Every foreign key of the model; code-list references are checked against the fixed codes."""
-    from pomill.schema import FOREIGN_KEYS, INVOICE_STATUS_CODES, ORDER_STATUS_CODES
-
     codes = {"order_status": [c for c, _ in ORDER_STATUS_CODES], "invoice_status": [c for c, _ in INVOICE_STATUS_CODES]}
     n = _names(names)
     frames = []
@@ -164,8 +167,6 @@ def model_foreign_keys(m: Mapping[str, DataFrame], names: Mapping[str, str] | No
 
 
 def model_bounds(m: Mapping[str, DataFrame], names: Mapping[str, str] | None = None) -> DataFrame:
-    from pomill.schema import MONEY_COLUMNS, TEXT_WIDTHS
-
     n = _names(names)
     frames = []
     for t, widths in TEXT_WIDTHS.items():

@@ -21,7 +21,6 @@ from pomill.schema import (
     INVOICE_STATUS_CODES,
     MONEY,
     MONEY_COLUMNS,
-    MONEY_LIMIT,
     ORDER_STATUS_CODES,
     REF_WIDTH,
     STAGING_COLUMNS,

@@ -2,8 +2,6 @@
 
 import random
 
-from pyspark.sql import functions as F
-
 from pomill.operators.keys import assign_ids, rank_descending
 
 
@@ -52,4 +50,3 @@ def test_rank_descending_has_gaps_after_ties(spark):
 def test_empty_input(spark):
     df = spark.createDataFrame([], "v string")
     assert assign_ids(df, "row_id", ["v"]).count() == 0
-    assert F is not None

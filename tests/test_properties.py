@@ -8,7 +8,6 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from pomill.operators import analytics as X
 from pomill.operators import clusters as K
 from pomill.plans import extract_jobs, model_jobs
 from pomill.schema import STAGING_COLUMNS
