@@ -34,29 +34,15 @@ def ascending(cols: Sequence[str]) -> list[Column]:
     return [F.col(c).asc_nulls_last() for c in cols]
 
 
-def _partitions(df: DataFrame, partitions: int | None) -> int:
-    """Range partitions for the sort: as many as the input has splits, and at least the shuffle setting.
-
-    The input's split count grows with its size (one split per file block),
-    so sorted partitions stay about as large as input splits at any scale.
-    """
-    if partitions:
-        return partitions
-    configured = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, df.rdd.getNumPartitions(), 1)
-
-
 def with_positions(df: DataFrame, order: Sequence[Column], col: str = "row_id", partitions: int | None = None) -> DataFrame:
     """Add ``col``: the 1-based position of each row in ``order`` over the whole table."""
     spark = df.sparkSession
     shared_dir(spark)
     keys = list(order) + [F.col(_TIE).asc()]
-    ordered = (
-        df.withColumn(_TIE, F.monotonically_increasing_id())
-        .repartitionByRange(_partitions(df, partitions), *keys)
-        .sortWithinPartitions(*keys)
-        .checkpoint(eager=True)
-    )
+    tied = df.withColumn(_TIE, F.monotonically_increasing_id())
+    # Without an explicit count, Spark picks the range partitions (shuffle setting, coalesced adaptively).
+    ranged = tied.repartitionByRange(partitions, *keys) if partitions else tied.repartitionByRange(*keys)
+    ordered = ranged.sortWithinPartitions(*keys).checkpoint(eager=True)
     sizes = ordered.groupBy(F.spark_partition_id().alias(_PART)).count()
     offsets = sizes.select(
         _PART,
