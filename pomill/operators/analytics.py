@@ -257,3 +257,29 @@ def supplier_invoice_status(m: Model) -> DataFrame:
         F.sum(F.when(F.col("status_id") == PENDING, amount).otherwise(0)).cast("decimal(20,2)").alias("pending_amount"),
         F.count_if(F.col("status_id").isNull()).alias("n_unset"),
     )
+
+
+def invoice_lead_times(m: Model) -> DataFrame:
+    """Per supplier id: orders with a dated invoice and the days from order date to each order's first invoice.
+
+    ``n_orders`` counts those orders; ``min_days``, ``max_days`` and
+    ``avg_days`` (rounded to two places) describe the lead times, which are
+    negative for an invoice dated before its order.
+    """
+    lines = m["order_lines"].select("order_line_id", "order_id")
+    first = (
+        m["invoices"]
+        .where(F.col("invoice_date").isNotNull())
+        .select("order_line_id", "invoice_date")
+        .join(lines, "order_line_id")
+        .groupBy("order_id")
+        .agg(F.min("invoice_date").alias("first_invoice"))
+    )
+    orders = m["purchase_orders"].select("order_id", "supplier_id", "order_date")
+    lead = orders.join(first, "order_id").select("supplier_id", F.datediff("first_invoice", "order_date").alias("days"))
+    return lead.groupBy("supplier_id").agg(
+        F.count("*").alias("n_orders"),
+        F.min("days").alias("min_days"),
+        F.max("days").alias("max_days"),
+        F.round(F.sum("days") / F.count("*"), 2).alias("avg_days"),
+    )

@@ -174,3 +174,7 @@ def line_invoice_mismatches(spark: SparkSession, base: str) -> DataFrame:
 
 def supplier_invoice_status(spark: SparkSession, base: str) -> DataFrame:
     return X.supplier_invoice_status(snapshot(spark, base))
+
+
+def invoice_lead_times(spark: SparkSession, base: str) -> DataFrame:
+    return X.invoice_lead_times(snapshot(spark, base))
