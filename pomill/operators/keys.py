@@ -3,16 +3,17 @@
 A plain ``row_number()`` over an unpartitioned window moves every row into one
 task. Instead the rows are range-partitioned on the sort key plus a unique
 tie-break (so even a large group of identical rows spreads over partitions),
-sorted within each partition, and checkpointed to the shared folder so the
-partition contents are fixed. A row's number is then the number of rows in
-earlier partitions (a table with one row per partition, broadcast) plus its
-position inside its own partition. Identical rows receive consecutive
+sorted within each partition, and written once as Parquet to the shared folder
+so the partition contents are fixed. A row's number is then the number of rows
+in earlier partitions (a table with one row per partition, broadcast) plus its
+position inside its own partition (its row index in the partition's file). Identical rows receive consecutive
 numbers; which copy gets which does not matter, so the result does not depend
 on how the input was split.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -25,9 +26,6 @@ _PART = "_pm_part"
 _POS = "_pm_pos"
 _OFFSET = "_pm_offset"
 
-# monotonically_increasing_id puts the partition index above this bit.
-_PARTITION_SHIFT = 33
-
 
 def ascending(cols: Sequence[str]) -> list[Column]:
     """Ascending order on ``cols``, binary text order, NULLs after all values."""
@@ -35,25 +33,32 @@ def ascending(cols: Sequence[str]) -> list[Column]:
 
 
 def with_positions(df: DataFrame, order: Sequence[Column], col: str = "row_id", partitions: int | None = None) -> DataFrame:
-    """Add ``col``: the 1-based position of each row in ``order`` over the whole table."""
+    """Add ``col``: the 1-based position of each row in ``order`` over the whole table.
+
+    The sorted rows are written once as Parquet under the shared folder, one
+    file per range partition, each row carrying its partition index. Partition
+    sizes then need only that one column, and a row's place inside its
+    partition is its row index in the file, which does not depend on how a
+    later read splits the files.
+    """
     spark = df.sparkSession
-    shared_dir(spark)
+    path = f"{shared_dir(spark)}/pomill/positions/{uuid.uuid4().hex}"
     keys = list(order) + [F.col(_TIE).asc()]
     tied = df.withColumn(_TIE, F.monotonically_increasing_id())
     # Without an explicit count, Spark picks the range partitions (shuffle setting, coalesced adaptively).
     ranged = tied.repartitionByRange(partitions, *keys) if partitions else tied.repartitionByRange(*keys)
-    ordered = ranged.sortWithinPartitions(*keys).checkpoint(eager=True)
-    sizes = ordered.groupBy(F.spark_partition_id().alias(_PART)).count()
+    ranged.sortWithinPartitions(*keys).withColumn(_PART, F.spark_partition_id()).write.option("maxRecordsPerFile", 0).parquet(path)
+    stored = spark.read.parquet(path)
+    sizes = stored.groupBy(_PART).count()
     offsets = sizes.select(
         _PART,
         F.coalesce(
             F.sum("count").over(Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
         ).alias(_OFFSET),
     )
-    placed = ordered.withColumns({_PART: F.spark_partition_id(), _POS: F.monotonically_increasing_id()})
-    local = F.col(_POS) - F.shiftleft(F.col(_PART).cast("bigint"), _PARTITION_SHIFT)
+    placed = stored.withColumn(_POS, F.col("_metadata.row_index"))
     # offsets holds one row per partition of this sort, so its size is bounded by the partition count.
-    numbered = placed.join(F.broadcast(offsets), _PART).withColumn(col, F.col(_OFFSET) + local + F.lit(1))
+    numbered = placed.join(F.broadcast(offsets), _PART).withColumn(col, F.col(_OFFSET) + F.col(_POS) + F.lit(1))
     return numbered.drop(_TIE, _PART, _POS, _OFFSET)
 
 
