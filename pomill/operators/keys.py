@@ -6,9 +6,9 @@ tie-break (so even a large group of identical rows spreads over partitions),
 sorted within each partition, and written once as Parquet to the shared folder
 so the partition contents are fixed. A row's number is then the number of rows
 in earlier partitions (a table with one row per partition, broadcast) plus its
-position inside its own partition (its row index in the partition's file). Identical rows receive consecutive
-numbers; which copy gets which does not matter, so the result does not depend
-on how the input was split.
+position inside its own partition (its row index in the partition's file).
+Identical rows receive consecutive numbers; which copy gets which does not
+matter, so the result does not depend on how the input was split.
 """
 
 from __future__ import annotations
