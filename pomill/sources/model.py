@@ -48,12 +48,12 @@ def read_snapshot(spark: SparkSession, base: str) -> dict[str, DataFrame]:
 
 
 def write_model(model: dict[str, DataFrame], path: str, tables: list[str] | None = None) -> str:
-    """Write the model tables with their declared schemas under ``path`` (a fresh folder)."""
+    """Write the model tables with their declared schemas under ``path``, a folder that must not exist yet."""
     names = tables or [t for t in MODEL_SCHEMAS if t in model]
     spark = next(iter(model.values())).sparkSession
     for t in names:
-        conform(model[t], t).write.mode("overwrite").parquet(f"{path}/{t}")
-    spark.createDataFrame([(n,) for n in names], "table_name string").coalesce(1).write.mode("overwrite").parquet(
+        conform(model[t], t).write.parquet(f"{path}/{t}")
+    spark.createDataFrame([(n,) for n in names], "table_name string").coalesce(1).write.parquet(
         f"{path}/{COMPLETE_MARKER}"
     )
     return path

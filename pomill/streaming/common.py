@@ -3,8 +3,8 @@
 Streams read arriving Parquet files with a declared schema and run with a
 checkpoint folder, so a stopped query resumes from the first unfinished
 micro-batch. Running aggregates are kept in Spark's state store; each
-micro-batch's changed rows are written under a folder named by its batch id,
-replacing that folder if the batch is replayed after a failure. Readers take,
+micro-batch's changed rows are written once under a folder named by its batch
+id, and a batch replayed after a failure is not written twice. Readers take,
 per key, the row of the latest batch, so every input row counts exactly once.
 """
 
@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 BATCH_COLUMN = "batch_id"
@@ -36,10 +37,22 @@ def read_file_stream(spark: SparkSession, source: str, schema: T.StructType, max
 
 
 def batch_writer(path: str):
-    """A ``foreachBatch`` function writing each micro-batch to ``path/batch_id=<id>``, replacing a replayed batch."""
+    """A ``foreachBatch`` function writing each micro-batch once to ``path/batch_id=<id>``.
+
+    A batch replayed after a failure finds its folder already holding the
+    committed files of the earlier attempt and is skipped; an attempt that did
+    not commit left no visible files, so the replay appends the only copy.
+    Nothing is ever deleted.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
+        target = f"{path}/{BATCH_COLUMN}={batch_id}"
+        try:
+            batch.sparkSession.read.parquet(target)
+            return
+        except AnalysisException:
+            pass
+        batch.write.mode("append").parquet(target)
 
     return write
 

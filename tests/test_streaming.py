@@ -90,3 +90,14 @@ def test_migrate_stream_links_lines_that_arrive_before_headers(spark, tmp_path):
     out = J.migrate_stream(spark, str(tmp_path / "in"), str(tmp_path / "land"), str(tmp_path / "m2"), str(tmp_path / "ck"), 5, 1)
     batch = M.load_report(M.migrate(stg, 5))
     assert sorted(map(tuple, out.collect())) == sorted(map(tuple, batch.collect()))
+
+
+def test_replayed_batch_is_written_once(spark, tmp_path):
+    from pomill.streaming.common import batch_writer
+
+    write = batch_writer(str(tmp_path / "out"))
+    batch = spark.createDataFrame([(1, 2), (3, 4)], "a long, b long")
+    write(batch, 0)
+    write(batch, 0)
+    write(batch, 1)
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 4
