@@ -42,10 +42,10 @@ def canon_rows(rows) -> Counter:
     return Counter(tuple(canon(v) for v in r) for r in rows)
 
 
-def diff(spark_rows, oracle_rows, limit: int = 5) -> str:
-    a, b = canon_rows(spark_rows), canon_rows(oracle_rows)
+def diff(spark_rows, expected_rows, limit: int = 5) -> str:
+    a, b = canon_rows(spark_rows), canon_rows(expected_rows)
     if a == b:
         return ""
     only_a = list((a - b).elements())[:limit]
     only_b = list((b - a).elements())[:limit]
-    return f"spark {sum(a.values())} rows, oracle {sum(b.values())} rows\nonly spark: {only_a}\nonly oracle: {only_b}"
+    return f"spark {sum(a.values())} rows, expected {sum(b.values())} rows\nonly spark: {only_a}\nonly expected: {only_b}"

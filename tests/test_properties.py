@@ -66,6 +66,7 @@ def union_find_clusters(rows):
 
 
 def test_supplier_clusters_match_union_find(spark):
+    # Names, emails and numbers below are made up for the test.
     rng = random.Random(3)
     names = ["Acme Ltd", " acme  ltd", "ACME LTD", "Bolt", "Cask", "Dune", None]
     rows = [
