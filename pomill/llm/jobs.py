@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pomill.llm.hilbert import shard_by_metadata
 from pomill.llm.language import identify_languages
+from pomill.llm.leaks import benchmark_leaks
 from pomill.llm.minhash import near_duplicates
 from pomill.llm.packing import pack_documents
 from pomill.llm.token_files import read_token_files, write_token_files
@@ -39,6 +40,11 @@ def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
+def leaked_benchmark_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Find the benchmark items that documents contain."""
+    return benchmark_leaks(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))
+
+
 def document_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Group near-duplicate documents and tell which one of each group stays."""
     return near_duplicates(_table(spark, base_dir, "documents"))
