@@ -177,10 +177,9 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
         def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = np.zeros_like(current.value)
-            for _, numbers in texts(batches):
-                rows, _ = weights.near(numbers)
-                if len(rows):
-                    total += gram_product(_passage_words(numbers, rows, size + 1), idf, current.value)
+            for batch in batches:
+                near = [_passage_words(numbers, weights.near(numbers)[0], size + 1) for _, numbers in texts([batch])]
+                total += gram_product(np.concatenate(near), idf, current.value)
             yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["sums"])
 
         # One matrix of fixed size for each task, added up in a tree of tasks.
