@@ -8,10 +8,11 @@ counting equal bit pairs, corrected for the quarter that agrees by chance, and
 what remains is compared exactly.
 
 Groups of copies may be huge, so pairs within a group are never all listed.
-Equal sets count as one from the start. In each bucket, members are first
-compared with its smallest id only, which joins a group of near copies in
-linear work; then only members that still belong to different groups are
-compared with each other.
+Equal sets count as one from the start. Each document is first compared with
+the smallest id it shares a bucket with, which joins most of a group of near
+copies at one comparison a document. In buckets that still hold several
+groups, members are compared with one member of the first group, and only
+those then still apart are compared with each other.
 """
 
 from __future__ import annotations
@@ -164,20 +165,28 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
         (F.lit(100) * F.least("n", "n2") >= F.lit(percent) * F.greatest("n", "n2")) & (similarity_estimate(F.col("bits"), F.col("bits2")) >= percent / 100 - MARGIN)
     )
 
-    with_least = members.where("id != least").select(F.col("least").alias("a"), F.col("id").alias("b")).distinct()
-    judged = with_least.join(brief.toDF("a", "n", "bits"), "a").join(brief.toDF("b", "n2", "bits2"), "b").where(possible)
-    links = stored(confirmed(judged.select("a", "b"), sets, percent), "links")
-    groups = stored(component_roots(links, "a", "b"), "groups")
+    def likely(pairs: DataFrame) -> DataFrame:
+        """The pairs ``(a, b)`` that their signatures leave possible, confirmed."""
+        judged = pairs.join(brief.toDF("a", "n", "bits"), "a").join(brief.toDF("b", "n2", "bits2"), "b").where(possible)
+        return confirmed(judged.select("a", "b"), sets, percent)
 
-    # Members of a bucket that are not in one group yet.
-    grouped = members.select("bucket", "id").join(groups.toDF("id", "root"), "id", "left").withColumn("root", F.coalesce("root", "id"))
-    mixed = grouped.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    apart = stored(grouped.join(mixed.select("bucket"), "bucket", "left_semi").join(brief, "id"), "mixed-buckets")
+    def groups_and_mixed_buckets(links: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Groups by the links so far, and members of buckets that hold several groups, with one member of the first."""
+        groups = stored(component_roots(links, "a", "b"), "groups")
+        rooted = members.select("bucket", "id").join(groups.toDF("id", "root"), "id", "left").withColumn("root", F.coalesce("root", "id"))
+        lead = rooted.groupBy("bucket").agg(F.min(F.struct("root", "id")).alias("lead"), F.max("root").alias("last")).where("lead.root < last")
+        return groups.toDF("a", "b"), stored(rooted.join(lead.drop("last"), "bucket"), "mixed-buckets")
+
+    groups, mixed = groups_and_mixed_buckets(likely(members.where("id != least").groupBy(F.col("id").alias("b")).agg(F.min("least").alias("a")).select("a", "b")))
+    with_lead = mixed.where("root != lead.root").select(F.col("lead.id").alias("a"), F.col("id").alias("b")).distinct()
+    groups, mixed = groups_and_mixed_buckets(likely(with_lead).union(groups))
+
+    apart = mixed.drop("lead").join(brief, "id")
     other = apart.toDF("id2", "bucket", "root2", "n2", "bits2")
-    crossing = apart.join(other, (apart["bucket"] == other["bucket"]) & (F.col("root") < F.col("root2")) & possible)
+    crossing = apart.join(other, "bucket").where((F.col("root") < F.col("root2")) & possible)
     more = confirmed(crossing.select(F.col("id").alias("a"), F.col("id2").alias("b")).distinct(), sets, percent)
 
-    roots = component_roots(more.union(groups.select("node", "root")), "a", "b")
+    roots = component_roots(more.union(groups), "a", "b")
     members_of = signed.select("doc_id", *alike).join(classes, alike, "left").join(roots.toDF("first", "root"), "first", "left")
     component = F.coalesce("root", "first", "doc_id")
     return members_of.select("doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept"))
