@@ -10,9 +10,11 @@ from pomill.llm.language import identify_languages
 from pomill.llm.leaks import benchmark_leaks
 from pomill.llm.minhash import near_duplicates
 from pomill.llm.packing import pack_documents
+from pomill.llm.secret_scan import find_secrets
 from pomill.llm.token_files import read_token_files, write_token_files
 from pomill.llm.tokens import tokenizer_file
 from pomill.llm.url_filter import judge_urls
+from pomill.llm.vectors import nearest_vectors
 from pomill.session import fresh_dir, table_path
 
 #: Which pages a crawl keeps, by host and the beginning of the path.
@@ -29,6 +31,21 @@ def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Find secrets in every document: counts by kind, a checksum of those with a known shape, and all spans."""
+    found = find_secrets(_table(spark, base_dir, "documents"))
+    known = F.filter("spans", lambda s: s["kind"] != "novel")
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+    counts = [F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in ("assign", "access", "hex")]
+    return found.select("doc_id", *counts, F.sha2(written(known).cast("binary"), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
+
+
+def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    vectors = _table(spark, base_dir, "embeddings")
+    return nearest_vectors(vectors.where("vec_id % 50 = 0"), vectors, k=5)
+
+
 def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Judge every page's url by the crawl's rules."""
     return judge_urls(spark, _table(spark, base_dir, "pages"), URL_RULES)
