@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pomill.llm.hilbert import shard_by_metadata
 from pomill.llm.language import identify_languages
 from pomill.llm.leaks import benchmark_leaks
+from pomill.llm.main_text import extract_main_text
 from pomill.llm.minhash import near_duplicates
 from pomill.llm.packing import pack_documents
 from pomill.llm.secret_scan import find_secrets
@@ -51,6 +52,11 @@ def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     return judge_urls(spark, _table(spark, base_dir, "pages"), URL_RULES)
 
 
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Extract the main text of every page."""
+    return extract_main_text(_table(spark, base_dir, "pages"))
+
+
 def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
     """Deal all documents into 40 shards of equally many rows, close in source, language and length."""
     placed = shard_by_metadata(_table(spark, base_dir, "documents"), ("source", "lang", "n_chars"), 40)
