@@ -9,9 +9,9 @@ what remains is compared exactly.
 
 Groups of copies may be huge, so pairs within a group are never all listed.
 Equal sets count as one from the start. Each document is first compared with
-the smallest id it shares a bucket with, which joins most of a group of near
-copies at one comparison a document. In buckets that still hold several
-groups, members are compared with one member of the first group, and only
+one other, the most central member of most of its buckets, which joins most of
+a group of near copies at one comparison a document. In buckets that still
+hold several groups, members are compared with the most central one, and only
 those then still apart are compared with each other.
 """
 
@@ -23,7 +23,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pomill.llm.batches import stored, text_slices
@@ -154,10 +154,10 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     classes = some.groupBy(*alike).agg(F.min("doc_id").alias("first"))
     first = stored(some.join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "signatures-of-sets")
 
-    # Buckets with several members, each row with the bucket's smallest id.
+    # Buckets with several members. ``met`` counts whom a member meets in all its buckets: most for the text that others were edited from.
     buckets = first.select(F.explode("bands").alias("bucket"), F.col("doc_id").alias("id"))
-    shared = buckets.groupBy("bucket").agg(F.min("id").alias("least"), F.count("*").alias("members")).where("members > 1")
-    members = stored(buckets.join(shared.drop("members"), "bucket"), "buckets")
+    shared = buckets.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
+    members = stored(buckets.join(shared, "bucket").select("bucket", "id", F.sum("members").over(Window.partitionBy("id")).alias("met")), "buckets")
     wanted = members.select(F.col("id").alias("doc_id")).distinct()
     sets = stored(texts.join(wanted, "doc_id", "left_semi").mapInArrow(_sets, "id bigint, shingles binary"), "shingles")
     brief = first.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "bits")
@@ -171,13 +171,20 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
         return confirmed(judged.select("a", "b"), sets, percent)
 
     def groups_and_mixed_buckets(links: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Groups by the links so far, and members of buckets that hold several groups, with one member of the first."""
+        """Groups by the links so far, and members of buckets that hold several groups, with the most central one."""
         groups = stored(component_roots(links, "a", "b"), "groups")
-        rooted = members.select("bucket", "id").join(groups.toDF("id", "root"), "id", "left").withColumn("root", F.coalesce("root", "id"))
-        lead = rooted.groupBy("bucket").agg(F.min(F.struct("root", "id")).alias("lead"), F.max("root").alias("last")).where("lead.root < last")
-        return groups.toDF("a", "b"), stored(rooted.join(lead.drop("last"), "bucket"), "mixed-buckets")
-
-    groups, mixed = groups_and_mixed_buckets(likely(members.where("id != least").groupBy(F.col("id").alias("b")).agg(F.min("least").alias("a")).select("a", "b")))
+        rooted = members.join(groups.toDF("id", "root"), "id", "left").withColumn("root", F.coalesce("root", "id"))
+        lead = rooted.groupBy("bucket").agg(central("root").alias("lead"), F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+        return groups.toDF("a", "b"), stored(rooted.drop("met").join(lead.select("bucket", "lead"), "bucket"), "mixed-buckets")
+
+    def central(*columns: str) -> Column:
+        """The member of a bucket that meets most others, the smallest id of several."""
+        return F.max_by(F.struct("id", "met", *columns), F.struct("met", -F.col("id")))
+
+    leads = members.groupBy("bucket").agg(central().alias("lead"))
+    meetings = members.join(leads, "bucket").where("id != lead.id").groupBy("id", "lead").count()
+    closest = meetings.groupBy(F.col("id").alias("b")).agg(F.max_by("lead.id", F.struct("count", "lead.met", -F.col("lead.id"))).alias("a"))
+    groups, mixed = groups_and_mixed_buckets(likely(closest.select("a", "b")))
     with_lead = mixed.where("root != lead.root").select(F.col("lead.id").alias("a"), F.col("id").alias("b")).distinct()
     groups, mixed = groups_and_mixed_buckets(likely(with_lead).union(groups))
 
