@@ -22,8 +22,8 @@ LOOKALIKE_TO = "551100"
 CONTACT_MAX_BYTES = 50
 INVALID_CONTACT = "INVALID CONTACT"
 
-# A plain decimal number: optional sign, digits with at most one point, optional exponent.
-NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+# A plain decimal number: optional sign, digits with at most one point, optional exponent; \z so a trailing newline fails.
+NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Day-month-year with '-' between the parts, a four-digit year, and a numeric or English month.
 DATE_SHAPE = r"^[0-9]{1,2}-([0-9]{1,2}|[A-Za-z]{3,9})-[0-9]{4}$"

@@ -9,9 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from pomill.functions.cleanse import CONTACT_MAX_BYTES, DATE_FORMATS, DATE_SHAPE, INVALID_CONTACT, LOOKALIKE_FROM, LOOKALIKE_TO
+from pomill.functions.cleanse import CONTACT_MAX_BYTES, DATE_FORMATS, DATE_SHAPE, INVALID_CONTACT, LOOKALIKE_FROM, LOOKALIKE_TO, NUMBER_PATTERN
 
 _DATE_TEXT = "trim(translate(s, '/', '-'))"
+# A backslash is written twice in a SQL text.
+_NUMBER = NUMBER_PATTERN.replace("\\", "\\\\")
 # Name, signature, return type and body of each SQL cleansing function.
 SQL_FUNCTIONS: dict[str, tuple[str, str, str]] = {
     "repair_contact": (
@@ -23,7 +25,7 @@ SQL_FUNCTIONS: dict[str, tuple[str, str, str]] = {
     "parse_amount": (
         "s STRING",
         "DECIMAL(38,2)",
-        f"CASE WHEN translate(s, '{LOOKALIKE_FROM},', '{LOOKALIKE_TO}') RLIKE '^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$' "
+        f"CASE WHEN translate(s, '{LOOKALIKE_FROM},', '{LOOKALIKE_TO}') RLIKE '{_NUMBER}' "
         f"THEN try_cast(translate(s, '{LOOKALIKE_FROM},', '{LOOKALIKE_TO}') AS DECIMAL(38,2)) END",
     ),
     "parse_date": (

@@ -120,7 +120,8 @@ def audit_lookup(probe: DataFrame, probe_key: Column, dim: DataFrame, dim_key: s
         .agg(F.count("*").alias("n_rows"))
         .where(F.col("n_rows") > 1)
     )
-    probed = probe.select(probe_key.alias("value")).where(F.col("value").isNotNull())
+    # Distinct, so that a key on a large share of the rows is one row in the join.
+    probed = probe.select(probe_key.alias("value")).where(F.col("value").isNotNull()).distinct()
     return repeated.join(probed, "value", "left_semi").select(
         F.lit(table).alias("table_name"), F.lit("ambiguous_lookup").alias("rule"), F.lit(column_name).alias("column_name"), "value", "n_rows"
     )

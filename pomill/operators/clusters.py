@@ -2,13 +2,8 @@
 
 Two records are linked when their normalised names, their emails (ignoring
 case) or their first contact numbers are equal; clusters are the connected
-groups of that relation. The graph is bipartite (records and link keys), and
-components are found by alternating min-label propagation: each key takes the
-smallest label of its records, each record the smallest label of its keys,
-until no label changes. Each round is two joins and two grouped minimums with
-map-side combining, so a key shared by a large share of records stays cheap;
-labels are checkpointed every round to keep the plan short. The number of
-rounds grows with the longest chain of links, not with the number of rows.
+groups of that relation. Each record is linked to the smallest one that shares
+a key with it, which connects the same records as all pairs would.
 """
 
 from __future__ import annotations
@@ -16,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pomill.session import shared_dir
+from pomill.operators.components import component_roots
 
 
 def normalised_name(c: str = "supplier_name"):
@@ -41,24 +36,12 @@ def link_keys(suppliers: DataFrame, id_col: str = "supplier_id") -> DataFrame:
     return edges.distinct()
 
 
-def connected_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(node, label)``: the smallest node id reachable through shared keys."""
-    shared_dir(nodes.sparkSession)
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint(eager=True)
-    edges = edges.checkpoint(eager=True)
-    for _ in range(max_rounds):
-        key_label = edges.join(labels, "node").groupBy("kind", "key").agg(F.min("label").alias("key_label"))
-        offered = edges.join(key_label, ["kind", "key"]).groupBy("node").agg(F.min("key_label").alias("offered"))
-        updated = (
-            labels.join(offered, "node", "left")
-            .select("node", F.least(F.col("label"), F.coalesce(F.col("offered"), F.col("label"))).alias("label"))
-            .checkpoint(eager=True)
-        )
-        changed = updated.join(labels.withColumnRenamed("label", "_pm_old"), "node").where(F.col("label") != F.col("_pm_old"))
-        labels = updated
-        if changed.isEmpty():
-            return labels
-    raise RuntimeError(f"supplier links did not settle within {max_rounds} rounds")
+    keys = ["kind", "key"]
+    first = edges.groupBy(*keys).agg(F.min("node").alias("first"))
+    roots = component_roots(edges.join(first, keys), "node", "first")
+    return nodes.join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("label"))
 
 
 def supplier_clusters(suppliers: DataFrame) -> DataFrame:

@@ -16,6 +16,8 @@ each pass starts from a short plan.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -57,9 +59,9 @@ def append_suppliers(existing: DataFrame, stg: DataFrame) -> DataFrame:
     twins = new.groupBy("supplier_name").count().where(F.col("count") > 1)
     problems = clashes.select(F.lit("email").alias("what"), F.col("e").alias("value")).unionByName(
         twins.select(F.lit("name").alias("what"), F.col("supplier_name").alias("value"))
-    ).collect()
+    ).limit(20).collect()
     if problems:
-        raise MergeError("new suppliers clash: " + "; ".join(f"{r['what']} {r['value']!r}" for r in problems[:20]))
+        raise MergeError("new suppliers clash, among them: " + "; ".join(f"{r['what']} {r['value']!r}" for r in problems))
 
     top = existing.agg(F.max("supplier_id")).first()[0] or 0
     numbered = assign_ids(new, "supplier_id", M.SUPPLIER_COLUMNS).withColumn("supplier_id", F.col("supplier_id") + F.lit(top))
@@ -75,7 +77,7 @@ def _with_row_ids(stg: DataFrame) -> DataFrame:
     return stg.withColumn(ROW_ID, F.monotonically_increasing_id()).checkpoint(eager=True)
 
 
-def set_aside(rows: DataFrame, ref_width: int = REF_WIDTH, movable=None, max_passes: int = 20) -> tuple[DataFrame, DataFrame]:
+def set_aside(rows: DataFrame, ref_width: int = REF_WIDTH, movable=None) -> tuple[DataFrame, DataFrame]:
     """Split rows (carrying ``_pm_row``) into those a strict load accepts and a quarantine of the rest.
 
     Each pass validates the remaining rows and removes the offenders it may
@@ -87,7 +89,7 @@ def set_aside(rows: DataFrame, ref_width: int = REF_WIDTH, movable=None, max_pas
     keep = (ROW_ID,) + ((LATE,) if LATE in rows.columns else ())
     current = rows
     found = []
-    for n in range(1, max_passes + 1):
+    for n in itertools.count(1):  # ends by itself, as each pass removes rows
         findings = S.validate_rows(current, ref_width, QUARANTINE_RULES, keep=keep)
         if movable is not None:
             findings = findings.where(movable)
@@ -96,8 +98,6 @@ def set_aside(rows: DataFrame, ref_width: int = REF_WIDTH, movable=None, max_pas
             break
         found.append(findings)
         current = current.join(findings.select(ROW_ID).distinct(), ROW_ID, "left_anti").checkpoint(eager=True)
-    else:
-        raise RuntimeError(f"rows still break load rules after {max_passes} passes")
     quarantine = A.union_all(found) if found else findings
     return current, quarantine.select("order_ref", "supplier_name", "rule", "pass", *keep)
 

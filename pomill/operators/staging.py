@@ -164,10 +164,12 @@ def dropped_headers(stg: DataFrame, ref_width: int = REF_WIDTH) -> DataFrame:
 
 
 def purged_invoice_rows(stg: DataFrame, ref_width: int = REF_WIDTH) -> DataFrame:
-    """Extract rows whose invoice finds no order line, with their invoice columns (empty as NULL)."""
-    refs = stg.where(F.char_length("order_ref") > ref_width).select(F.col("order_ref").alias("_pm_line_ref")).distinct()
-    clean = clean_staging(stg)
-    return clean.join(refs, F.col("order_ref") == F.col("_pm_line_ref"), "left_anti").select("order_ref", *INVOICE_COLUMNS)
+    """Extract rows whose invoice finds no order line, with their invoice columns (empty as NULL).
+
+    A row with a line's reference is that line, so the others are those without one.
+    """
+    no_line = F.coalesce(F.char_length("order_ref"), F.lit(0)) <= ref_width
+    return clean_staging(stg).where(no_line).select("order_ref", *INVOICE_COLUMNS)
 
 
 def kept_header_counts(stg: DataFrame, ref_width: int = REF_WIDTH, name: str = "_pm_n_heads") -> DataFrame:

@@ -3,13 +3,14 @@
 Streams read arriving Parquet files with a declared schema and run with a
 checkpoint folder, so a stopped query resumes from the first unfinished
 micro-batch. Running aggregates are kept in Spark's state store; each
-micro-batch's changed rows are written once under a folder named by its batch
-id, and a batch replayed after a failure is not written twice. Readers take,
+micro-batch's changed rows are written under a folder named by its batch id and
+count once that write is entered as committed, so a batch replayed after a failure is not written twice. Readers take,
 per key, the row of the latest batch, so every input row counts exactly once.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 BATCH_COLUMN = "batch_id"
+ATTEMPT_COLUMN = "attempt"
+COMMIT_SCHEMA = T.StructType([T.StructField(BATCH_COLUMN, T.LongType(), True), T.StructField(ATTEMPT_COLUMN, T.StringType(), True)])
 
 
 def read_file_stream(spark: SparkSession, source: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -28,35 +31,55 @@ def read_file_stream(spark: SparkSession, source: str, schema: T.StructType, max
     so a single stored file streams the same way as a folder of arriving files.
     """
     if not any(ch in source for ch in "*?[{"):
-        head, _, last = source.rstrip("/").rpartition("/")
-        source = f"{head}/{{{last}}}"
+        head, slash, last = source.rstrip("/").rpartition("/")
+        source = f"{head}{slash}{{{last}}}"
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source)
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The Parquet table at ``path``; no rows if nothing was written there yet. Any other failure is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def _commits(spark: SparkSession, path: str) -> DataFrame:
+    return read_or_empty(spark, f"{path}/_commits", COMMIT_SCHEMA)
+
+
 def batch_writer(path: str):
-    """A ``foreachBatch`` function writing each micro-batch once to ``path/batch_id=<id>``.
+    """A ``foreachBatch`` function writing each micro-batch once.
 
-    A batch replayed after a failure finds its folder already holding the
-    committed files of the earlier attempt and is skipped; an attempt that did
-    not commit left no visible files, so the replay appends the only copy.
-    Nothing is ever deleted.
+    Every attempt writes to a folder of its own, ``batch_id=<id>/attempt=<name>``,
+    and is then entered in ``_commits`` as one file of one row, which appears
+    whole or not at all. A batch that is entered is skipped when replayed; what
+    a broken attempt left behind is never read. Nothing is ever deleted.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        target = f"{path}/{BATCH_COLUMN}={batch_id}"
-        try:
-            batch.sparkSession.read.parquet(target)
+        spark = batch.sparkSession
+        if not _commits(spark, path).where(F.col(BATCH_COLUMN) == batch_id).isEmpty():
             return
-        except AnalysisException:
-            pass
-        batch.write.mode("append").parquet(target)
+        attempt = f"a{uuid.uuid4().hex}"
+        batch.write.parquet(f"{path}/{BATCH_COLUMN}={batch_id}/{ATTEMPT_COLUMN}={attempt}")
+        spark.createDataFrame([(batch_id, attempt)], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{path}/_commits")
 
     return write
 
 
+def committed_rows(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Rows of all committed micro-batches, one attempt of each, with their batch id."""
+    one = _commits(spark, path).groupBy(BATCH_COLUMN).agg(F.min(ATTEMPT_COLUMN).alias(ATTEMPT_COLUMN))
+    rows = read_or_empty(spark, path, T.StructType([*schema.fields, *COMMIT_SCHEMA.fields]))
+    return rows.join(one, [BATCH_COLUMN, ATTEMPT_COLUMN], "left_semi").select(*schema.names, BATCH_COLUMN)
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for an available-now query to consume its input, raising its failure if any."""
     query.awaitTermination()
@@ -66,11 +89,7 @@ def run_to_end(query: StreamingQuery) -> None:
 
 def latest_rows(spark: SparkSession, path: str, keys: Sequence[str], schema: T.StructType) -> DataFrame:
     """Per key, the row written by the latest micro-batch (the current value of a running aggregate)."""
-    full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COLUMN, T.LongType(), True)])
-    try:
-        updates = spark.read.schema(full).parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema)
+    updates = committed_rows(spark, path, schema)
     values = [c for c in schema.names if c not in keys]
     newest = updates.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_pm_latest"))
     return newest.select(*keys, *[F.col(f"_pm_latest.{c}").alias(c) for c in values]).select(*schema.names)

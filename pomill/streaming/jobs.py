@@ -19,7 +19,7 @@ from pomill.operators import staging as S
 from pomill.schema import INVOICES_SCHEMA, ORDERS_SCHEMA, PERIOD_END, PERIOD_START, REF_WIDTH, STAGING_SCHEMA
 from pomill.sources.model import read_model, write_model
 from pomill.sources.staging import check_staging_columns
-from pomill.streaming.common import batch_writer, latest_rows, read_file_stream, run_to_end
+from pomill.streaming.common import batch_writer, committed_rows, latest_rows, read_file_stream, read_or_empty, run_to_end
 
 QUARANTINE_SCHEMA = T.StructType(
     [T.StructField("order_ref", T.StringType()), T.StructField("supplier_name", T.StringType()), T.StructField("rule", T.StringType())]
@@ -68,10 +68,7 @@ def quarantine_stream(
         .start(quarantine)
     )
     run_to_end(query)
-    try:
-        return spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine)
-    except Exception:
-        return spark.createDataFrame([], QUARANTINE_SCHEMA)
+    return read_or_empty(spark, quarantine, QUARANTINE_SCHEMA)
 
 
 def invoice_actions_stream(
@@ -166,7 +163,7 @@ def migrate_stream(
 
     Ids are dense over the whole extract in a fixed order, so the model can
     only be numbered once the input is complete: each micro-batch is landed
-    under its batch id (a replay replaces it), and when the stream has been
+    under its batch id (a replay adds nothing), and when the stream has been
     consumed the landed rows go through the same checked load as the batch
     job. A line or invoice that arrived before its header still links to it.
     If the load breaks a rule, it fails naming the stage and no model is
@@ -187,7 +184,7 @@ def migrate_stream(
     run_to_end(query)
     if not load:
         return None
-    landed = spark.read.schema(STAGING_SCHEMA).option("recursiveFileLookup", "true").parquet(landing)
+    landed = committed_rows(spark, landing, STAGING_SCHEMA).select(*STAGING_SCHEMA.names)
     model = M.migrate(landed, ref_width)
     write_model(model, model_out)
     return M.load_report(read_model(spark, model_out))

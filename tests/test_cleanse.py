@@ -4,6 +4,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from pomill.functions import cleanse as C
 from pomill.functions import display as D
@@ -124,3 +125,9 @@ def test_sql_functions_match_column_rules(spark):
         C.format_phone("v").alias("p"),
     ).collect()
     assert via_sql == via_cols
+
+
+def test_a_trailing_newline_is_not_part_of_a_number(spark):
+    register_functions(spark)
+    rows = spark.createDataFrame([("12",), ("12\n",), ("1.5e1",)], "s string").select(C.parse_amount("s").alias("a"), F.expr("parse_amount(s)").alias("b")).collect()
+    assert [(str(r["a"]), str(r["b"])) for r in rows] == [("12.00", "12.00"), ("None", "None"), ("15.00", "15.00")]

@@ -101,3 +101,27 @@ def test_replayed_batch_is_written_once(spark, tmp_path):
     write(batch, 0)
     write(batch, 1)
     assert spark.read.parquet(str(tmp_path / "out")).count() == 4
+
+
+def test_a_broken_attempt_is_written_again_and_never_read(spark, tmp_path):
+    from pomill.streaming.common import batch_writer, committed_rows
+
+    out = str(tmp_path / "out")
+    rows = spark.createDataFrame([(k, k) for k in range(100)], "a long, b long")
+    # A write that stopped with one part in place, as if the process had died.
+    rows.where("a < 25").write.parquet(f"{out}/batch_id=0/attempt=broken")
+    write = batch_writer(out)
+    write(rows, 0)
+    write(rows, 0)
+    assert sorted(r["a"] for r in committed_rows(spark, out, rows.schema).collect()) == list(range(100))
+
+
+def test_only_a_missing_table_is_empty(spark, tmp_path):
+    from pomill.streaming.common import committed_rows, read_or_empty
+
+    schema = spark.createDataFrame([(1,)], "a long").schema
+    assert committed_rows(spark, str(tmp_path / "none"), schema).count() == 0
+    (tmp_path / "bad").mkdir()
+    (tmp_path / "bad" / "part.parquet").write_text("not a table")
+    with pytest.raises(Exception):
+        read_or_empty(spark, str(tmp_path / "bad"), schema).collect()
