@@ -2,7 +2,7 @@
 
 A rule is a host and the beginning of a path, such as ``example.com/en/``, and
 holds for the host and its subdomains. All rules lie in one array sorted by
-the xxhash of their text. Spark ships the file once to every executor, where
+the xxhash of their text. Spark ships its files once to every executor, where
 the workers map it into memory and share it. A url is judged by looking up
 each of its host suffixes with each rule path length in use, by vectorised
 binary search; a digest counts only if the rule's full text is the same.
@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 from collections.abc import Mapping
 
 import numpy as np
@@ -29,13 +30,12 @@ def digest(text: str) -> int:
 class DigestArray:
     """Texts with a verdict each, found by digest and confirmed by their text."""
 
-    def __init__(self, folder: str):
-        load = lambda name: np.load(os.path.join(folder, f"{name}.npy"), mmap_mode="r")
-        self.keys, self.ends, self.blob, self.blocks = load("keys"), load("ends"), load("blob"), load("blocks")
+    def __init__(self, stem: str):
+        self.keys, self.ends, self.blob, self.blocks = (np.load(f"{stem}-{name}.npy", mmap_mode="r") for name in ("keys", "ends", "blob", "blocks"))
 
     @staticmethod
-    def save(folder: str, verdicts: Mapping[str, str]) -> None:
-        """Write the arrays for ``{text: "allow" or "block"}``."""
+    def save(stem: str, verdicts: Mapping[str, str]) -> list[str]:
+        """Write the arrays for ``{text: "allow" or "block"}`` to files whose paths begin with ``stem``, and return these."""
         texts = sorted(verdicts, key=digest)
         raw = [t.encode() for t in texts]
         arrays = {
@@ -43,7 +43,8 @@ class DigestArray:
             "blob": np.frombuffer(b"".join(raw) or b"\0", np.uint8), "blocks": np.array([verdicts[t] == "block" for t in texts], bool),
         }
         for name, array in arrays.items():
-            np.save(os.path.join(folder, f"{name}.npy"), array)
+            np.save(f"{stem}-{name}.npy", array)
+        return [f"{stem}-{name}.npy" for name in arrays]
 
     def find(self, texts: list[str]) -> np.ndarray:
         """Index of each text, or -1."""
@@ -75,10 +76,9 @@ def judge_urls(spark: SparkSession, pages: DataFrame, rules: Mapping[str, str],
     do null urls and urls without ``://``, whose host and path are empty.
     Repeated rows are judged once each.
     """
-    folder = tempfile.mkdtemp(prefix="url-rules-")
-    DigestArray.save(folder, rules)
-    spark.sparkContext.addFile(folder, recursive=True)
-    name = os.path.basename(folder)
+    name = f"url-rules-{uuid.uuid4().hex}"
+    for path in DigestArray.save(os.path.join(tempfile.mkdtemp(), name), rules):
+        spark.sparkContext.addFile(path)
     lengths = sorted({len(r) - r.index("/") for r in rules}, reverse=True)
 
     @F.pandas_udf("rule string, blocks boolean")
