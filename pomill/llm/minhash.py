@@ -12,7 +12,8 @@ Equal sets count as one from the start. Each document is first compared with
 one other, the most central member of most of its buckets, which joins most of
 a group of near copies at one comparison a document. In buckets that still
 hold several groups, members are compared with the most central one, and only
-those then still apart are compared with each other.
+those then still apart are compared with each other, if they share one of
+their rarest shingles, as sets so alike must.
 """
 
 from __future__ import annotations
@@ -139,6 +140,44 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.select("a", "b", "x", "y").mapInArrow(compare, "a bigint, b bigint")
 
 
+def rare_meetings(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of rows ``(id, root, n, bits)`` of different roots that share one of their rarest shingles.
+
+    Sets that share enough of their union also share a shingle among the first
+    few of each, in any order common to all sets (Xiao et al., "Efficient
+    Similarity Joins for Near Duplicate Detection", 2008). With rare shingles
+    first, texts that have only a widespread passage in common never meet, nor
+    do copies with too many edits of their own. A pair may come several times;
+    the columns of its larger set end in 2.
+    """
+
+    def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc, found in zip(batch.column("id"), batch.column("shingles")):
+                found = np.frombuffer(found.as_buffer(), np.int64)
+                yield pa.RecordBatch.from_arrays([pa.repeat(doc, len(found)), pa.array(found)], ["id", "shingle"])
+
+    listed = stored(sets.join(apart.select("id"), "id", "left_semi").mapInArrow(single, "id bigint, shingle bigint"), "single-shingles")
+    repeated = listed.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
+    # Shingles of one text only come first in its order and meet nobody, so they are counted and not listed.
+    own = Window.partitionBy("id")
+    place = F.col("n") - F.count("*").over(own) + F.row_number().over(own.orderBy("holders", "shingle"))
+    placed = listed.join(repeated, "shingle").join(apart.select("id", "root", "n"), "id").withColumn("place", place)
+    first = stored(placed.where(F.col("place") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1).select("shingle", "id", "root", "place"), "rare-shingles")
+
+    # The largest group around a shingle is met by the others only, not by itself.
+    sizes = first.groupBy("shingle", "root").agg(F.count("*").alias("size"))
+    largest = sizes.groupBy("shingle").agg(F.max_by("root", F.struct("size", "root")).alias("largest"), F.count("*").alias("groups")).where("groups > 1")
+    rows = first.join(largest, "shingle").withColumn("in_largest", F.col("root") == F.col("largest")).join(apart.drop("root"), "id")
+    met = F.when(F.col("in_largest"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
+    columns = ["id", "root", "n", "place", "bits"]
+    larger = rows.select("shingle", F.explode(met).alias("in_largest"), *(F.col(c).alias(f"{c}2") for c in columns))
+    # What can still be common from this shingle on, against what must be.
+    enough = (F.least(F.col("n") - F.col("place"), F.col("n2") - F.col("place2")) + 1) * (100 + percent) >= (F.col("n") + F.col("n2")) * percent
+    smaller = rows.where((F.col("n") - F.col("place") + 1) * (100 + percent) >= F.col("n") * 2 * percent).select("shingle", "in_largest", *columns)
+    return smaller.join(larger, ["shingle", "in_largest"]).where((F.col("n") <= F.col("n2")) & (F.col("root") != F.col("root2")) & enough)
+
+
 def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every document.
 
@@ -188,10 +227,9 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     with_lead = mixed.where("root != lead.root").select(F.col("lead.id").alias("a"), F.col("id").alias("b")).distinct()
     groups, mixed = groups_and_mixed_buckets(likely(with_lead).union(groups))
 
-    apart = mixed.drop("lead").join(brief, "id")
-    other = apart.toDF("id2", "bucket", "root2", "n2", "bits2")
-    crossing = apart.join(other, "bucket").where((F.col("root") < F.col("root2")) & possible)
-    more = confirmed(crossing.select(F.col("id").alias("a"), F.col("id2").alias("b")).distinct(), sets, percent)
+    apart = mixed.select("id", "root").distinct().join(brief, "id")
+    crossing = rare_meetings(apart, sets, percent).where(possible).select(F.col("id").alias("a"), F.col("id2").alias("b"))
+    more = confirmed(crossing.distinct(), sets, percent)
 
     roots = component_roots(more.union(groups), "a", "b")
     members_of = signed.select("doc_id", *alike).join(classes, alike, "left").join(roots.toDF("first", "root"), "first", "left")

@@ -59,6 +59,20 @@ def test_invented_groups(spark):
     assert found(near_duplicates(docs)) == expected([(k * 3, t) for k, t in enumerate(rows)])
 
 
+def test_many_edited_copies_around_the_threshold(spark):
+    rng = random.Random(11)
+    base = [f"w{k}" for k in range(120)]
+    rows = []
+    for k in range(160):  # made-up copies of one text, some alike enough and some just not
+        text = list(base)
+        for _ in range(rng.randrange(1, 7)):
+            text[rng.randrange(len(text))] = f"x{rng.randrange(40)}"
+        rows.append((k, " ".join(text)))
+    want = expected(rows)
+    assert 1 < sum(kept for _, _, kept in want.values()) < 120
+    assert found(near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string"))) == want
+
+
 def test_sample_documents(spark, data_root):
     docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet"))
     assert found(near_duplicates(docs)) == expected([(r["doc_id"], r["text"]) for r in docs.select("doc_id", "text").collect()])
