@@ -25,7 +25,7 @@ from pomill.operators import audit as A
 from pomill.operators import migrate as M
 from pomill.operators import staging as S
 from pomill.operators.keys import assign_ids
-from pomill.schema import REF_WIDTH
+from pomill.schema import REF_WIDTH, STAGING_COLUMNS
 from pomill.session import shared_dir
 
 ROW_ID = "_pm_row"
@@ -83,8 +83,8 @@ def set_aside(rows: DataFrame, ref_width: int = REF_WIDTH, movable=None) -> tupl
     Each pass validates the remaining rows and removes the offenders it may
     move (``movable``, a column condition; default all). Removing a header
     makes its lines parentless in the next pass, so dependents follow.
-    Returns ``(kept rows, quarantine)``; the quarantine has ``order_ref,
-    supplier_name, rule, pass``.
+    Returns ``(kept rows, findings)``; the findings have ``_pm_row, rule, pass``,
+    one for each rule that a removed row breaks.
     """
     keep = (ROW_ID,) + ((LATE,) if LATE in rows.columns else ())
     current = rows
@@ -98,15 +98,25 @@ def set_aside(rows: DataFrame, ref_width: int = REF_WIDTH, movable=None) -> tupl
             break
         found.append(findings)
         current = current.join(findings.select(ROW_ID).distinct(), ROW_ID, "left_anti").checkpoint(eager=True)
-    quarantine = A.union_all(found) if found else findings
-    return current, quarantine.select("order_ref", "supplier_name", "rule", "pass", *keep)
+    return current, (A.union_all(found) if found else findings).select(ROW_ID, "rule", "pass")
+
+
+def quarantined(rows: DataFrame, findings: DataFrame) -> DataFrame:
+    """Each row with findings once, all its extract columns as they came, with ``rules`` (sorted) and ``pass``.
+
+    Corrected rows can so be loaded again. ``pass`` is 1 for rows bad in
+    themselves and larger for those that followed; 0 marks resent headers.
+    """
+    rules = findings.groupBy(ROW_ID).agg(F.array_sort(F.collect_set("rule")).alias("rules"), F.min("pass").alias("pass"))
+    return rows.join(rules, ROW_ID).select(*STAGING_COLUMNS, "rules", "pass")
 
 
 def quarantine_load(stg: DataFrame, ref_width: int = REF_WIDTH) -> tuple[DataFrame, dict[str, DataFrame], DataFrame]:
     """Set bad rows and their dependents aside, load the rest; return ``(loaded rows, model, quarantine)``."""
-    kept, quarantine = set_aside(_with_row_ids(stg), ref_width)
+    rows = _with_row_ids(stg)
+    kept, findings = set_aside(rows, ref_width)
     loaded = kept.drop(ROW_ID)
-    return loaded, M.migrate(loaded, ref_width), quarantine.drop(ROW_ID)
+    return loaded, M.migrate(loaded, ref_width), quarantined(rows, findings)
 
 
 def migrate_with_quarantine(stg: DataFrame, ref_width: int = REF_WIDTH) -> tuple[dict[str, DataFrame], DataFrame]:
@@ -146,12 +156,11 @@ def migrate_increment(
     resend = (
         rows.where(F.col(LATE) & S.is_kept_header(ref_width))
         .join(loaded_refs, F.col("order_ref") == F.col("_pm_loaded"), "left_semi")
-        .select("order_ref", "supplier_name", F.lit("repeated_header").alias("rule"), F.lit(0).cast("int").alias("pass"), ROW_ID, LATE)
+        .select(ROW_ID, F.lit("repeated_header").alias("rule"), F.lit(0).cast("int").alias("pass"))
         .checkpoint(eager=True)
     )
-    rows = rows.join(resend.select(ROW_ID), ROW_ID, "left_anti")
-    kept, quarantine = set_aside(rows, ref_width, movable=F.col(LATE))
-    quarantine = resend.unionByName(quarantine)
+    kept, findings = set_aside(rows.join(resend.select(ROW_ID), ROW_ID, "left_anti"), ref_width, movable=F.col(LATE))
+    quarantine = quarantined(rows, resend.unionByName(findings))
     todo = kept.where(F.col(LATE)).drop(ROW_ID, LATE).checkpoint(eager=True)
 
     old = model
@@ -190,7 +199,7 @@ def migrate_increment(
         "order_lines": lines,
         "invoices": invoices,
     }
-    return new_model, quarantine.where(F.col(LATE)).drop(ROW_ID, LATE)
+    return new_model, quarantine
 
 
 def increment_report(before: dict[str, DataFrame], after: dict[str, DataFrame]) -> DataFrame:

@@ -151,14 +151,14 @@ def order_details_unsorted(m: Model, prefix_len: int | None = INVOICE_PREFIX) ->
 
 
 def order_details(m: Model, prefix_len: int | None = INVOICE_PREFIX) -> DataFrame:
-    """Full per-order report, newest order first."""
-    return order_details_unsorted(m, prefix_len).orderBy(F.col("order_date_date").desc())
+    """Full per-order report, newest order first, those of a day by reference (so a busy day can fill several tasks)."""
+    return order_details_unsorted(m, prefix_len).orderBy(F.col("order_date_date").desc(), "order_reference")
 
 
 def order_summary(m: Model) -> DataFrame:
     """Main order report: raw supplier name, full smallest invoice reference; newest order first."""
     f = _order_frame(m, None)
-    return f.orderBy(F.col("order_date").desc()).select(
+    return f.orderBy(F.col("order_date").desc(), "order_id").select(
         D.order_number("order_ref").alias("order_reference"),
         D.month_label("order_date").alias("order_period"),
         "supplier_name",

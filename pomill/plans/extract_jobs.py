@@ -114,34 +114,34 @@ def duplicate_staging_rows(spark: SparkSession, base: str) -> DataFrame:
     return S.duplicate_rows(extract(spark, base))
 
 
-def staging_row_kinds(spark: SparkSession, base: str) -> DataFrame:
-    return S.staging_row_kinds(extract(spark, base), REF_WIDTH)
+def staging_row_kinds(spark: SparkSession, base: str, ref_width: int = REF_WIDTH) -> DataFrame:
+    return S.staging_row_kinds(extract(spark, base), ref_width)
 
 
-def unknown_status_values(spark: SparkSession, base: str) -> DataFrame:
-    return S.unknown_status_values(extract(spark, base), REF_WIDTH)
+def unknown_status_values(spark: SparkSession, base: str, ref_width: int = REF_WIDTH) -> DataFrame:
+    return S.unknown_status_values(extract(spark, base), ref_width)
 
 
-def dropped_headers(spark: SparkSession, base: str) -> DataFrame:
-    return S.dropped_headers(extract(spark, base), REF_WIDTH)
+def dropped_headers(spark: SparkSession, base: str, ref_width: int = REF_WIDTH) -> DataFrame:
+    return S.dropped_headers(extract(spark, base), ref_width)
 
 
-def purge_orphan_invoices(spark: SparkSession, base: str) -> DataFrame:
-    return S.purged_invoice_rows(extract(spark, base), REF_WIDTH)
+def purge_orphan_invoices(spark: SparkSession, base: str, ref_width: int = REF_WIDTH) -> DataFrame:
+    return S.purged_invoice_rows(extract(spark, base), ref_width)
 
 
-def audit_lookups(spark: SparkSession, base: str) -> DataFrame:
-    return S.audit_lookups(both_extracts(spark, base), REF_WIDTH)
+def audit_lookups(spark: SparkSession, base: str, ref_width: int = REF_WIDTH) -> DataFrame:
+    return S.audit_lookups(both_extracts(spark, base), ref_width)
 
 
-def late_line_parents(spark: SparkSession, base: str) -> DataFrame:
-    return S.late_line_parents(extract(spark, base), read_staging(spark, table_path(base, LATE_EXTRACT)), REF_WIDTH)
+def late_line_parents(spark: SparkSession, base: str, ref_width: int = REF_WIDTH) -> DataFrame:
+    return S.late_line_parents(extract(spark, base), read_staging(spark, table_path(base, LATE_EXTRACT)), ref_width)
 
 
-def validate_staging(spark: SparkSession, base: str) -> DataFrame:
+def validate_staging(spark: SparkSession, base: str, ref_width: int = REF_WIDTH) -> DataFrame:
     """Rows of both extracts that would make the strict load fail, written as a quarantine table."""
     path = fresh_dir(spark, "validate_staging")
-    S.validate_rows(both_extracts(spark, base), REF_WIDTH).write.parquet(path)
+    S.validate_rows(both_extracts(spark, base), ref_width).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -155,31 +155,31 @@ def migrate_suppliers(spark: SparkSession, base: str) -> DataFrame:
     return M.assign_ids(records, "supplier_id", M.SUPPLIER_COLUMNS)
 
 
-def migrate_orders(spark: SparkSession, base: str) -> DataFrame:
+def migrate_orders(spark: SparkSession, base: str, ref_width: int = REF_WIDTH) -> DataFrame:
     stg = extract(spark, base)
     suppliers = migrate_suppliers(spark, base)
-    staged = M.staged_orders(stg, suppliers, REF_WIDTH)
+    staged = M.staged_orders(stg, suppliers, ref_width)
     M.fail_if_any("orders", M.order_findings(staged))
     return M.number_orders(staged)
 
 
-def migrate_order_lines(spark: SparkSession, base: str) -> DataFrame:
+def migrate_order_lines(spark: SparkSession, base: str, ref_width: int = REF_WIDTH) -> DataFrame:
     stg = extract(spark, base)
-    staged = M.staged_lines(stg, migrate_orders(spark, base), REF_WIDTH)
-    M.fail_if_any("lines", M.line_findings(staged, REF_WIDTH))
+    staged = M.staged_lines(stg, migrate_orders(spark, base, ref_width), ref_width)
+    M.fail_if_any("lines", M.line_findings(staged, ref_width))
     return M.number_lines(staged)
 
 
-def migrate_invoices(spark: SparkSession, base: str) -> DataFrame:
+def migrate_invoices(spark: SparkSession, base: str, ref_width: int = REF_WIDTH) -> DataFrame:
     stg = extract(spark, base)
-    staged = M.staged_invoices(stg, migrate_order_lines(spark, base))
+    staged = M.staged_invoices(stg, migrate_order_lines(spark, base, ref_width))
     M.fail_if_any("invoices", M.invoice_findings(staged))
     return M.number_invoices(staged)
 
 
-def migrate_all(spark: SparkSession, base: str) -> DataFrame:
+def migrate_all(spark: SparkSession, base: str, ref_width: int = REF_WIDTH) -> DataFrame:
     """The whole load of the extract into a fresh folder; one row per written table."""
-    return M.migrate_all(spark, table_path(base, EXTRACT), ref_width=REF_WIDTH)
+    return M.migrate_all(spark, table_path(base, EXTRACT), ref_width=ref_width)
 
 
 def append_new_suppliers(spark: SparkSession, base: str) -> DataFrame:
@@ -195,14 +195,14 @@ def append_new_suppliers(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def migrate_with_quarantine(spark: SparkSession, base: str) -> DataFrame:
+def migrate_with_quarantine(spark: SparkSession, base: str, ref_width: int = REF_WIDTH) -> DataFrame:
     """Load the extract after setting bad rows and their dependents aside.
 
     Writes the six model tables and a ``quarantine`` table to a fresh folder
     and reports each table, the quarantine last (its row count, no amount).
     """
     path = fresh_dir(spark, "migrate_with_quarantine")
-    model, quarantine = I.migrate_with_quarantine(extract(spark, base), REF_WIDTH)
+    model, quarantine = I.migrate_with_quarantine(extract(spark, base), ref_width)
     quarantine.write.parquet(f"{path}/quarantine")
     write_model(model, f"{path}/model")
     report = M.load_report(read_model(spark, f"{path}/model"))
@@ -212,7 +212,7 @@ def migrate_with_quarantine(spark: SparkSession, base: str) -> DataFrame:
     return report.unionByName(held)
 
 
-def incremental_migrate(spark: SparkSession, base: str) -> DataFrame:
+def incremental_migrate(spark: SparkSession, base: str, ref_width: int = REF_WIDTH) -> DataFrame:
     """Load the extract, then the later extract on top of it, continuing ids.
 
     Both loads set bad rows and their dependents aside instead of failing;
@@ -224,11 +224,11 @@ def incremental_migrate(spark: SparkSession, base: str) -> DataFrame:
     """
     path = fresh_dir(spark, "incremental_migrate")
     late = read_staging(spark, table_path(base, LATE_EXTRACT))
-    loaded, first_model, first_held = I.quarantine_load(extract(spark, base), REF_WIDTH)
+    loaded, first_model, first_held = I.quarantine_load(extract(spark, base), ref_width)
     first_held.write.parquet(f"{path}/quarantine_first")
     write_model(first_model, f"{path}/first")
     first = read_model(spark, f"{path}/first")
-    combined, later_held = I.migrate_increment(first, loaded, late, REF_WIDTH)
+    combined, later_held = I.migrate_increment(first, loaded, late, ref_width)
     later_held.write.parquet(f"{path}/quarantine_later")
     write_model(combined, f"{path}/combined")
     report = I.increment_report(first, read_model(spark, f"{path}/combined"))

@@ -37,8 +37,8 @@ def invoice_actions(spark: SparkSession, base: str) -> DataFrame:
     return R.invoice_actions(snapshot(spark, base))
 
 
-def order_details(spark: SparkSession, base: str) -> DataFrame:
-    return R.order_details(snapshot(spark, base))
+def order_details(spark: SparkSession, base: str, invoice_prefix: int = R.INVOICE_PREFIX) -> DataFrame:
+    return R.order_details(snapshot(spark, base), invoice_prefix)
 
 
 def order_summary(spark: SparkSession, base: str) -> DataFrame:
@@ -53,8 +53,8 @@ def second_highest_order_text(spark: SparkSession, base: str) -> DataFrame:
     return R.nth_highest_order(snapshot(spark, base), 2, "text")
 
 
-def supplier_order_summary(spark: SparkSession, base: str) -> DataFrame:
-    return R.supplier_order_summary(snapshot(spark, base))
+def supplier_order_summary(spark: SparkSession, base: str, start: str = R.PERIOD_START, end: str = R.PERIOD_END) -> DataFrame:
+    return R.supplier_order_summary(snapshot(spark, base), start, end)
 
 
 def sql_views(spark: SparkSession, base: str) -> DataFrame:

@@ -60,24 +60,6 @@ def fresh_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/pomill/{job}/{uuid.uuid4().hex}"
 
 
-# Sources with at most this many splits count as small enough to reshuffle cheaply.
-SMALL_SOURCE_SPLITS = 16
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a small scan over every core when its source yields fewer splits than cores.
-
-    A file with a single row group is read by one task, which would then run
-    all the cleansing alone. Only small sources (a handful of splits) are
-    reshuffled; a large source already has many splits and is returned as is.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    splits = df.rdd.getNumPartitions()
-    if splits >= cores or splits > SMALL_SOURCE_SPLITS:
-        return df
-    return df.repartition(cores)
-
-
 def table_path(base: str, name: str) -> str:
     """Location of table ``name`` stored as Parquet under ``base``."""
     return os.path.join(base, f"{name}.parquet")

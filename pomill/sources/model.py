@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pomill.schema import CODE_SCHEMA, INVOICE_STATUS_CODES, MODEL_SCHEMAS, ORDER_STATUS_CODES
-from pomill.session import spread, table_path
+from pomill.session import table_path
 
 COMPLETE_MARKER = "_COMPLETE"
 
@@ -41,7 +41,7 @@ def conform(df: DataFrame, table: str) -> DataFrame:
 
 def read_snapshot(spark: SparkSession, base: str) -> dict[str, DataFrame]:
     """The four keyed tables of a stored snapshot plus the two code lists."""
-    m = {t: conform(spread(spark.read.parquet(table_path(base, name))), t) for t, name in SNAPSHOT_NAMES.items()}
+    m = {t: conform(spark.read.parquet(table_path(base, name)), t) for t, name in SNAPSHOT_NAMES.items()}
     m["order_status"] = order_status(spark)
     m["invoice_status"] = invoice_status(spark)
     return m

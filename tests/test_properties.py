@@ -146,6 +146,30 @@ def test_quarantine_load_passes_audits(spark, small_dir):
     assert audit_model(model).count() == 0
 
 
+def test_quarantine_and_loaded_rows_make_up_the_extract(spark):
+    from pomill.operators.incremental import quarantine_load
+    from pomill.schema import STAGING_COLUMNS, STAGING_SCHEMA
+
+    def row(**values):
+        return tuple(values.get(c) for c in STAGING_COLUMNS)
+
+    good = dict(order_status="Open", supplier_name="Acme", order_date="01-02-2022")
+    rows = [  # made-up rows: one good order, one with an unreadable total, whose line must follow it
+        row(order_ref="PO00000001", order_total_amount="10.00", **good),
+        row(order_ref="PO00000001-1", order_line_amount="10.00", order_status="Open", supplier_name="Acme"),
+        row(order_ref="PO00000002", order_total_amount="n/a", **good | {"order_date": "99-99-2022"}),
+        row(order_ref="PO00000002-1", order_line_amount="5.00", order_status="Open", supplier_name="Acme", order_description="kept"),
+    ]
+    loaded, model, quarantine = quarantine_load(spark.createDataFrame(rows, STAGING_SCHEMA))
+    held = {r["order_ref"]: r for r in quarantine.collect()}
+    assert quarantine.count() == len(held) == 2
+    assert len(held["PO00000002"]["rules"]) == 2 and held["PO00000002"]["pass"] == 1
+    assert held["PO00000002-1"]["pass"] == 2 and held["PO00000002-1"]["order_description"] == "kept"
+    everything = loaded.unionByName(quarantine.select(*STAGING_COLUMNS))
+    assert sorted(map(str, everything.collect())) == sorted(map(str, spark.createDataFrame(rows, STAGING_SCHEMA).collect()))
+    assert model["purchase_orders"].count() == 1
+
+
 def test_incremental_load_continues_ids(spark, small_dir):
     from pomill.operators import migrate as M
     from pomill.operators.incremental import migrate_increment
