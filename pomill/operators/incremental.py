@@ -174,19 +174,19 @@ def migrate_increment(
         _offset(assign_ids(new_records, "supplier_id", M.SUPPLIER_COLUMNS), "supplier_id", _max_id(old["suppliers"], "supplier_id"))
     ).checkpoint(eager=True)
 
-    so = M.staged_orders(todo, suppliers, ref_width)
+    so = M.staged_orders(todo, suppliers, ref_width).checkpoint()
     M.fail_if_any("orders", M.order_findings(so))
     orders = old["purchase_orders"].unionByName(
         _offset(M.number_orders(so), "order_id", _max_id(old["purchase_orders"], "order_id"))
     ).checkpoint(eager=True)
 
-    sl = M.staged_lines(todo, orders, ref_width)
+    sl = M.staged_lines(todo, orders, ref_width).checkpoint()
     M.fail_if_any("lines", M.line_findings(sl, ref_width))
     lines = old["order_lines"].unionByName(
         _offset(M.number_lines(sl), "order_line_id", _max_id(old["order_lines"], "order_line_id"))
     ).checkpoint(eager=True)
 
-    si = M.staged_invoices(todo, lines)
+    si = M.staged_invoices(todo, lines).checkpoint()
     M.fail_if_any("invoices", M.invoice_findings(si))
     invoices = old["invoices"].unionByName(
         _offset(M.number_invoices(si), "invoice_id", _max_id(old["invoices"], "invoice_id"))

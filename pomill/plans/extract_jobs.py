@@ -18,7 +18,7 @@ from pomill.operators import migrate as M
 from pomill.operators import staging as S
 from pomill.operators.keys import assign_ids as number_rows
 from pomill.schema import REF_WIDTH, STAGING_COLUMNS
-from pomill.session import fresh_dir, table_path
+from pomill.session import fresh_dir, shared_dir, table_path
 from pomill.sources.model import read_model, read_snapshot, write_model
 from pomill.sources.staging import read_staging
 
@@ -148,9 +148,15 @@ def validate_staging(spark: SparkSession, base: str, ref_width: int = REF_WIDTH)
 # ---------------------------------------------------------------- loads
 
 
+def _stage(rows: DataFrame) -> DataFrame:
+    """The rows of a load stage computed once, so that its checks do not repeat it and a lost task cannot reorder what gets ids."""
+    shared_dir(rows.sparkSession)
+    return rows.checkpoint()
+
+
 def migrate_suppliers(spark: SparkSession, base: str) -> DataFrame:
     stg = extract(spark, base)
-    records = M.distinct_suppliers(stg)
+    records = _stage(M.distinct_suppliers(stg))
     M.fail_if_any("suppliers", M.supplier_findings(records))
     return M.assign_ids(records, "supplier_id", M.SUPPLIER_COLUMNS)
 
@@ -158,21 +164,21 @@ def migrate_suppliers(spark: SparkSession, base: str) -> DataFrame:
 def migrate_orders(spark: SparkSession, base: str, ref_width: int = REF_WIDTH) -> DataFrame:
     stg = extract(spark, base)
     suppliers = migrate_suppliers(spark, base)
-    staged = M.staged_orders(stg, suppliers, ref_width)
+    staged = _stage(M.staged_orders(stg, suppliers, ref_width))
     M.fail_if_any("orders", M.order_findings(staged))
     return M.number_orders(staged)
 
 
 def migrate_order_lines(spark: SparkSession, base: str, ref_width: int = REF_WIDTH) -> DataFrame:
     stg = extract(spark, base)
-    staged = M.staged_lines(stg, migrate_orders(spark, base, ref_width), ref_width)
+    staged = _stage(M.staged_lines(stg, migrate_orders(spark, base, ref_width), ref_width))
     M.fail_if_any("lines", M.line_findings(staged, ref_width))
     return M.number_lines(staged)
 
 
 def migrate_invoices(spark: SparkSession, base: str, ref_width: int = REF_WIDTH) -> DataFrame:
     stg = extract(spark, base)
-    staged = M.staged_invoices(stg, migrate_order_lines(spark, base, ref_width))
+    staged = _stage(M.staged_invoices(stg, migrate_order_lines(spark, base, ref_width)))
     M.fail_if_any("invoices", M.invoice_findings(staged))
     return M.number_invoices(staged)
 
