@@ -15,7 +15,7 @@ from pomill.functions import cleanse as C
 from pomill.functions import display as D
 from pomill.operators.keys import rank_descending
 from pomill.operators.reports import Model, invoice_actions
-from pomill.schema import PENDING
+from pomill.schema import PAID, PENDING
 
 QUANTILES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
 
@@ -283,3 +283,55 @@ def invoice_lead_times(m: Model) -> DataFrame:
         F.max("days").alias("max_days"),
         F.round(F.sum("days") / F.count("*"), 2).alias("avg_days"),
     )
+
+
+def _ordered_invoices(m: Model, how: str) -> DataFrame:
+    """Invoices with ``order_id`` and ``supplier_id`` of the order that their line belongs to."""
+    lines = m["order_lines"].select("order_line_id", "order_id")
+    orders = m["purchase_orders"].select("order_id", "supplier_id")
+    return m["invoices"].join(lines, "order_line_id", how).join(orders, "order_id", how)
+
+
+def _total(amount, condition=None):
+    """Sum of an amount over the rows where ``condition`` holds, 0.00 over none."""
+    amount = F.coalesce(amount, F.lit(0))
+    return F.sum(amount if condition is None else F.when(condition, amount).otherwise(0)).cast("decimal(20,2)")
+
+
+def double_billed_invoices(m: Model) -> DataFrame:
+    """Invoice references that one supplier billed more than once, and how much of that is paid.
+
+    References are compared without outer spaces and in lower case. Invoices
+    without a reference or an order are left out.
+    """
+    reference = F.lower(F.trim("invoice_reference"))
+    paid = F.col("status_id") == PAID
+    named = _ordered_invoices({**m, "invoices": m["invoices"].where(reference != "")}, "inner")
+    return named.groupBy("supplier_id", reference.alias("invoice_reference")).agg(
+        F.count("*").alias("n_invoices"),
+        F.count_distinct("order_id").alias("n_orders"),
+        _total(F.col("invoice_amount")).alias("invoice_total"),
+        F.count_if(paid).alias("n_paid"),
+        _total(F.col("invoice_amount"), paid).alias("paid_total"),
+    ).where("n_invoices > 1")
+
+
+def payables_aging(m: Model, as_of: str = "2023-12-31") -> DataFrame:
+    """Per supplier, pending invoice money by its age in days on ``as_of``; later invoices are not yet due.
+
+    Invoices that belong to no order share one row without a supplier.
+    """
+    day = F.lit(as_of).cast("date")
+    pending = m["invoices"].where((F.col("status_id") == PENDING) & (F.col("invoice_date").isNull() | (F.col("invoice_date") <= day)))
+    age, amount = F.datediff(day, "invoice_date"), F.col("invoice_amount")
+    sums = _ordered_invoices({**m, "invoices": pending}, "left").groupBy("supplier_id").agg(
+        F.count("*").alias("n_invoices"),
+        _total(amount).alias("pending_total"),
+        _total(amount, age <= 30).alias("days_0_30"),
+        _total(amount, age.between(31, 60)).alias("days_31_60"),
+        _total(amount, age.between(61, 90)).alias("days_61_90"),
+        _total(amount, age > 90).alias("days_over_90"),
+        _total(amount, age.isNull()).alias("undated"),
+    )
+    names = m["suppliers"].select("supplier_id", "supplier_name")
+    return sums.join(names, "supplier_id", "left").select("supplier_id", "supplier_name", *sums.columns[1:])

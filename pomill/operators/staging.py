@@ -281,3 +281,18 @@ def late_line_parents(early: DataFrame, late: DataFrame, ref_width: int = REF_WI
     return joined.groupBy(parent.alias("parent")).agg(
         F.count("*").alias("n_lines"), F.count_if(F.col("n_late") + F.col("n_early") > 1).alias("n_ambiguous")
     )
+
+
+def load_control_totals(stg: DataFrame, ref_width: int = REF_WIDTH) -> DataFrame:
+    """Every amount of the extract by what becomes of it: 'loaded', 'unreadable', or 'left_out' with its row.
+
+    Order totals are loaded from headers, line and invoice amounts from lines.
+    """
+    columns = {"order_total_amount": HEADER, "order_line_amount": LINE, "invoice_amount": LINE}
+    values = stg.select(row_kind(ref_width).alias("kind"), *columns).unpivot("kind", list(columns), "column_name", "value").where("value != ''")
+    wanted = F.when(F.col("column_name") == "order_total_amount", HEADER).otherwise(LINE)
+    read = values.withColumn("amount", C.parse_amount("value"))
+    outcome = F.when(F.col("amount").isNull(), "unreadable").when(F.col("kind") == wanted, "loaded").otherwise("left_out")
+    return read.groupBy("column_name", outcome.alias("outcome")).agg(
+        F.count("*").alias("n_values"), F.sum("amount").cast("decimal(38,2)").alias("amount_total")
+    )

@@ -118,6 +118,10 @@ def staging_row_kinds(spark: SparkSession, base: str, ref_width: int = REF_WIDTH
     return S.staging_row_kinds(extract(spark, base), ref_width)
 
 
+def load_control_totals(spark: SparkSession, base: str, ref_width: int = REF_WIDTH) -> DataFrame:
+    return S.load_control_totals(extract(spark, base), ref_width)
+
+
 def unknown_status_values(spark: SparkSession, base: str, ref_width: int = REF_WIDTH) -> DataFrame:
     return S.unknown_status_values(extract(spark, base), ref_width)
 

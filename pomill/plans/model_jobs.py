@@ -178,3 +178,11 @@ def supplier_invoice_status(spark: SparkSession, base: str) -> DataFrame:
 
 def invoice_lead_times(spark: SparkSession, base: str) -> DataFrame:
     return X.invoice_lead_times(snapshot(spark, base))
+
+
+def double_billed_invoices(spark: SparkSession, base: str) -> DataFrame:
+    return X.double_billed_invoices(snapshot(spark, base))
+
+
+def payables_aging(spark: SparkSession, base: str) -> DataFrame:
+    return X.payables_aging(snapshot(spark, base))
