@@ -7,26 +7,22 @@ last return the columns of ``documents``.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pomill.llm.batches import stored, text_slices
-from pomill.llm.language import UNKNOWN, identify_languages
+from pomill.llm.batches import stored
+from pomill.llm.language import with_known_language
 from pomill.llm.leaks import benchmark_leaks
 from pomill.llm.minhash import near_duplicates
 from pomill.llm.packing import pack_documents
-from pomill.llm.secret_scan import find_secrets, redact
+from pomill.llm.secret_scan import redact_secrets
 from pomill.llm.tokens import tokenizer_file
 from pomill.session import table_path
 
 
 def with_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents without a recognisable language; fill in the language where it is missing."""
-    found = identify_languages(docs).where(F.col("lang_pred") != UNKNOWN).select("doc_id", "lang_pred").dropDuplicates(["doc_id"])
-    return docs.join(found, "doc_id").withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    return with_known_language(docs)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -41,18 +37,9 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, base_dir: str) -> D
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Replace secrets in the texts by a mark; every document stays."""
-    secrets = stored(find_secrets(docs).where(F.size("spans") > 0).select("doc_id", F.col("spans.start").alias("starts"), F.col("spans.end").alias("ends")).dropDuplicates(["doc_id"]), "secrets")
-
-    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            texts = [redact(t, list(zip(a, b))) for t, a, b in zip(*(batch.column(c).to_pylist() for c in ("text", "starts", "ends")))]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.string())], ["doc_id", "cleaned"])
-
-    cleaned = docs.join(secrets, "doc_id").select("doc_id", "text", "starts", "ends").mapInArrow(clean, "doc_id bigint, cleaned string")
-    joined = docs.join(cleaned, "doc_id", "left")
-    changed = F.col("cleaned").isNotNull()
-    return joined.withColumn("n_chars", F.when(changed, F.length("cleaned").cast("long")).otherwise(F.col("n_chars"))).withColumn("text", F.coalesce("cleaned", "text")).select(docs.columns)
+    """Replace secrets in the texts by a mark; every document stays, with its new length where it had one."""
+    length = F.when(F.col("text").isNull() | F.col("n_chars").isNull(), F.col("n_chars")).otherwise(F.length("text").cast("long"))
+    return redact_secrets(docs).withColumn("n_chars", length)
 
 
 def packed(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -14,7 +14,9 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pomill.llm.batches import text_slices
@@ -107,6 +109,17 @@ class LanguageModel:
             out[rows] = np.array(members, object)[wins.argmax(axis=1)]
         return out.tolist(), 1 / (1 + np.exp(-2 * clear))
 
+    def identify(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
+        """Language and confidence of each text; ``und`` and 0 for those without letters."""
+        profiles = [profile(t) if t else None for t in texts]
+        known = [k for k, p in enumerate(profiles) if p is not None]
+        languages, scores = [UNKNOWN] * len(profiles), np.zeros(len(profiles))
+        if known:
+            found, scores[known] = self.predict(np.stack([profiles[k] for k in known]))
+            for k, language in zip(known, found):
+                languages[k] = language
+        return languages, scores
+
 
 def training_profiles(labelled: DataFrame, rows: int) -> tuple[np.ndarray, np.ndarray]:
     """Profiles and labels of about ``rows`` documents, equally many of each language, chosen by a hash of their id."""
@@ -125,6 +138,16 @@ def training_profiles(labelled: DataFrame, rows: int) -> tuple[np.ndarray, np.nd
     return profiles, np.array(got["lang"].to_pylist(), object)
 
 
+def is_held_out(remainder: int) -> Column:
+    """Whether a document is kept from training: by ``crc32`` of its id, modulo 4."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == remainder, F.lit(False))
+
+
+def learned(docs: DataFrame, held_out_remainder: int, training_rows: int) -> Broadcast:
+    labelled = docs.where(~is_held_out(held_out_remainder) & F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id", "text", "lang")
+    return docs.sparkSession.sparkContext.broadcast(LanguageModel(*training_profiles(labelled, training_rows)))
+
+
 def identify_languages(docs: DataFrame, held_out_remainder: int = 2, training_rows: int = 4000) -> DataFrame:
     """``doc_id, held_out, lang_pred, score`` for every document.
 
@@ -133,20 +156,29 @@ def identify_languages(docs: DataFrame, held_out_remainder: int = 2, training_ro
     Null texts, texts without a letter, and all texts where nothing could be
     learned get ``und`` with score 0. Repeated rows are predicted once each.
     """
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == held_out_remainder
-    held_out = F.coalesce(held_out, F.lit(False))
-    labelled = docs.where(~held_out & F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id", "text", "lang")
-    model = docs.sparkSession.sparkContext.broadcast(LanguageModel(*training_profiles(labelled, training_rows)))
+    model = learned(docs, held_out_remainder, training_rows)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            profiles = [profile(t) if t else None for t in batch.column("text").to_pylist()]
-            known = [k for k, p in enumerate(profiles) if p is not None]
-            languages, scores = [UNKNOWN] * len(profiles), np.zeros(len(profiles))
-            if known:
-                found, scores[known] = model.value.predict(np.stack([profiles[k] for k in known]))
-                for k, language in zip(known, found):
-                    languages[k] = language
+            languages, scores = model.value.identify(batch.column("text").to_pylist())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("held_out"), pa.array(languages, pa.string()), pa.array(scores)], ["doc_id", "held_out", "lang_pred", "score"])
 
-    return docs.select(F.col("doc_id").cast("long"), held_out.alias("held_out"), "text").mapInArrow(predict, "doc_id bigint, held_out boolean, lang_pred string, score double")
+    return docs.select(F.col("doc_id").cast("long"), is_held_out(held_out_remainder).alias("held_out"), "text").mapInArrow(predict, "doc_id bigint, held_out boolean, lang_pred string, score double")
+
+
+def with_known_language(docs: DataFrame, held_out_remainder: int = 2, training_rows: int = 4000) -> DataFrame:
+    """The documents whose language is recognised, with all their columns and ``lang`` filled in where it is null.
+
+    Judges as :func:`identify_languages` does, in one pass that moves no text:
+    each row by its own text, whatever its id. Rows that get ``und`` go.
+    """
+    model = learned(docs, held_out_remainder, training_rows)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            languages, _ = model.value.identify(batch.column("text").to_pylist())
+            found = pa.array([None if x == UNKNOWN else x for x in languages], pa.string())
+            filled = pc.coalesce(batch.column("lang"), found)
+            yield batch.set_column(batch.schema.get_field_index("lang"), "lang", filled).filter(found.is_valid())
+
+    return docs.mapInArrow(keep, docs.schema)

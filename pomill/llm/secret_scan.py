@@ -92,6 +92,13 @@ def common_names(texts: DataFrame) -> list[str]:
     return [r["name"] for r in counted.orderBy(F.desc("count"), "name").limit(DICTIONARY_NAMES).collect()]
 
 
+def all_spans(text: str | None, novelty: Novelty) -> list[tuple[int, int, int]]:
+    """``(start, kind, end)`` of everything found in a text, in text order."""
+    sensitive = bool(text) and _may_hold(text)
+    spans = known_spans(text or "", sensitive)
+    return sorted(spans + novelty.spans(text, spans)) if sensitive else spans
+
+
 def find_secrets(docs: DataFrame) -> DataFrame:
     """``doc_id, spans`` for every document, spans being ``(kind, start, end)`` in text order.
 
@@ -104,12 +111,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         novelty = Novelty(names)
         for batch in text_slices(batches):
-            rows = []
-            for text in batch.column("text").to_pylist():
-                sensitive = bool(text) and _may_hold(text)
-                spans = known_spans(text or "", sensitive)
-                spans += novelty.spans(text, spans) if sensitive else []
-                rows.append([{"kind": KINDS[k], "start": a, "end": b} for a, k, b in sorted(spans)])
+            rows = [[{"kind": KINDS[k], "start": a, "end": b} for a, k, b in all_spans(t, novelty)] for t in batch.column("text").to_pylist()]
             kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(rows, kind)], ["doc_id", "spans"])
 
@@ -124,3 +126,20 @@ def redact(text: str, spans: list[tuple[int, int]], mark: str = "[SECRET]") -> s
             out += [text[at:start], mark]
         at = max(at, end)
     return "".join([*out, text[at:]])
+
+
+def redact_secrets(docs: DataFrame) -> DataFrame:
+    """All documents with all their columns, every secret in ``text`` replaced by a mark.
+
+    Finds what :func:`find_secrets` finds, in one pass that moves no text, so
+    each row is cleaned by its own text, whatever its id. Null texts stay null.
+    """
+    names = common_names(docs)
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        novelty = Novelty(names)
+        for batch in text_slices(batches):
+            texts = [t and redact(t, [(a, b) for a, _, b in all_spans(t, novelty)]) for t in batch.column("text").to_pylist()]
+            yield batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(texts, pa.string()))
+
+    return docs.mapInArrow(clean, docs.schema)

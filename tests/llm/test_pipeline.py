@@ -43,3 +43,15 @@ def test_no_secrets_remain(stages):
 
 def test_all_that_remains_is_packed(stages):
     assert {r["doc_id"] for r in stages["packing"].collect()} == {r["doc_id"] for r in stages["secret scan"].collect()}
+
+
+def test_rows_that_share_an_id_are_judged_by_their_own_text(spark, data_root):
+    """Rows with one id or none; the password is made up for this test."""
+    columns = "doc_id long, text string, lang string, source string, n_chars long, row string"
+    secret = "password = aB3dE5gH7jK9mN"
+    rows = [(3, "these are plain words", "en", "a", 21, "x"), (3, "12 + 34", "en", "a", 7, "y"), (None, f"mine is {secret}", None, "b", None, "z"), (8, None, "en", None, 0, None)]
+    docs = spark.createDataFrame(rows, columns)
+    spoken = corpus_pipeline.with_language(spark, docs, data_root)
+    assert {(r["row"], r["lang"]) for r in spoken.collect()} == {("x", "en"), ("z", "en")}
+    clean = {r["row"]: (r["text"], r["n_chars"]) for r in corpus_pipeline.without_secrets(spark, docs, data_root).collect()}
+    assert clean == {"x": ("these are plain words", 21), "y": ("12 + 34", 7), "z": ("mine is [SECRET]", None), None: (None, 0)}
