@@ -89,27 +89,34 @@ def audit_not_null(df: DataFrame, table: str, cols: Sequence[str]) -> DataFrame:
     )
 
 
+def _bound_checks(widths: Mapping[str, int], money: Sequence[str]) -> list[tuple[str, str, Column]]:
+    checks = [("width", c, F.octet_length(F.col(c)) > n) for c, n in widths.items()]
+    return checks + [("money", c, F.abs(F.col(c)) >= F.lit(MONEY_LIMIT)) for c in money]
+
+
 def audit_bounds(df: DataFrame, table: str, widths: Mapping[str, int], money: Sequence[str] = ()) -> DataFrame:
     """Texts over their width in UTF-8 bytes, and money values of magnitude 10^8 or more. NULL passes."""
-    checks = [("width", c, F.octet_length(F.col(c)) > n) for c, n in widths.items()]
-    checks += [("money", c, F.abs(F.col(c)) >= F.lit(MONEY_LIMIT)) for c in money]
-    return _pairs_findings(df, table, checks)
+    return _pairs_findings(df, table, _bound_checks(widths, money))
 
 
 def audit_foreign_key(child: DataFrame, table: str, col: str, parent: DataFrame, key: str) -> DataFrame:
     """Non-NULL child values with no parent row. Every referencing row counts."""
     parent_keys = parent.select(F.col(key).alias("_pm_key")).where(F.col("_pm_key").isNotNull()).distinct()
-    missing = child.where(F.col(col).isNotNull()).join(parent_keys, F.col(col) == F.col("_pm_key"), "left_anti")
-    return (
-        missing.groupBy(_as_text(F.col(col)).alias("value"))
-        .agg(F.count("*").alias("n_rows"))
-        .select(F.lit(table).alias("table_name"), F.lit("foreign_key").alias("rule"), F.lit(col).alias("column_name"), "value", "n_rows")
+    # Counted first, so that a value on a large share of the rows is one row in the join.
+    values = child.where(F.col(col).isNotNull()).groupBy(col).agg(F.count("*").alias("n_rows"))
+    missing = values.join(parent_keys, F.col(col) == F.col("_pm_key"), "left_anti")
+    return missing.select(
+        F.lit(table).alias("table_name"), F.lit("foreign_key").alias("rule"), F.lit(col).alias("column_name"), _as_text(F.col(col)).alias("value"), "n_rows"
     )
 
 
+def _code_check(col: str, codes: Sequence[int]) -> tuple[str, str, Column]:
+    return "foreign_key", col, F.col(col).isNotNull() & ~F.col(col).isin(*codes)
+
+
 def audit_codes(child: DataFrame, table: str, col: str, codes: Sequence[int]) -> DataFrame:
     """Non-NULL child values outside a fixed code list (a foreign key to a code table)."""
-    return _pairs_findings(child, table, [("foreign_key", col, F.col(col).isNotNull() & ~F.col(col).isin(*codes))])
+    return _pairs_findings(child, table, [_code_check(col, codes)])
 
 
 def audit_lookup(probe: DataFrame, probe_key: Column, dim: DataFrame, dim_key: str, table: str, column_name: str) -> DataFrame:
@@ -154,28 +161,46 @@ def model_not_null(m: Mapping[str, DataFrame], names: Mapping[str, str] | None =
     return union_all([audit_not_null(m[t], n[t], cols) for t, cols in REQUIRED_COLUMNS.items()])
 
 
+CODES = {"order_status": [c for c, _ in ORDER_STATUS_CODES], "invoice_status": [c for c, _ in INVOICE_STATUS_CODES]}
+
+
+def _table_references(m: Mapping[str, DataFrame], n: Mapping[str, str]) -> list[DataFrame]:
+    return [audit_foreign_key(m[child], n[child], col, m[parent], key) for child, col, parent, key in FOREIGN_KEYS if parent not in CODES]
+
+
 def model_foreign_keys(m: Mapping[str, DataFrame], names: Mapping[str, str] | None = None) -> DataFrame:
     """Every foreign key of the model; code-list references are checked against the fixed codes."""
-    codes = {"order_status": [c for c, _ in ORDER_STATUS_CODES], "invoice_status": [c for c, _ in INVOICE_STATUS_CODES]}
     n = _names(names)
-    frames = []
-    for child, col, parent, key in FOREIGN_KEYS:
-        if parent in codes:
-            frames.append(audit_codes(m[child], n[child], col, codes[parent]))
-        else:
-            frames.append(audit_foreign_key(m[child], n[child], col, m[parent], key))
-    return union_all(frames)
+    codes = [audit_codes(m[child], n[child], col, CODES[parent]) for child, col, parent, _ in FOREIGN_KEYS if parent in CODES]
+    return union_all(codes + _table_references(m, n))
+
+
+def _money(table: str) -> list[str]:
+    return [MONEY_COLUMNS[table]] if table in MONEY_COLUMNS else []
+
+
+def _wide_money(df: DataFrame, table: str) -> DataFrame:
+    """Money wide enough to be compared with its limit."""
+    return df.withColumns({c: F.col(c).cast("decimal(38,2)") for c in _money(table)})
 
 
 def model_bounds(m: Mapping[str, DataFrame], names: Mapping[str, str] | None = None) -> DataFrame:
+    n = _names(names)
+    return union_all([audit_bounds(_wide_money(m[t], t), n[t], widths, _money(t)) for t, widths in TEXT_WIDTHS.items()])
+
+
+def model_rows(m: Mapping[str, DataFrame], names: Mapping[str, str] | None = None) -> DataFrame:
+    """Every rule that a row can break by itself, NULLs, widths, money and codes, in one scan of each table."""
     n = _names(names)
     frames = []
-    for t, widths in TEXT_WIDTHS.items():
-        money = [MONEY_COLUMNS[t]] if t in MONEY_COLUMNS else []
-        frames.append(audit_bounds(m[t].withColumns({c: F.col(c).cast("decimal(38,2)") for c in money}), n[t], widths, money))
+    for t in [t for t in MODEL_SCHEMAS if t in REQUIRED_COLUMNS or t in TEXT_WIDTHS]:
+        checks = [("not_null", c, F.col(c).isNull()) for c in REQUIRED_COLUMNS.get(t, ())]
+        checks += _bound_checks(TEXT_WIDTHS.get(t, {}), _money(t) if t in TEXT_WIDTHS else [])
+        checks += [_code_check(col, CODES[parent]) for child, col, parent, _ in FOREIGN_KEYS if child == t and parent in CODES]
+        frames.append(_pairs_findings(_wide_money(m[t], t), n[t], checks))
     return union_all(frames)
 
 
 def audit_model(m: Mapping[str, DataFrame], names: Mapping[str, str] | None = None) -> DataFrame:
     """Every integrity check over the model at once; no rows means the model passes."""
-    return union_all([model_unique(m, names), model_not_null(m, names), model_foreign_keys(m, names), model_bounds(m, names)])
+    return union_all([model_unique(m, names), model_rows(m, names), *_table_references(m, _names(names))])

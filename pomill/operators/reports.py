@@ -9,12 +9,13 @@ action is one grouped aggregate instead of a query per order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pomill.functions import cleanse as C
 from pomill.functions import display as D
 from pomill.schema import INVOICE_PREFIX, INVOICE_STATUS_CODES, ORDER_STATUS_CODES, PAID, PENDING, PERIOD_END, PERIOD_START
+from pomill.session import shared_dir
 
 Model = dict[str, DataFrame]
 
@@ -85,16 +86,24 @@ def order_invoice_rollup(m: Model, prefix_len: int | None = INVOICE_PREFIX) -> D
 # ---------------------------------------------------------------- actions
 
 
-def invoice_status_counts(m: Model) -> DataFrame:
-    """Per order id: invoice counts by status over the invoices of its lines."""
-    lines = m["order_lines"].select("order_line_id", "order_id")
-    inv = m["invoices"].select("order_line_id", "status_id").join(lines, "order_line_id")
-    return inv.groupBy("order_id").agg(
+def status_counts() -> list[Column]:
+    """How many invoices there are, and how many of each status that decides the action."""
+    return [
         F.count("*").alias("n_invoices"),
         F.count_if(F.col("status_id") == PENDING).alias("n_pending"),
         F.count_if(F.col("status_id").isNull()).alias("n_unset"),
         F.count_if(F.col("status_id") != PAID).alias("n_not_paid"),
-    )
+    ]
+
+
+def order_invoices(m: Model) -> DataFrame:
+    """Every invoice that has an order line, with its ``order_id``."""
+    return m["invoices"].join(m["order_lines"].select("order_line_id", "order_id"), "order_line_id")
+
+
+def invoice_status_counts(m: Model) -> DataFrame:
+    """Per order id: invoice counts by status over the invoices of its lines."""
+    return order_invoices(m).groupBy("order_id").agg(*status_counts())
 
 
 def action_from_counts(n_invoices="n_invoices", n_pending="n_pending", n_unset="n_unset", n_not_paid="n_not_paid"):
@@ -119,15 +128,38 @@ def invoice_actions(m: Model) -> DataFrame:
 # ---------------------------------------------------------------- order reports
 
 
-def _order_frame(m: Model, prefix_len: int | None, orders: DataFrame | None = None) -> DataFrame:
-    """Orders (default: all of ``m``) left-joined to supplier, invoice rollup and action; one row per order."""
-    suppliers = m["suppliers"].select(F.col("supplier_id").alias("_pm_sid"), "supplier_name")
-    rollup = order_invoice_rollup(m, prefix_len)
+def _order_frame(m: Model, prefix_len: int | None) -> DataFrame:
+    """Orders with their supplier, invoice rollup and action; one row per order.
+
+    Each table is read once: invoices are summed up per order, and orders that
+    share a reference then share what :func:`order_invoice_rollup` says of it.
+    """
+    suppliers = m["suppliers"].select(F.col("supplier_id").alias("_pm_sid"), "supplier_name", D.title_case("supplier_name").alias("_pm_title"))
+    dated = F.struct(F.col("invoice_date").isNull(), "invoice_date", F.col("invoice_reference").alias("ref"))
+    per_order = order_invoices(m).groupBy("order_id").agg(
+        *status_counts(),
+        F.sum(F.coalesce(F.col("invoice_amount"), F.lit(0))).alias("_pm_amount"),
+        F.min("invoice_reference").alias("_pm_min_ref"),
+        F.collect_list(dated).alias("_pm_refs"),
+    )
+    # An order without a reference shares nothing, and no rollup belongs to it.
+    known = F.col("order_ref").isNotNull()
+    same = Window.partitionBy("order_ref", F.when(~known, F.col("order_id")))
+    smallest = F.min("_pm_min_ref").over(same)
+    joined = F.array_join(F.transform(F.sort_array(F.flatten(F.collect_list("_pm_refs").over(same))), lambda r: r["ref"]), "|")
     return (
-        (orders if orders is not None else m["purchase_orders"])
+        m["purchase_orders"]
+        .join(per_order, "order_id", "left")
+        .withColumns(
+            {
+                "_pm_inv_amount": F.when(known, F.sum("_pm_amount").over(same).cast("decimal(22,2)")),
+                "invoice_reference": F.when(known, F.substring(smallest, 1, prefix_len) if prefix_len else smallest),
+                "invoice_references_concat": F.when(known & smallest.isNotNull(), joined),
+            }
+        )
+        .fillna(0, ["n_invoices", "n_pending", "n_unset", "n_not_paid"])
+        .withColumn("action", action_from_counts())
         .join(suppliers, F.col("supplier_id") == F.col("_pm_sid"), "left")
-        .join(rollup.withColumnRenamed("invoice_amount", "_pm_inv_amount"), "order_ref", "left")
-        .join(invoice_actions(m), "order_id", "left")
     )
 
 
@@ -141,7 +173,7 @@ def order_details_unsorted(m: Model, prefix_len: int | None = INVOICE_PREFIX) ->
         D.money_text("order_total_amount").alias("order_total_amount"),
         F.col("order_total_amount").alias("order_total_amount_nbr"),
         code_name("status_id", ORDER_STATUS_CODES).alias("order_status"),
-        D.title_case("supplier_name").alias("supplier_name"),
+        F.col("_pm_title").alias("supplier_name"),
         "invoice_reference",
         D.money_text("_pm_inv_amount").alias("invoice_amount"),
         "action",
@@ -172,12 +204,10 @@ def order_summary(m: Model) -> DataFrame:
 
 
 def _restrict(m: Model, orders: DataFrame) -> Model:
-    """The model cut down to the orders sharing a reference with ``orders``, their lines and invoices."""
-    refs = orders.select("order_ref").distinct()
-    po = m["purchase_orders"].join(refs, "order_ref", "left_semi")
-    lines = m["order_lines"].join(po.select("order_id"), "order_id", "left_semi")
-    inv = m["invoices"].join(lines.select("order_line_id"), "order_line_id", "left_semi")
-    return {"suppliers": m["suppliers"], "purchase_orders": po, "order_lines": lines, "invoices": inv}
+    """The model cut down to the orders sharing a reference with ``orders``, and their lines."""
+    refs = orders.select(F.col("order_ref").alias("_pm_ref")).distinct()
+    po = m["purchase_orders"].join(refs, F.col("order_ref").eqNullSafe(F.col("_pm_ref")), "left_semi")
+    return {**m, "purchase_orders": po, "order_lines": m["order_lines"].join(po.select("order_id"), "order_id", "left_semi")}
 
 
 def nth_highest_order(m: Model, n: int = 2, rank_by: str = "amount") -> DataFrame:
@@ -185,18 +215,19 @@ def nth_highest_order(m: Model, n: int = 2, rank_by: str = "amount") -> DataFram
 
     ``rank_by='text'`` ranks the money text in binary order instead of the
     number. The filter sits directly on the rank, so Spark keeps only each
-    partition's top rows before the single-partition exchange; the detail
-    joins then run over the few chosen orders and their invoices only.
+    partition's top rows before the single-partition exchange; the chosen
+    orders are stored once, and the detail joins run over these only.
     """
     orders = m["purchase_orders"]
     key = F.col("order_total_amount") if rank_by == "amount" else D.money_text("order_total_amount")
     ranked = orders.withColumn("_pm_key", key).withColumn("_pm_rnk", F.rank().over(Window.orderBy(F.col("_pm_key").desc())))
-    chosen = ranked.where(F.col("_pm_rnk") == n).drop("_pm_key", "_pm_rnk")
-    f = _order_frame(_restrict(m, chosen), INVOICE_PREFIX, chosen)
+    shared_dir(orders.sparkSession)
+    chosen = ranked.where(F.col("_pm_rnk") == n).select("order_id", "order_ref").checkpoint()
+    f = _order_frame(_restrict(m, chosen), INVOICE_PREFIX).join(chosen.select("order_id"), "order_id", "left_semi")
     return f.select(
         D.order_number("order_ref").alias("order_reference"),
         D.month_label("order_date").alias("order_date"),
-        D.title_case("supplier_name").alias("supplier_name"),
+        F.col("_pm_title").alias("supplier_name"),
         D.money_text("order_total_amount").alias("order_total_amount"),
         code_name("status_id", ORDER_STATUS_CODES).alias("order_status"),
         F.col("invoice_references_concat").alias("invoice_references"),

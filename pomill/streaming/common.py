@@ -2,10 +2,11 @@
 
 Streams read arriving Parquet files with a declared schema and run with a
 checkpoint folder, so a stopped query resumes from the first unfinished
-micro-batch. Running aggregates are kept in Spark's state store; each
-micro-batch's changed rows are written under a folder named by its batch id and
-count once that write is entered as committed, so a batch replayed after a failure is not written twice. Readers take,
-per key, the row of the latest batch, so every input row counts exactly once.
+micro-batch. What a micro-batch yields is written under a folder named by its
+batch id and counts once that write is entered as committed, so a batch
+replayed after a failure is not written twice. Readers either add up all
+batches or, for running aggregates from Spark's state store, take the latest
+row per key; either way every input row counts exactly once.
 """
 
 from __future__ import annotations

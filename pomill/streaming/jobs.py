@@ -82,32 +82,25 @@ def invoice_actions_stream(
 ) -> DataFrame:
     """Keep per-line invoice status counts current as invoice files arrive; return each order's action.
 
-    The running state is keyed by order line id, so a micro-batch touches only
-    its own invoices and never re-reads the fixed tables; each micro-batch
-    writes the lines it changed. Reading the result maps lines to orders once
-    and applies the action rules. Orders that never receive an invoice are
+    Counts add up, so no state is kept: each micro-batch writes the counts of
+    its own invoices per order line and never reads the fixed tables. Reading
+    the result sums them per order and applies the action rules. Orders that never receive an invoice are
     'Unknown Status'; invoices whose line is absent belong to no order.
     """
     invoices = read_file_stream(spark, invoices_source, INVOICES_SCHEMA, max_files_per_trigger)
-    counts = invoices.groupBy("order_line_id").agg(
-        F.count("*").alias("n_invoices"),
-        F.count_if(F.col("status_id") == 2).alias("n_pending"),
-        F.count_if(F.col("status_id").isNull()).alias("n_unset"),
-        F.count_if(F.col("status_id") != 1).alias("n_not_paid"),
-    )
+    write = batch_writer(out)
     query = (
-        counts.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(batch_writer(out))
+        invoices.writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(lambda batch, batch_id: write(batch.groupBy("order_line_id").agg(*R.status_counts()), batch_id))
         .trigger(availableNow=True)
         .start()
     )
     run_to_end(query)
-    return actions_from_line_counts(latest_rows(spark, out, ["order_line_id"], LINE_COUNTS_SCHEMA), order_lines, purchase_orders)
+    return actions_from_line_counts(committed_rows(spark, out, LINE_COUNTS_SCHEMA), order_lines, purchase_orders)
 
 
 def actions_from_line_counts(line_counts: DataFrame, order_lines: DataFrame, purchase_orders: DataFrame) -> DataFrame:
-    """Each order's action from per-line invoice status counts."""
+    """Each order's action from invoice status counts per line; a line may come several times."""
     names = ["n_invoices", "n_pending", "n_unset", "n_not_paid"]
     per_order = (
         line_counts.join(order_lines.select("order_line_id", "order_id"), "order_line_id")
