@@ -79,10 +79,13 @@ class WordTokenizer:
         new = {w for w in set(chain.from_iterable(s for s in split if s)) if w not in self.words}
         lines = [w for w in new if w[0] == "\n"]
         found = self._encode_words(lines, "\n") | self._encode_words([w for w in new if w[0] != "\n"], " ")
-        room = self.max_words - len(self.words)
-        self.words.update(islice(found.items(), max(0, room)))
-        look = (self.words | found if room < len(found) else self.words).__getitem__
-        return [b"".join(map(look, s))[4:] if s else self._whole(t) for t, s in zip(texts, split)]
+        extra = list(islice(found, max(0, self.max_words - len(self.words)), None))
+        self.words.update(found)
+        look = self.words.__getitem__
+        ids = [b"".join(map(look, s))[4:] if s else self._whole(t) for t, s in zip(texts, split)]
+        for word in extra:
+            del self.words[word]
+        return ids
 
 
 _loaded: dict[int, WordTokenizer] = {}
