@@ -1,15 +1,15 @@
-"""Benchmark passages that leaked into documents, paraphrases included.
-
-Retrieval is latent semantic: texts are cut into passages weighted by TF-IDF,
-a randomised singular value decomposition finds the directions that matter,
-and passages are compared by cosine there. Only words that occur in the
-benchmark can bring a passage near it, so they are the vocabulary, and a
-passage whose weight lies mostly in other words is passed over. The rest are
-the rows of the decomposed matrix, summed where they lie.
-
-A near passage is then compared with the benchmark item word by word. It is a
-leak if the longest common subsequence covers most of the item; a looser match
-counts if the item's answer, its last sentence, is there as well.
+"""Benchmark items that leaked into documents, edited copies included.
+
+A document leaks an item if, somewhere in it, the longest common subsequence
+covers most of the item; a looser match counts if the item's answer, its last
+sentence, is there as well. That needs many of the item's words close together,
+some of its rarest among them, so texts are searched for those and only such
+places are compared word by word. No copy is lost by this, however common its
+words and however large the corpus.
+
+How near a leak is in meaning is told by latent semantic analysis: a randomised
+singular value decomposition of all documents, weighted by TF-IDF, finds the
+directions that matter, and leak and item are compared by cosine there.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -25,23 +26,26 @@ from pyspark.sql import functions as F
 
 from pomill.llm.batches import stored, text_slices
 
-STEP = 6  #: Passages are two steps long and begin at every step, so that each word lies in two.
-PASSAGE = 2 * STEP
-ITEM_STEP = 3
 DIMENSIONS = 256
-LEAST_COSINE = 0.55
-#: Share of a passage's squared weight in benchmark words, without which it can't reach that cosine.
-LEAST_SHARE = LEAST_COSINE**2
 #: Common subsequence over item length that is a leak by itself, and one that is with the answer.
 COPIED, PARAPHRASED, ANSWERED = 0.8, 0.6, 0.8
 #: Benchmarks are held by every task; a larger one is to be checked in parts.
 MOST_BENCHMARK_WORDS = 5_000_000
+#: Pairs of a text's word and an item that are held at once.
+MOST_HITS = 2_000_000
 
 _WORD = re.compile(r"\w+")
 
 
 def words(text: str | None) -> list[str]:
-    return _WORD.findall((text or "").lower())
+    r"""What ``\w+`` finds in the lower-case text; blanking out the few other characters is faster."""
+    text = (text or "").lower()
+    marks = [c for c in set(text) if not (c.isalnum() or c in "_ ")]
+    if len(marks) > 64:
+        return _WORD.findall(text)
+    for mark in marks:
+        text = text.replace(mark, " ")
+    return text.split()
 
 
 def common_subsequence(item: np.ndarray, text: np.ndarray) -> int:
@@ -59,7 +63,7 @@ def common_subsequence(item: np.ndarray, text: np.ndarray) -> int:
 
 @dataclass
 class Benchmark:
-    """Items as word numbers, with the passages they are searched by."""
+    """Items as word numbers."""
 
     vocabulary: dict[str, int]
     item_ids: list[int]
@@ -75,63 +79,106 @@ class Benchmark:
         numbers = lambda ws: np.array([vocabulary[w] for w in ws], np.int32)
         return cls(vocabulary, [i for i, _, _ in split], [numbers(w) for _, w, _ in split], [np.unique(numbers(a)) for _, _, a in split])
 
-    def passages(self) -> list[tuple[int, int]]:
-        """``(item, first word)`` of each passage."""
-        return [(k, at) for k, item in enumerate(self.items) for at in range(0, max(1, len(item) - PASSAGE + ITEM_STEP), ITEM_STEP)]
 
+def spare_words(length: int) -> int:
+    """How many words may be added to a copy of an item of ``length`` words."""
+    return length // 8 + 6
 
-def step_sums(numbers: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """For each passage of a text, the sum of its words' rows in ``values``; the last row is for no word."""
-    steps = max(2, -(-len(numbers) // STEP))
-    padded = np.full(steps * STEP, len(values) - 1, np.int32)
-    padded[: len(numbers)] = numbers
-    sums = values[padded].reshape(steps, STEP, *values.shape[1:]).sum(axis=1)
-    return sums[:-1] + sums[1:]
 
+class Index:
+    """Finds the places of texts that may hold an item.
 
-@dataclass
-class Weights:
-    """Squared weight of every word: all of it, and what lies in the vocabulary (then one other word, then none)."""
-
-    idf: np.ndarray
-
-    def near(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Passages with enough weight in benchmark words, and the weight of their other words."""
-        squares = np.append(self.idf**2, 0).astype(np.float32)
-        inside = squares.copy()
-        inside[-2] = 0
-        known, total = step_sums(numbers, inside), step_sums(numbers, squares)
-        rows = np.flatnonzero((known >= LEAST_SHARE * total) & (known > 0))
-        return rows, (total - known)[rows]
-
-
-def _passage_words(numbers: np.ndarray, rows: np.ndarray, none: int) -> np.ndarray:
-    padded = np.full(max(2, -(-len(numbers) // STEP)) * STEP, none, np.int32)
-    padded[: len(numbers)] = numbers
-    return padded[rows[:, None] * STEP + np.arange(PASSAGE)]
-
+    A leak lacks at most ``length - least`` of an item's words. So of its
+    ``length - least + n`` rarest words it has ``n``, and only these are looked up.
+    """
 
-def gram_product(passages: np.ndarray, idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    """``A' A basis`` for the matrix A of TF-IDF passages given by their words."""
-    rows = np.vstack([basis * idf[: len(basis), None], np.zeros((2, basis.shape[1]), np.float32)])
-    product = np.zeros_like(rows)
-    for at in range(0, len(passages), 512):
-        part = passages[at : at + 512]
-        projected = rows[part].sum(axis=1)
-        order = np.argsort(part, axis=None, kind="stable")
-        flat = part.reshape(-1)[order]
-        first = np.flatnonzero(np.append(True, flat[1:] != flat[:-1]))
-        product[flat[first]] += np.add.reduceat(projected[order // PASSAGE], first, axis=0)
-    return product[: len(basis)] * idf[: len(basis), None]
+    def __init__(self, items: list[np.ndarray], documents: np.ndarray):
+        lengths = np.array([len(x) for x in items], np.int64)
+        least = np.ceil(lengths * PARAPHRASED - 1e-9).astype(np.int64)
+        self.hits = -(-least // 4)  # more would be looked up with commoner words, fewer would leave more places to compare
+        self.spare = np.array([spare_words(n) for n in lengths], np.int64)
+        self.reach = lengths + self.spare
+        rarest = [np.unique(x[np.argsort(documents[x], kind="stable")[:n]]) for x, n in zip(items, lengths - least + self.hits)]
+        words = np.concatenate([*rarest, np.empty(0, np.int32)])
+        owners = np.repeat(np.arange(len(items)), [len(x) for x in rarest]).astype(np.min_scalar_type(len(items)))
+        self.owners = owners[np.argsort(words, kind="stable")]
+        self.counts = np.bincount(words, minlength=len(documents))
+        self.first = np.cumsum(self.counts) - self.counts
+
+    def places(self, numbers: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """``(text, item, first word)`` of places to compare, for texts that follow each other in ``numbers``.
+
+        A leak begins in the ``reach`` words from the first one on. Places may repeat.
+        """
+        total = np.cumsum(self.counts[numbers])
+        at = 0
+        while at < len(numbers):
+            after = max(at + 1, int(np.searchsorted(total, (total[at - 1] if at else 0) + MOST_HITS, "right")))
+            yield from self._places(numbers[at : after + int(self.reach.max())], at, ends)
+            at = after
+
+    def _places(self, numbers: np.ndarray, offset: int, ends: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        known = np.flatnonzero(self.counts[numbers])
+        counts = self.counts[numbers[known]]
+        within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+        item = self.owners[np.repeat(self.first[numbers[known]], counts) + within]
+        order = np.argsort(item, kind="stable")
+        item, at = item[order], np.repeat(known + offset, counts)[order]
+        last = np.arange(len(item)) + self.hits[item] - 1
+        rows = np.flatnonzero(last < len(item))
+        rows = rows[(item[last[rows]] == item[rows]) & (at[last[rows]] - at[rows] < self.reach[item[rows]])]
+        item, at, last = item[rows].astype(np.int64), at[rows], at[last[rows]]
+        text = np.searchsorted(ends, at, "right")
+        same = last < ends[text] if len(text) else np.empty(0, bool)
+        item, at, last, text = item[same], at[same], last[same], text[same]
+        reach = self.reach[item]
+        for places in np.unique(np.stack([np.tile(text, 2), np.tile(item, 2), np.append((last - reach + 1) // reach, at // reach)], axis=1), axis=0).tolist():
+            yield places[0], places[1], places[2] * int(self.reach[places[1]])
+
+
+def best_window(item: np.ndarray, text: np.ndarray, reach: int, spare: int) -> tuple[int, np.ndarray]:
+    """Longest common subsequence of the item with any ``reach + spare`` words, and these words."""
+    if common_subsequence(item, text) < PARAPHRASED * len(item) - 1e-9:
+        return 0, text[:0]
+    windows = [text[k : k + reach + spare] for k in range(0, min(reach, len(text)), spare)]
+    return max(((common_subsequence(item, w), w) for w in windows), key=lambda x: x[0])
+
+
+def gram_product(texts: Iterable[np.ndarray], idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    """``A' A basis`` for the matrix A with a TF-IDF row of length one for each text."""
+    product = np.zeros_like(basis)
+    texts = iter(texts)
+    while group := list(islice(texts, 64)):
+        numbers = np.concatenate(group)
+        rows = np.repeat(np.arange(len(group)), [len(x) for x in group])[numbers < len(basis)]
+        numbers = numbers[numbers < len(basis)]
+        present = np.zeros(len(basis), bool)
+        present[numbers] = True
+        found = np.flatnonzero(present)
+        column = np.cumsum(present) - 1
+        part = np.bincount(rows * len(found) + column[numbers], minlength=len(group) * len(found)).reshape(len(group), len(found)) * idf[found]
+        part = (part / np.maximum(np.linalg.norm(part, axis=1, keepdims=True), 1e-9)).astype(np.float32)
+        product[found] += part.T @ (part @ basis[found])
+    return product
+
+
+def latent_cosine(item: np.ndarray, text: np.ndarray, latent: np.ndarray) -> float:
+    """Cosine of the item and the nearest passage of its length in the text."""
+    target = latent[item].sum(axis=0)
+    sums = np.vstack([np.zeros_like(target), np.cumsum(latent[text], axis=0)])
+    length = min(len(item), len(text))
+    passages = sums[length:] - sums[: len(sums) - length]
+    return float((passages @ target / np.maximum(np.linalg.norm(passages, axis=1) * np.linalg.norm(target), 1e-9)).max())
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id, item_id, similarity, overlap, answered`` for every item found in a document.
 
-    ``similarity`` is the latent cosine of the nearest passage, ``overlap`` the
-    share of the item's words found in order, ``answered`` whether its last
-    sentence is there. Null and empty texts match nothing, repeated documents
-    and items are reported once each, and an empty table gives no rows.
+    ``overlap`` is the share of the item's words found in order, ``answered``
+    whether its last sentence is there, ``similarity`` the latent cosine of the
+    item and the nearest passage there. Null and empty texts match nothing,
+    repeated documents and items are reported once each, and an empty table
+    gives no rows.
     """
     spark = docs.sparkSession
     items = Benchmark.of([tuple(r) for r in benchmark.select("item_id", "text").toLocalIterator()])
@@ -141,8 +188,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value.vocabulary
         for batch in text_slices(batches):
-            found = [[known.get(w, size) for w in words(t)] for t in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([np.array(x, np.int32).tobytes() for x in found], pa.binary())], ["doc_id", "words"])
+            found = [np.fromiter(map(known.get, words(t), repeat(size)), np.int32).tobytes() for t in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.binary())], ["doc_id", "words"])
 
     numbered = stored(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(number, "doc_id bigint, words binary"), "numbered-words")
 
@@ -162,70 +209,46 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     counts = np.zeros(size + 2, np.int64)
     for row in numbered.mapInArrow(document_counts, "word bigint, documents bigint").groupBy("word").agg(F.sum("documents").alias("n")).collect():
         counts[row["word"]] = row["n"]
-    idf = np.log((counts[-1] + 2) / (counts[: size + 1] + 1)).astype(np.float32)
-    idf[size] = np.log(counts[-1] + 2)  # any other word counts as rare
-    weights = Weights(idf)
-
-    own = items.passages()
-    own_words = np.full((len(own), PASSAGE), size + 1, np.int32)
-    for row, (item, at) in zip(own_words, own):
-        part = items.items[item][at : at + PASSAGE]
-        row[: len(part)] = part
+    idf = np.log((counts[-1] + 2) / (counts[:size] + 1)).astype(np.float32)
 
     def decompose(basis: np.ndarray) -> np.ndarray:
         current = spark.sparkContext.broadcast(basis)
 
         def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros_like(current.value)
-            for batch in batches:
-                near = [_passage_words(numbers, weights.near(numbers)[0], size + 1) for _, numbers in texts([batch])]
-                total += gram_product(np.concatenate(near), idf, current.value)
+            total = gram_product((numbers for _, numbers in texts(batches)), idf, current.value)
             yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["sums"])
 
         # One matrix of fixed size for each task, added up in a tree of tasks.
         sums = numbered.mapInArrow(partial, "sums binary").rdd.map(lambda r: np.frombuffer(r["sums"], np.float32)).treeReduce(np.add)
-        return np.linalg.qr(sums.reshape(basis.shape) + gram_product(own_words, idf, basis))[0].astype(np.float32)
+        return np.linalg.qr(sums.reshape(basis.shape) + gram_product(items.items, idf, basis))[0].astype(np.float32)
 
     basis = np.random.default_rng(7).normal(size=(size, min(size, DIMENSIONS))).astype(np.float32)
     if size:
         basis = decompose(basis)
-    latent = np.vstack([basis * idf[:size, None], np.zeros((2, basis.shape[1]), np.float32)])
-    targets = latent[own_words].sum(axis=1)
-    targets /= np.maximum(np.linalg.norm(targets, axis=1, keepdims=True), 1e-9)
-    space = spark.sparkContext.broadcast((latent, targets, own))
+    space = spark.sparkContext.broadcast((np.vstack([basis * idf[:, None], np.zeros((1, basis.shape[1]), np.float32)]), Index(items.items, counts[: size + 1])))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        latent, targets, own = space.value
+        latent, index = space.value
         known = shared.value
-        first_target = np.flatnonzero(np.diff([k for k, _ in own], prepend=-1))
-        for batch in batches:
-            found: dict[tuple[int, int], tuple[float, float, bool]] = {}
-            for doc, numbers in texts([batch]):
-                rows, other = weights.near(numbers)
-                for at in range(0, len(rows), 512):
-                    part = rows[at : at + 512]
-                    projected = latent[_passage_words(numbers, part, size + 1)].sum(axis=1)
-                    norms = np.sqrt((projected**2).sum(axis=1) + other[at : at + 512])
-                    cosines = projected @ targets.T / np.maximum(norms, 1e-9)[:, None]
-                    nearest = np.maximum.reduceat(cosines, first_target, axis=1)
-                    for row, item in np.argwhere(nearest >= LEAST_COSINE):
-                        key = doc, known.item_ids[item]
-                        if found.get(key, (0.0,))[0] >= COPIED:
-                            continue
-                        wanted = known.items[item]
-                        targets_of = cosines[row, first_target[item] : (*first_target, len(own))[item + 1]]
-                        offset = int(targets_of.argmax()) * ITEM_STEP
-                        slack = PASSAGE // 2 + len(wanted) // 8
-                        first = int(part[row]) * STEP - offset - slack
-                        place = numbers[max(0, first) : first + len(wanted) + 2 * slack]
-                        overlap = common_subsequence(wanted, place) / len(wanted)
-                        if overlap >= PARAPHRASED:
-                            answered = bool(np.isin(known.answers[item], place).mean() >= ANSWERED)
-                            if overlap >= COPIED or answered:
-                                found[key] = max(found.get(key, (0.0, 0.0, False)), (overlap, float(nearest[row, item]), answered))
+        for batch in text_slices(batches, "words") if known.items else ():
+            ids, split = zip(*texts([batch]))
+            ends = np.cumsum([len(x) for x in split])
+            found: dict[tuple[int, int], tuple[float, bool, float]] = {}
+            for text, item, first in index.places(np.concatenate(split), ends):
+                key, wanted = (ids[text], known.item_ids[item]), known.items[item]
+                if found.get(key, (0.0,))[0] == 1:
+                    continue
+                reach, spare = int(index.reach[item]), int(index.spare[item])
+                first -= int(ends[text]) - len(split[text])
+                common, place = best_window(wanted, split[text][max(0, first) : max(0, first + 2 * reach + spare)], reach, spare)
+                overlap = common / len(wanted)
+                if overlap >= PARAPHRASED and overlap > found.get(key, (0.0,))[0]:
+                    answered = bool(np.isin(known.answers[item], place).mean() >= ANSWERED)
+                    if overlap >= COPIED or answered:
+                        found[key] = overlap, answered, latent_cosine(wanted, place, latent)
             yield pa.RecordBatch.from_arrays([
-                pa.array([k[0] for k in found], pa.int64()), pa.array([k[1] for k in found], pa.int64()), pa.array([v[1] for v in found.values()], pa.float64()),
-                pa.array([v[0] for v in found.values()], pa.float64()), pa.array([v[2] for v in found.values()], pa.bool_()),
+                pa.array([k[0] for k in found], pa.int64()), pa.array([k[1] for k in found], pa.int64()), pa.array([v[2] for v in found.values()], pa.float64()),
+                pa.array([v[0] for v in found.values()], pa.float64()), pa.array([v[1] for v in found.values()], pa.bool_()),
             ], ["doc_id", "item_id", "similarity", "overlap", "answered"])
 
     return numbered.mapInArrow(search, "doc_id bigint, item_id bigint, similarity double, overlap double, answered boolean").dropDuplicates(["doc_id", "item_id"])

@@ -57,6 +57,19 @@ def test_edited_copies_and_odd_rows(spark):
     assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(k * 10, k) for k in range(20)} | {(302, 3)}
 
 
+COMMON = "the of and to in is that it was for on are as with his they at be this from have or by one had not but what all were".split()
+
+
+def test_edited_copies_of_common_words(spark):
+    """Made-up documents that all hold the benchmark's words; in some, an item with every sixth word replaced."""
+    rng = random.Random(3)
+    items = [(k, " ".join(rng.sample(COMMON, 30))) for k in range(5)]
+    everywhere = " ".join(f"{w} x{k} y{k} z{k}" for k, w in enumerate(COMMON))
+    copies = [" ".join(f"new{k}" if k % 6 == 3 else w for k, w in enumerate(text.split())) for _, text in items]
+    docs = [(k, f"{everywhere} {copies[k] if k < 5 else ''} {everywhere}", None, None) for k in range(200)]
+    assert {(r["doc_id"], r["item_id"]) for r in benchmark_leaks(*tables(spark, docs, items)).collect()} == {(k, k) for k in range(5)}
+
+
 def test_empty_tables(spark):
     docs, items = tables(spark, [(1, "some text", None, None)], [(1, "some text")])
     assert benchmark_leaks(docs.limit(0), items).count() == 0
