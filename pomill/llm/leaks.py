@@ -29,6 +29,8 @@ from pomill.llm.batches import stored, text_slices
 DIMENSIONS = 256
 #: Common subsequence over item length that is a leak by itself, and one that is with the answer.
 COPIED, PARAPHRASED, ANSWERED = 0.8, 0.6, 0.8
+#: Items with fewer words must lie closer together, as a few common words soon follow each other by chance.
+SHORT = 12
 #: Benchmarks are held by every task; a larger one is to be checked in parts.
 MOST_BENCHMARK_WORDS = 5_000_000
 #: Pairs of a text's word and an item that are held at once.
@@ -82,7 +84,7 @@ class Benchmark:
 
 def spare_words(length: int) -> int:
     """How many words may be added to a copy of an item of ``length`` words."""
-    return length // 8 + 6
+    return length // 8 + (6 if length >= SHORT else 1)
 
 
 class Index:

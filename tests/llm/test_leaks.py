@@ -70,6 +70,17 @@ def test_edited_copies_of_common_words(spark):
     assert {(r["doc_id"], r["item_id"]) for r in benchmark_leaks(*tables(spark, docs, items)).collect()} == {(k, k) for k in range(5)}
 
 
+def test_short_items_at_every_place(spark):
+    """Exact copies of 5 to 16 common words amid made-up words, after 30 to 35 of them."""
+    items = [(n, " ".join(COMMON[n : n + n])) for n in range(5, 15)] + [(n, " ".join(COMMON[:n])) for n in (15, 16)]
+    other = lambda n, start: " ".join(f"other{start + k}" for k in range(n))
+    docs = [(n * 10 + shift, f"{other(30 + shift, n)} {text} {other(40, n + 100)}", None, None) for n, text in items for shift in range(6)]
+    docs += [(1000 + k, " ".join(COMMON[k:] + COMMON[:k]).replace(" ", " amid these other "), None, None) for k in range(30)]
+    found = {(r["doc_id"], r["item_id"]) for r in benchmark_leaks(*tables(spark, docs, items)).where("overlap = 1").collect()}
+    assert {(n * 10 + shift, n) for n, _ in items for shift in range(6)} <= found
+    assert all(doc < 1000 for doc, _ in found)
+
+
 def test_empty_tables(spark):
     docs, items = tables(spark, [(1, "some text", None, None)], [(1, "some text")])
     assert benchmark_leaks(docs.limit(0), items).count() == 0
