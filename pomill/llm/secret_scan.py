@@ -5,7 +5,8 @@ strings are found by their shape. Anything else in a sensitive context is
 judged by novelty: a candidate's marginal compressed size, the bytes it adds
 when the text before it is compressed with a dictionary of the identifiers
 that are common in such contexts. Ordinary names and placeholders cost next to
-nothing there, while random strings cost nearly their whole entropy.
+nothing there, while random strings cost nearly their whole entropy. The body
+of a private key block is a secret whatever it costs.
 """
 
 from __future__ import annotations
@@ -27,9 +28,15 @@ ASSIGNED_CHARACTERS = 12
 
 #: Lower-case words, one of which every assignment or sensitive context holds.
 SENSITIVE = ("password", "passwd", "secret", "token", "api", "credential", "bearer", "private", "auth")
-_CONTEXT = re.compile(r"(?:password|passwd|secret|token|api.?key|credential|bearer|private.?key|auth)[^\n]{0,80}", re.IGNORECASE | re.ASCII)
+_WORD = re.compile(r"(?=(password|passwd|secret|token|api.?key|credential|bearer|private.?key|auth))", re.IGNORECASE | re.ASCII)
+#: A sensitive context is a sensitive word and so many characters after it, on whatever line.
+FOLLOWING_CHARACTERS = 80
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 _NAME = re.compile(r"[A-Za-z]{3,}(?:[_.-][A-Za-z]+)*")
+_KEY_MARK = re.compile(r"-----(BEGIN|END) (?:[A-Z0-9]+ )*PRIVATE KEY(?: BLOCK)?-----")
+_KEY_LINE = re.compile(r"(?:\\[nr])*([A-Za-z0-9+/=]{16,})")
+#: Lines of a key without an end mark; line ends may be written as in a string literal.
+_OPEN_KEY = re.compile(r"(?:(?:\s|\\[nr])*[A-Za-z0-9+/=]{16,})+(?:(?:\s|\\[nr])*[A-Za-z0-9+/=]+\s*\Z)?")
 
 #: Most common names that make the dictionary; more would not fit zstandard's window for short texts.
 DICTIONARY_NAMES = 2000
@@ -53,6 +60,35 @@ def known_spans(text: str, sensitive: bool) -> list[tuple[int, int, int]]:
     return sorted(spans + [(m.start(), 2, m.end()) for m in HEX.finditer(text)])
 
 
+def contexts(text: str) -> list[tuple[int, int]]:
+    """``(start, end)`` of the sensitive contexts, those that overlap as one."""
+    found: list[tuple[int, int]] = []
+    for m in _WORD.finditer(text):
+        start, end = m.start(), m.end(1) + FOLLOWING_CHARACTERS
+        if found and start <= found[-1][1]:
+            start, end = found[-1][0], max(end, found.pop()[1])
+        found.append((start, end))
+    return found
+
+
+def key_bodies(text: str) -> list[tuple[int, int]]:
+    """``(start, end)`` of what private key blocks hold, up to their end mark or the last line that looks like a key."""
+    found = []
+    marks = list(_KEY_MARK.finditer(text)) if "PRIVATE KEY" in text else []
+    for mark, after in zip(marks, [*marks[1:], None]):
+        if mark[1] == "BEGIN":
+            closed = after is not None and after[1] == "END"
+            limit = after.start() if after else len(text)
+            body = _KEY_LINE.search(text, mark.end(), limit) if closed else _OPEN_KEY.match(text, mark.end(), limit)
+            if body:
+                start = _KEY_LINE.search(text, body.start()).start(1)
+                key = text[start : limit if closed else body.end()].rstrip()
+                while key.endswith(("\\n", "\\r")):
+                    key = key[:-2].rstrip()
+                found.append((start, start + len(key)))
+    return found
+
+
 class Novelty:
     """Marginal compressed size against a dictionary of names."""
 
@@ -67,11 +103,11 @@ class Novelty:
         return (size(before + candidate) - size(before)) / len(candidate)
 
     def spans(self, text: str, known: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
-        """Random-looking strings with letters and digits in sensitive contexts, apart from ``known`` spans."""
-        found = []
-        for context in _CONTEXT.finditer(text):
-            for m in _CANDIDATE.finditer(text, context.start()):
-                if m.start() >= context.end():
+        """Private keys, and random-looking strings with letters and digits in sensitive contexts, these apart from ``known`` spans."""
+        found = [(a, 3, b) for a, b in key_bodies(text)]
+        for start, end in contexts(text):
+            for m in _CANDIDATE.finditer(text, start):
+                if m.start() >= end:
                     break
                 a, b = m.span()
                 mixed = re.search("[0-9]", m[0]) and re.search("[A-Za-z]", m[0])
@@ -85,7 +121,7 @@ def common_names(texts: DataFrame) -> list[str]:
 
     def names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            found = [n for t in batch.column("text").to_pylist() if t and _may_hold(t) for n in {n for c in _CONTEXT.findall(t) for n in _NAME.findall(c)}]
+            found = [n for t in batch.column("text").to_pylist() if t and _may_hold(t) for n in {n for a, b in contexts(t) for n in _NAME.findall(t, a, b)}]
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.string())], ["name"])
 
     counted = texts.select("text").mapInArrow(names, "name string").groupBy("name").count().where("count > 1")
