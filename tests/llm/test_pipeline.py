@@ -55,3 +55,13 @@ def test_rows_that_share_an_id_are_judged_by_their_own_text(spark, data_root):
     assert {(r["row"], r["lang"]) for r in spoken.collect()} == {("x", "en"), ("z", "en")}
     clean = {r["row"]: (r["text"], r["n_chars"]) for r in corpus_pipeline.without_secrets(spark, docs, data_root).collect()}
     assert clean == {"x": ("these are plain words", 21), "y": ("12 + 34", 7), "z": ("mine is [SECRET]", None), None: (None, 0)}
+
+
+def test_near_duplicates_are_told_by_text_not_by_id(spark, data_root):
+    """Made-up documents with one id or none; one text is there twice."""
+    text = lambda name: " ".join(f"{name}{k}" for k in range(60))
+    rows = [(None, text("a"), "a"), (None, text("b"), "b"), (3, text("c"), "c"), (3, text("d"), "d"), (4, text("d"), "d"), (None, None, "none")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, row string")
+    kept = corpus_pipeline.without_near_duplicates(spark, docs, data_root)
+    assert kept.columns == docs.columns
+    assert sorted(r["row"] for r in kept.collect()) == ["a", "b", "c", "d", "none"]
