@@ -170,13 +170,18 @@ def with_known_language(docs: DataFrame, held_out_remainder: int = 2, training_r
     """The documents whose language is recognised, with all their columns and ``lang`` filled in where it is null.
 
     Judges as :func:`identify_languages` does, in one pass that moves no text:
-    each row by its own text, whatever its id. Rows that get ``und`` go.
+    each row by its own text, whatever its id. Rows that get ``und`` go. Where
+    nothing could be learned, only rows without a letter go, and ``lang`` stays.
     """
     model = learned(docs, held_out_remainder, training_rows)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            languages, _ = model.value.identify(batch.column("text").to_pylist())
+            texts = batch.column("text").to_pylist()
+            if not model.value.languages:
+                yield batch.filter(pa.array([bool(t) and profile(t) is not None for t in texts], pa.bool_()))
+                continue
+            languages, _ = model.value.identify(texts)
             found = pa.array([None if x == UNKNOWN else x for x in languages], pa.string())
             filled = pc.coalesce(batch.column("lang"), found)
             yield batch.set_column(batch.schema.get_field_index("lang"), "lang", filled).filter(found.is_valid())

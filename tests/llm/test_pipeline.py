@@ -65,3 +65,9 @@ def test_near_duplicates_are_told_by_text_not_by_id(spark, data_root):
     kept = corpus_pipeline.without_near_duplicates(spark, docs, data_root)
     assert kept.columns == docs.columns
     assert sorted(r["row"] for r in kept.collect()) == ["a", "b", "c", "d", "none"]
+
+
+def test_documents_stay_where_no_language_can_be_learned(spark, data_root):
+    rows = [(1, "these are plain words", None), (2, "12 + 34", None), (3, None, None), (4, "", None), (5, "слова", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {(r["doc_id"], r["lang"]) for r in corpus_pipeline.with_language(spark, docs, data_root).collect()} == {(1, None), (5, None)}
