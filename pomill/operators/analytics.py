@@ -15,7 +15,7 @@ from pomill.functions import cleanse as C
 from pomill.functions import display as D
 from pomill.operators.keys import rank_descending
 from pomill.operators.reports import Model, invoice_actions
-from pomill.schema import PAID, PENDING
+from pomill.schema import CANCELLED, PAID, PENDING
 
 QUANTILES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
 
@@ -335,3 +335,38 @@ def payables_aging(m: Model, as_of: str = "2023-12-31") -> DataFrame:
     )
     names = m["suppliers"].select("supplier_id", "supplier_name")
     return sums.join(names, "supplier_id", "left").select("supplier_id", "supplier_name", *sums.columns[1:])
+
+
+def uninvoiced_by_month(m: Model) -> DataFrame:
+    """Per supplier and month end: what was ordered so far, what of it was invoiced, and what is open.
+
+    Amounts are summed up per supplier and month before they are added up over
+    time, so a supplier's window holds one row for each month only.
+    """
+    sum_type = "decimal(20,2)"
+    last = m["purchase_orders"].agg(F.trunc(F.max("order_date"), "month")).first()[0]
+    orders = m["purchase_orders"].select("order_id", "supplier_id", "order_date")
+    lines = m["order_lines"].where(~F.col("status_id").eqNullSafe(CANCELLED)).join(orders, "order_id")
+    lines = lines.select("order_line_id", "supplier_id", "order_date", "order_line_amount")
+    billed = m["invoices"].select("order_line_id", "invoice_date", "invoice_amount").join(lines, "order_line_id")
+    none = F.lit(None).cast("decimal(10,2)")
+    entries = lines.select("supplier_id", "order_date", F.col("order_date").alias("day"), F.col("order_line_amount").alias("ordered"), none.alias("invoiced")).unionByName(
+        billed.select("supplier_id", "order_date", F.coalesce("invoice_date", "order_date").alias("day"), none.alias("ordered"), F.col("invoice_amount").alias("invoiced"))
+    )
+    monthly = entries.groupBy("supplier_id", F.trunc("day", "month").alias("month")).agg(
+        F.min("order_date").alias("first"), F.sum("ordered").alias("ordered"), F.sum("invoiced").alias("invoiced")
+    )
+    # A supplier's months begin with its first order; what was invoiced before counts from there.
+    begin = F.trunc(F.min("first").over(Window.partitionBy("supplier_id")), "month")
+    placed = monthly.withColumn("begin", begin).withColumn("month", F.greatest("month", "begin"))
+    months = placed.groupBy("supplier_id").agg(F.min("begin").alias("begin")).select(
+        "supplier_id", F.explode(F.sequence("begin", F.lit(last).cast("date"), F.expr("INTERVAL 1 MONTH"))).alias("month")
+    )
+    sums = placed.groupBy("supplier_id", "month").agg(F.sum("ordered").alias("ordered"), F.sum("invoiced").alias("invoiced"))
+    so_far = Window.partitionBy("supplier_id").orderBy("month")
+    total = lambda c: F.coalesce(F.sum(c).over(so_far), F.lit(0)).cast(sum_type)
+    return (
+        months.join(sums, ["supplier_id", "month"], "left")
+        .select("supplier_id", "month", total("ordered").alias("ordered_total"), total("invoiced").alias("invoiced_total"))
+        .withColumn("open_total", (F.col("ordered_total") - F.col("invoiced_total")).cast(sum_type))
+    )

@@ -5,6 +5,8 @@
 * :func:`set_aside` / :func:`migrate_with_quarantine` load an extract after
   setting aside the rows that break a load rule and, pass by pass, the rows
   that depended on them (lines of a set-aside header, their invoices).
+* :func:`partial_load` does the same while headers may still arrive: lines
+  without one wait.
 * :func:`migrate_increment` loads a later extract on top of a model loaded
   from an earlier one: existing rows keep their ids, new rows continue them,
   and late lines link to earlier orders by reference.
@@ -77,12 +79,13 @@ def _with_row_ids(stg: DataFrame) -> DataFrame:
     return stg.withColumn(ROW_ID, F.monotonically_increasing_id()).checkpoint(eager=True)
 
 
-def set_aside(rows: DataFrame, ref_width: int = REF_WIDTH, movable=None) -> tuple[DataFrame, DataFrame]:
+def set_aside(rows: DataFrame, ref_width: int = REF_WIDTH, movable=None, waits: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Split rows (carrying ``_pm_row``) into those a strict load accepts and a quarantine of the rest.
 
     Each pass validates the remaining rows and removes the offenders it may
     move (``movable``, a column condition; default all). Removing a header
-    makes its lines parentless in the next pass, so dependents follow.
+    makes its lines parentless in the next pass, so dependents follow. Rows
+    that break the rule ``waits`` are never removed and stay among the kept.
     Returns ``(kept rows, findings)``; the findings have ``_pm_row, rule, pass``,
     one for each rule that a removed row breaks.
     """
@@ -93,6 +96,9 @@ def set_aside(rows: DataFrame, ref_width: int = REF_WIDTH, movable=None) -> tupl
         findings = S.validate_rows(current, ref_width, QUARANTINE_RULES, keep=keep)
         if movable is not None:
             findings = findings.where(movable)
+        if waits:
+            findings = findings.checkpoint(eager=True)
+            findings = findings.join(findings.where(F.col("rule") == waits).select(ROW_ID), ROW_ID, "left_anti")
         findings = findings.withColumn("pass", F.lit(n).cast("int")).checkpoint(eager=True)
         if findings.isEmpty():
             break
@@ -119,6 +125,19 @@ def quarantine_load(stg: DataFrame, ref_width: int = REF_WIDTH) -> tuple[DataFra
     return loaded, M.migrate(loaded, ref_width), quarantined(rows, findings)
 
 
+def partial_load(stg: DataFrame, ref_width: int = REF_WIDTH) -> tuple[dict[str, DataFrame], DataFrame, DataFrame]:
+    """Load what can be loaded while headers are still missing; return ``(model, waiting lines, quarantine)``.
+
+    Bad rows are set aside, but a line without a header waits as it came, and
+    takes no part in the load until its header does.
+    """
+    rows = _with_row_ids(stg)
+    kept, findings = set_aside(rows, ref_width, waits="no_parent")
+    waiting = S.validate_rows(kept, ref_width, ("no_parent",), keep=(ROW_ID,)).select(ROW_ID).checkpoint(eager=True)
+    loaded = kept.join(waiting, ROW_ID, "left_anti").drop(ROW_ID)
+    return M.migrate(loaded, ref_width), rows.join(waiting, ROW_ID, "left_semi").drop(ROW_ID), quarantined(rows, findings)
+
+
 def migrate_with_quarantine(stg: DataFrame, ref_width: int = REF_WIDTH) -> tuple[dict[str, DataFrame], DataFrame]:
     """Load what a strict load accepts after setting aside bad rows and their dependents."""
     _, model, quarantine = quarantine_load(stg, ref_width)
@@ -128,11 +147,11 @@ def migrate_with_quarantine(stg: DataFrame, ref_width: int = REF_WIDTH) -> tuple
 # ---------------------------------------------------------------- increment
 
 
-def _offset(df: DataFrame, id_col: str, top: int) -> DataFrame:
+def after_id(df: DataFrame, id_col: str, top: int) -> DataFrame:
     return df.withColumn(id_col, F.col(id_col) + F.lit(top))
 
 
-def _max_id(df: DataFrame, id_col: str) -> int:
+def highest_id(df: DataFrame, id_col: str) -> int:
     return df.agg(F.max(id_col)).first()[0] or 0
 
 
@@ -171,25 +190,25 @@ def migrate_increment(
         same = same & F.col(c).eqNullSafe(F.col(f"_pm_{c}"))
     new_records = records.join(existing.select(*[F.col(c).alias(f"_pm_{c}") for c in M.SUPPLIER_COLUMNS]), same, "left_anti")
     suppliers = old["suppliers"].unionByName(
-        _offset(assign_ids(new_records, "supplier_id", M.SUPPLIER_COLUMNS), "supplier_id", _max_id(old["suppliers"], "supplier_id"))
+        after_id(assign_ids(new_records, "supplier_id", M.SUPPLIER_COLUMNS), "supplier_id", highest_id(old["suppliers"], "supplier_id"))
     ).checkpoint(eager=True)
 
     so = M.staged_orders(todo, suppliers, ref_width).checkpoint()
     M.fail_if_any("orders", M.order_findings(so))
     orders = old["purchase_orders"].unionByName(
-        _offset(M.number_orders(so), "order_id", _max_id(old["purchase_orders"], "order_id"))
+        after_id(M.number_orders(so), "order_id", highest_id(old["purchase_orders"], "order_id"))
     ).checkpoint(eager=True)
 
     sl = M.staged_lines(todo, orders, ref_width).checkpoint()
     M.fail_if_any("lines", M.line_findings(sl, ref_width))
     lines = old["order_lines"].unionByName(
-        _offset(M.number_lines(sl), "order_line_id", _max_id(old["order_lines"], "order_line_id"))
+        after_id(M.number_lines(sl), "order_line_id", highest_id(old["order_lines"], "order_line_id"))
     ).checkpoint(eager=True)
 
     si = M.staged_invoices(todo, lines).checkpoint()
     M.fail_if_any("invoices", M.invoice_findings(si))
     invoices = old["invoices"].unionByName(
-        _offset(M.number_invoices(si), "invoice_id", _max_id(old["invoices"], "invoice_id"))
+        after_id(M.number_invoices(si), "invoice_id", highest_id(old["invoices"], "invoice_id"))
     )
     new_model = {
         "order_status": old["order_status"],

@@ -81,3 +81,15 @@ def rank_descending(df: DataFrame, value: str, rank_col: str = "rnk", partitions
     positioned = with_positions(df, [F.col(value).desc_nulls_last()], "_pm_position", partitions)
     first = positioned.groupBy(F.col(value).alias("_pm_value")).agg(F.min("_pm_position").alias(rank_col))
     return positioned.join(first, F.col(value).eqNullSafe(F.col("_pm_value"))).select(*df.columns, rank_col)
+
+
+def positions_within(df: DataFrame, group: Sequence[str], order: Sequence[str], col: str) -> DataFrame:
+    """Add ``col``: the 1-based place of each row within its group, in ascending ``order``.
+
+    Places are taken from positions over the whole table, so a group of any
+    size spreads over partitions. Rows with a NULL in a ``group`` column are
+    left out.
+    """
+    placed = with_positions(df, ascending([*group, *order]), col)
+    before = placed.groupBy(*group).agg((F.min(col) - 1).alias(_OFFSET))
+    return placed.join(before, list(group)).withColumn(col, F.col(col) - F.col(_OFFSET)).select(*df.columns, col)

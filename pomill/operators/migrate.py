@@ -35,13 +35,14 @@ STAGES = ("suppliers", "orders", "lines", "invoices")
 
 
 class MigrationError(RuntimeError):
-    """A stage of the load broke a rule; nothing was written."""
+    """A stage of the load broke a rule; nothing was written. ``extract`` names the one concerned, where there are several."""
 
-    def __init__(self, stage: str, findings: list):
+    def __init__(self, stage: str, findings: list, extract: str | None = None):
         self.stage = stage
         self.findings = findings
+        self.extract = extract
         detail = "; ".join(f"{r['rule']} on {r['table_name']}.{r['column_name']}: {r['n_rows']} rows (e.g. {r['example']!r})" for r in findings)
-        super().__init__(f"migration failed at stage {stage}: {detail}")
+        super().__init__(f"migration{f' of {extract}' if extract else ''} failed at stage {stage}: {detail}")
 
 
 def clean_staging(stg: DataFrame) -> DataFrame:
@@ -49,10 +50,10 @@ def clean_staging(stg: DataFrame) -> DataFrame:
     return C.blank_to_null_df(stg, STAGING_COLUMNS)
 
 
-def fail_if_any(stage: str, findings: DataFrame) -> None:
+def fail_if_any(stage: str, findings: DataFrame, extract: str | None = None) -> None:
     summary = A.summarize(findings)
     if summary:
-        raise MigrationError(stage, summary)
+        raise MigrationError(stage, summary, extract)
 
 
 def _finding(df: DataFrame, table: str, rule: str, column: str, value) -> DataFrame:

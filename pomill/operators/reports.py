@@ -131,55 +131,49 @@ def invoice_actions(m: Model) -> DataFrame:
 def _order_frame(m: Model, prefix_len: int | None) -> DataFrame:
     """Orders with their supplier, invoice rollup and action; one row per order.
 
-    Each table is read once: invoices are summed up per order, and orders that
-    share a reference then share what :func:`order_invoice_rollup` says of it.
+    What orders share by reference is summed up once per reference, combined
+    before any shuffle, and joined to them, so Spark can split the join where
+    one reference holds many orders.
     """
     suppliers = m["suppliers"].select(F.col("supplier_id").alias("_pm_sid"), "supplier_name", D.title_case("supplier_name").alias("_pm_title"))
-    dated = F.struct(F.col("invoice_date").isNull(), "invoice_date", F.col("invoice_reference").alias("ref"))
-    per_order = order_invoices(m).groupBy("order_id").agg(
-        *status_counts(),
-        F.sum(F.coalesce(F.col("invoice_amount"), F.lit(0))).alias("_pm_amount"),
-        F.min("invoice_reference").alias("_pm_min_ref"),
-        F.collect_list(dated).alias("_pm_refs"),
-    )
-    # An order without a reference shares nothing, and no rollup belongs to it.
-    known = F.col("order_ref").isNotNull()
-    same = Window.partitionBy("order_ref", F.when(~known, F.col("order_id")))
-    smallest = F.min("_pm_min_ref").over(same)
-    joined = F.array_join(F.transform(F.sort_array(F.flatten(F.collect_list("_pm_refs").over(same))), lambda r: r["ref"]), "|")
+    billed = order_invoices(m).join(m["purchase_orders"].select("order_id", "order_ref"), "order_id")
+    rollup = rollup_invoices(billed.where(F.col("order_ref").isNotNull()), prefix_len).withColumnRenamed("invoice_amount", "_pm_inv_amount")
     return (
         m["purchase_orders"]
-        .join(per_order, "order_id", "left")
-        .withColumns(
-            {
-                "_pm_inv_amount": F.when(known, F.sum("_pm_amount").over(same).cast("decimal(22,2)")),
-                "invoice_reference": F.when(known, F.substring(smallest, 1, prefix_len) if prefix_len else smallest),
-                "invoice_references_concat": F.when(known & smallest.isNotNull(), joined),
-            }
-        )
+        .join(invoice_status_counts(m), "order_id", "left")
         .fillna(0, ["n_invoices", "n_pending", "n_unset", "n_not_paid"])
         .withColumn("action", action_from_counts())
+        .join(rollup, "order_ref", "left")
         .join(suppliers, F.col("supplier_id") == F.col("_pm_sid"), "left")
     )
 
 
-def order_details_unsorted(m: Model, prefix_len: int | None = INVOICE_PREFIX) -> DataFrame:
-    f = _order_frame(m, prefix_len)
-    return f.select(
+def detail_columns() -> list[Column]:
+    """Columns of the full report, over the rows of :func:`_order_frame`."""
+    return [
         D.order_number("order_ref").alias("order_reference"),
         D.month_label("order_date").alias("order_date"),
         F.col("order_date").alias("order_date_date"),
-        "order_description",
+        F.col("order_description"),
         D.money_text("order_total_amount").alias("order_total_amount"),
         F.col("order_total_amount").alias("order_total_amount_nbr"),
         code_name("status_id", ORDER_STATUS_CODES).alias("order_status"),
         F.col("_pm_title").alias("supplier_name"),
-        "invoice_reference",
+        F.col("invoice_reference"),
         D.money_text("_pm_inv_amount").alias("invoice_amount"),
-        "action",
+        F.col("action"),
         F.col("_pm_sid").alias("supplier_id"),
-        "invoice_references_concat",
-    )
+        F.col("invoice_references_concat"),
+    ]
+
+
+def order_details_unsorted(m: Model, prefix_len: int | None = INVOICE_PREFIX) -> DataFrame:
+    return _order_frame(m, prefix_len).select(*detail_columns())
+
+
+def keyed_order_details(m: Model, prefix_len: int | None = INVOICE_PREFIX) -> DataFrame:
+    """The full report with ``order_id``, ``order_ref`` and the invoice total as a number in front."""
+    return _order_frame(m, prefix_len).select("order_id", "order_ref", F.col("_pm_inv_amount").alias("invoice_total"), *detail_columns())
 
 
 def order_details(m: Model, prefix_len: int | None = INVOICE_PREFIX) -> DataFrame:
@@ -203,27 +197,30 @@ def order_summary(m: Model) -> DataFrame:
     )
 
 
-def _restrict(m: Model, orders: DataFrame) -> Model:
+def restrict_to_references(m: Model, orders: DataFrame) -> Model:
     """The model cut down to the orders sharing a reference with ``orders``, and their lines."""
     refs = orders.select(F.col("order_ref").alias("_pm_ref")).distinct()
     po = m["purchase_orders"].join(refs, F.col("order_ref").eqNullSafe(F.col("_pm_ref")), "left_semi")
     return {**m, "purchase_orders": po, "order_lines": m["order_lines"].join(po.select("order_id"), "order_id", "left_semi")}
 
 
-def nth_highest_order(m: Model, n: int = 2, rank_by: str = "amount") -> DataFrame:
-    """Orders whose rank by total, highest first with gaps after ties, is ``n``.
+def orders_of_rank(orders: DataFrame, n: int, rank_by: str = "amount") -> DataFrame:
+    """``order_id, order_ref`` of the orders whose rank by total, highest first with gaps after ties, is ``n``.
 
     ``rank_by='text'`` ranks the money text in binary order instead of the
     number. The filter sits directly on the rank, so Spark keeps only each
-    partition's top rows before the single-partition exchange; the chosen
-    orders are stored once, and the detail joins run over these only.
+    partition's top rows before the single-partition exchange.
     """
-    orders = m["purchase_orders"]
     key = F.col("order_total_amount") if rank_by == "amount" else D.money_text("order_total_amount")
     ranked = orders.withColumn("_pm_key", key).withColumn("_pm_rnk", F.rank().over(Window.orderBy(F.col("_pm_key").desc())))
-    shared_dir(orders.sparkSession)
-    chosen = ranked.where(F.col("_pm_rnk") == n).select("order_id", "order_ref").checkpoint()
-    f = _order_frame(_restrict(m, chosen), INVOICE_PREFIX).join(chosen.select("order_id"), "order_id", "left_semi")
+    return ranked.where(F.col("_pm_rnk") == n).select("order_id", "order_ref")
+
+
+def nth_highest_order(m: Model, n: int = 2, rank_by: str = "amount") -> DataFrame:
+    """Report of the orders of rank ``n``; they are stored once, and the detail joins run over these only."""
+    shared_dir(m["purchase_orders"].sparkSession)
+    chosen = orders_of_rank(m["purchase_orders"], n, rank_by).checkpoint()
+    f = _order_frame(restrict_to_references(m, chosen), INVOICE_PREFIX).join(chosen.select("order_id"), "order_id", "left_semi")
     return f.select(
         D.order_number("order_ref").alias("order_reference"),
         D.month_label("order_date").alias("order_date"),

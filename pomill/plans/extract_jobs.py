@@ -1,7 +1,8 @@
 """Jobs over the staging extracts stored under a folder, each a function of ``(spark, base_dir)``.
 
-``base_dir`` holds ``order_mgt.parquet`` (the extract) and
-``order_mgt_late.parquet`` (a later extract). Every job returns a DataFrame;
+``base_dir`` holds ``order_mgt.parquet`` (the extract),
+``order_mgt_late.parquet`` (a later extract) and ``order_mgt_short.parquet``
+(from a site with short order references). Every job returns a DataFrame;
 jobs that load or quarantine rows write their tables to a fresh folder under
 the shared work folder first and return what they wrote.
 """
@@ -13,17 +14,25 @@ from pyspark.sql import functions as F
 
 from pomill.functions import cleanse as C
 from pomill.functions.sql import CLEANSING_QUERY, register_functions
+from pomill.operators import changes as U
+from pomill.operators import dependencies as P
+from pomill.operators import disputes as O
+from pomill.operators import history as H
 from pomill.operators import incremental as I
 from pomill.operators import migrate as M
+from pomill.operators import names as N
+from pomill.operators import reports as R
+from pomill.operators import sites as J
 from pomill.operators import staging as S
 from pomill.operators.keys import assign_ids as number_rows
-from pomill.schema import REF_WIDTH, STAGING_COLUMNS
+from pomill.schema import INVOICE_PREFIX, PERIOD_END, PERIOD_START, REF_WIDTH, SHORT_INVOICE_PREFIX, SHORT_REF_WIDTH, STAGING_COLUMNS
 from pomill.session import fresh_dir, shared_dir, table_path
 from pomill.sources.model import read_model, read_snapshot, write_model
 from pomill.sources.staging import read_staging
 
 EXTRACT = "order_mgt"
 LATE_EXTRACT = "order_mgt_late"
+SHORT_EXTRACT = "order_mgt_short"
 
 
 def extract(spark: SparkSession, base: str) -> DataFrame:
@@ -222,6 +231,19 @@ def migrate_with_quarantine(spark: SparkSession, base: str, ref_width: int = REF
     return report.unionByName(held)
 
 
+def _load_both(spark: SparkSession, base: str, ref_width: int, path: str) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
+    """Write the model of the extract, then that with the later extract on top, and both quarantines; return the two models."""
+    late = read_staging(spark, table_path(base, LATE_EXTRACT))
+    loaded, first_model, first_held = I.quarantine_load(extract(spark, base), ref_width)
+    first_held.write.parquet(f"{path}/quarantine_first")
+    write_model(first_model, f"{path}/first")
+    first = read_model(spark, f"{path}/first")
+    combined, later_held = I.migrate_increment(first, loaded, late, ref_width)
+    later_held.write.parquet(f"{path}/quarantine_later")
+    write_model(combined, f"{path}/combined")
+    return first, read_model(spark, f"{path}/combined")
+
+
 def incremental_migrate(spark: SparkSession, base: str, ref_width: int = REF_WIDTH) -> DataFrame:
     """Load the extract, then the later extract on top of it, continuing ids.
 
@@ -233,15 +255,8 @@ def incremental_migrate(spark: SparkSession, base: str, ref_width: int = REF_WID
     extract as before, from the later one as added).
     """
     path = fresh_dir(spark, "incremental_migrate")
-    late = read_staging(spark, table_path(base, LATE_EXTRACT))
-    loaded, first_model, first_held = I.quarantine_load(extract(spark, base), ref_width)
-    first_held.write.parquet(f"{path}/quarantine_first")
-    write_model(first_model, f"{path}/first")
-    first = read_model(spark, f"{path}/first")
-    combined, later_held = I.migrate_increment(first, loaded, late, ref_width)
-    later_held.write.parquet(f"{path}/quarantine_later")
-    write_model(combined, f"{path}/combined")
-    report = I.increment_report(first, read_model(spark, f"{path}/combined"))
+    first, combined = _load_both(spark, base, ref_width, path)
+    report = I.increment_report(first, combined)
     first_rows = spark.read.parquet(f"{path}/quarantine_first").select(F.lit(1).alias("side"))
     later_rows = spark.read.parquet(f"{path}/quarantine_later").select(F.lit(2).alias("side"))
     held = first_rows.unionByName(later_rows).agg(
@@ -256,3 +271,80 @@ def incremental_migrate(spark: SparkSession, base: str, ref_width: int = REF_WID
             F.lit(None).cast("decimal(38,2)").alias("amount_total"),
         )
     )
+
+
+def order_report_changes(spark: SparkSession, base: str, ref_width: int = REF_WIDTH, invoice_prefix: int = INVOICE_PREFIX) -> DataFrame:
+    """Bring the stored order report up to date after the later extract; list the orders that are new or changed."""
+    path = fresh_dir(spark, "order_report_changes")
+    before, after = _load_both(spark, base, ref_width, path)
+    U.write_report(R.keyed_order_details(before, invoice_prefix), f"{path}/report")
+    U.changed_rows(U.read_report(spark, f"{path}/report"), before, after, invoice_prefix).write.parquet(f"{path}/changed")
+    changed = spark.read.parquet(f"{path}/changed")
+    U.update_report(spark, f"{path}/report", changed)
+    return U.change_list(changed)
+
+
+def report_from_extract(
+    spark: SparkSession,
+    base: str,
+    ref_width: int = SHORT_REF_WIDTH,
+    invoice_prefix: int = SHORT_INVOICE_PREFIX,
+    start: str = PERIOD_START,
+    end: str = PERIOD_END,
+) -> DataFrame:
+    """Load the extract with short references and report its orders of the period, both ends included, newest first."""
+    path = fresh_dir(spark, "report_from_extract")
+    write_model(M.migrate(read_staging(spark, table_path(base, SHORT_EXTRACT)), ref_width), path)
+    report = R.order_details(read_model(spark, path), invoice_prefix)
+    return report.where(F.col("order_date_date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
+
+
+def consolidate_sites(spark: SparkSession, base: str, ref_width: int = REF_WIDTH) -> DataFrame:
+    """Load the extracts of both sites into one model with a common supplier list; sum up per supplier what both order.
+
+    ``ref_width`` is that of the first site; the other has short references.
+    The sites of the orders are written beside the model.
+    """
+    path = fresh_dir(spark, "consolidate_sites")
+    short = read_staging(spark, table_path(base, SHORT_EXTRACT))
+    model, sites = J.migrate_sites({EXTRACT: (extract(spark, base), ref_width), SHORT_EXTRACT: (short, SHORT_REF_WIDTH)})
+    write_model(model, f"{path}/model")
+    sites.write.parquet(f"{path}/order_sites")
+    return J.supplier_totals(read_model(spark, f"{path}/model"), spark.read.parquet(f"{path}/order_sites"))
+
+
+# ---------------------------------------------------------------- beyond the load
+
+
+def explain_overbilling(spark: SparkSession, base: str, ref_width: int = REF_WIDTH) -> DataFrame:
+    """For each loaded order billed above its total, the fewest invoices that make up the excess."""
+    path = fresh_dir(spark, "explain_overbilling")
+    write_model(I.migrate_with_quarantine(extract(spark, base), ref_width)[0], path)
+    return O.explain_overbilling(read_model(spark, path))
+
+
+def match_supplier_names(spark: SparkSession, base: str) -> DataFrame:
+    """For each supplier name of the extract that no known supplier has, the known one closest to it."""
+    return N.match_supplier_names(extract(spark, base), read_snapshot(spark, base)["suppliers"])
+
+
+def supplier_history(spark: SparkSession, base: str, ref_width: int = REF_WIDTH) -> DataFrame:
+    """Every version of each supplier's record with the dates it was valid.
+
+    Writes the versions, and the order headers with the record valid on their
+    date, to a fresh folder.
+    """
+    path = fresh_dir(spark, "supplier_history")
+    headers = H.dated_headers(both_extracts(spark, base), ref_width)
+    H.dated_versions(headers).write.parquet(f"{path}/days")
+    days = spark.read.parquet(f"{path}/days")
+    H.supplier_versions(days).write.parquet(f"{path}/versions")
+    H.headers_with_version(headers, days).write.parquet(f"{path}/headers")
+    return spark.read.parquet(f"{path}/versions")
+
+
+def column_dependencies(spark: SparkSession, base: str) -> DataFrame:
+    """Which columns of the extract determine which others; the values that break these rules are written to a fresh folder."""
+    rules, broken = P.column_dependencies(extract(spark, base), list(STAGING_COLUMNS))
+    broken.write.parquet(f"{fresh_dir(spark, 'column_dependencies')}/violations")
+    return rules

@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pomill.operators import analytics as X
 from pomill.operators import audit as A
 from pomill.operators import clusters as K
+from pomill.operators import merging as G
+from pomill.operators import relink as L
 from pomill.operators import reports as R
 from pomill.session import fresh_dir
-from pomill.sources.model import SNAPSHOT_NAMES, read_snapshot, roundtrip
+from pomill.sources.model import SNAPSHOT_NAMES, read_model, read_snapshot, roundtrip, write_model
 from pomill.sources.views import view_counts
 
 
@@ -186,3 +188,32 @@ def double_billed_invoices(spark: SparkSession, base: str) -> DataFrame:
 
 def payables_aging(spark: SparkSession, base: str) -> DataFrame:
     return X.payables_aging(snapshot(spark, base))
+
+
+def uninvoiced_by_month(spark: SparkSession, base: str) -> DataFrame:
+    return X.uninvoiced_by_month(snapshot(spark, base))
+
+
+# ---------------------------------------------------------------- corrected tables
+
+
+def merge_duplicate_suppliers(spark: SparkSession, base: str) -> DataFrame:
+    """Merge supplier records that are the same supplier; write the merged table and the orders moved to it."""
+    path = fresh_dir(spark, "merge_duplicate_suppliers")
+    m = snapshot(spark, base)
+    G.kept_ids(m["suppliers"]).write.parquet(f"{path}/kept_ids")
+    kept = spark.read.parquet(f"{path}/kept_ids")
+    G.merged_suppliers(m["suppliers"], kept).write.parquet(f"{path}/merged")
+    merged = spark.read.parquet(f"{path}/merged")
+    write_model({"suppliers": merged, "purchase_orders": G.repointed_orders(m["purchase_orders"], kept)}, f"{path}/model")
+    return G.with_order_totals(merged, read_model(spark, f"{path}/model")["purchase_orders"])
+
+
+def relink_invoices(spark: SparkSession, base: str) -> DataFrame:
+    """Give order lines that share a reference an invoice each; write the invoices table with its new lines."""
+    path = fresh_dir(spark, "relink_invoices")
+    m = snapshot(spark, base)
+    L.relink_invoices(m["order_lines"], m["invoices"]).write.parquet(f"{path}/moves")
+    moves = spark.read.parquet(f"{path}/moves")
+    write_model({"invoices": L.relinked(m["invoices"], moves)}, f"{path}/model")
+    return moves

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pomill.schema import REF_WIDTH
 from pomill.session import fresh_dir, table_path
 from pomill.sources.model import read_snapshot
 from pomill.streaming import jobs as J
@@ -36,3 +37,9 @@ def stream_supplier_order_totals(spark: SparkSession, base: str) -> DataFrame:
 def stream_migrate(spark: SparkSession, base: str) -> DataFrame:
     run = fresh_dir(spark, "stream_migrate")
     return J.migrate_stream(spark, table_path(base, "order_mgt"), f"{run}/landing", f"{run}/model", f"{run}/checkpoint")
+
+
+def stream_migrate_partial(spark: SparkSession, base: str, ref_width: int = REF_WIDTH) -> DataFrame:
+    """Load the later extract file by file, although some of its lines never get their header."""
+    run = fresh_dir(spark, "stream_migrate_partial")
+    return J.partial_migrate_stream(spark, table_path(base, "order_mgt_late"), f"{run}/landing", f"{run}/tables", f"{run}/checkpoint", ref_width)

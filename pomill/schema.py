@@ -50,6 +50,7 @@ ORDER_STATUS_CODES: tuple[tuple[int, str], ...] = ((1, "Open"), (2, "Closed"), (
 # Invoice status codes: id and exact name.
 INVOICE_STATUS_CODES: tuple[tuple[int, str], ...] = ((1, "Paid"), (2, "Pending"))
 
+CANCELLED = 3
 PAID = 1
 PENDING = 2
 
@@ -57,6 +58,9 @@ PENDING = 2
 REF_WIDTH = 10
 # Characters of the smallest invoice reference kept by the detailed report.
 INVOICE_PREFIX = 14
+# The same two for sites with short order references.
+SHORT_REF_WIDTH = 5
+SHORT_INVOICE_PREFIX = 9
 # Default report period of the supplier summary, both ends included.
 PERIOD_START = "2022-01-01"
 PERIOD_END = "2022-08-31"

@@ -50,33 +50,35 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
         return spark.createDataFrame([], schema)
 
 
-def _commits(spark: SparkSession, path: str) -> DataFrame:
-    return read_or_empty(spark, f"{path}/_commits", COMMIT_SCHEMA)
+def _is_committed(spark: SparkSession, path: str, batch_id: int) -> bool:
+    """Whether the batch is entered; only its own folder is looked at, however many batches came before."""
+    return not read_or_empty(spark, f"{path}/_commits/{BATCH_COLUMN}={batch_id}", COMMIT_SCHEMA).isEmpty()
 
 
 def batch_writer(path: str):
     """A ``foreachBatch`` function writing each micro-batch once.
 
     Every attempt writes to a folder of its own, ``batch_id=<id>/attempt=<name>``,
-    and is then entered in ``_commits`` as one file of one row, which appears
-    whole or not at all. A batch that is entered is skipped when replayed; what
+    and is then entered in ``_commits/batch_id=<id>`` as one file of one row,
+    which appears whole or not at all. A batch that is entered is skipped when replayed; what
     a broken attempt left behind is never read. Nothing is ever deleted.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if not _commits(spark, path).where(F.col(BATCH_COLUMN) == batch_id).isEmpty():
+        if _is_committed(spark, path, batch_id):
             return
         attempt = f"a{uuid.uuid4().hex}"
         batch.write.parquet(f"{path}/{BATCH_COLUMN}={batch_id}/{ATTEMPT_COLUMN}={attempt}")
-        spark.createDataFrame([(batch_id, attempt)], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{path}/_commits")
+        entry = spark.createDataFrame([(attempt,)], f"{ATTEMPT_COLUMN} string").coalesce(1)
+        entry.write.mode("append").parquet(f"{path}/_commits/{BATCH_COLUMN}={batch_id}")
 
     return write
 
 
 def committed_rows(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Rows of all committed micro-batches, one attempt of each, with their batch id."""
-    one = _commits(spark, path).groupBy(BATCH_COLUMN).agg(F.min(ATTEMPT_COLUMN).alias(ATTEMPT_COLUMN))
+    one = read_or_empty(spark, f"{path}/_commits", COMMIT_SCHEMA).groupBy(BATCH_COLUMN).agg(F.min(ATTEMPT_COLUMN).alias(ATTEMPT_COLUMN))
     rows = read_or_empty(spark, path, T.StructType([*schema.fields, *COMMIT_SCHEMA.fields]))
     return rows.join(one, [BATCH_COLUMN, ATTEMPT_COLUMN], "left_semi").select(*schema.names, BATCH_COLUMN)
 

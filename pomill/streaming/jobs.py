@@ -8,11 +8,14 @@ available-now trigger: it consumes what has arrived and then stops.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pomill.functions import display as D
+from pomill.operators import incremental as I
 from pomill.operators import migrate as M
 from pomill.operators import reports as R
 from pomill.operators import staging as S
@@ -25,6 +28,8 @@ QUARANTINE_SCHEMA = T.StructType(
     [T.StructField("order_ref", T.StringType()), T.StructField("supplier_name", T.StringType()), T.StructField("rule", T.StringType())]
 )
 
+VERSION_SCHEMA = T.StructType([T.StructField("number", T.LongType()), T.StructField("path", T.StringType())])
+
 LINE_COUNTS_SCHEMA = T.StructType(
     [
         T.StructField("order_line_id", T.LongType()),
@@ -142,6 +147,16 @@ def supplier_totals_stream(
     return latest_rows(spark, out, ["supplier_id"], SUPPLIER_TOTALS_SCHEMA)
 
 
+def _arriving_extracts(spark: SparkSession, source: str, max_files_per_trigger: int | None) -> DataFrame:
+    """Extract files as a stream, refused if those already there have other columns."""
+    try:
+        check_staging_columns(spark.read.parquet(source).schema)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" not in str(exc) and "Unable to infer schema" not in str(exc):
+            raise
+    return read_file_stream(spark, source, STAGING_SCHEMA, max_files_per_trigger)
+
+
 def migrate_stream(
     spark: SparkSession,
     source: str,
@@ -162,12 +177,7 @@ def migrate_stream(
     If the load breaks a rule, it fails naming the stage and no model is
     marked complete. With ``load=False`` the run only lands what arrived.
     """
-    try:
-        check_staging_columns(spark.read.parquet(source).schema)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "Unable to infer schema" not in str(exc):
-            raise
-    rows = read_file_stream(spark, source, STAGING_SCHEMA, max_files_per_trigger)
+    rows = _arriving_extracts(spark, source, max_files_per_trigger)
     query = (
         rows.writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(batch_writer(landing))
@@ -181,3 +191,66 @@ def migrate_stream(
     model = M.migrate(landed, ref_width)
     write_model(model, model_out)
     return M.load_report(read_model(spark, model_out))
+
+
+def partial_migrate_stream(
+    spark: SparkSession,
+    source: str,
+    landing: str,
+    tables: str,
+    checkpoint: str,
+    ref_width: int = REF_WIDTH,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Keep usable model tables while an extract arrives file by file and headers are still missing.
+
+    Each micro-batch is landed once, and then a new version of the tables is
+    built from all rows landed so far, in a folder of its own under ``tables``:
+    the six model tables in ``model``, lines whose header has not come in
+    ``waiting``, and bad rows with the rules they break in ``quarantine``. A
+    version counts once it is entered as complete, so readers always find the
+    latest whole one (:func:`latest_tables`), and a batch broken off is built
+    again. As versions are built from the rows alone, neither the order of the
+    files nor their split into batches matters.
+    """
+    land = batch_writer(landing)
+
+    def publish(session: SparkSession, number: int) -> None:
+        rows = committed_rows(session, landing, STAGING_SCHEMA).select(*STAGING_SCHEMA.names)
+        model, waiting, quarantine = I.partial_load(rows, ref_width)
+        path = f"{tables}/{uuid.uuid4().hex}"
+        write_model(model, f"{path}/model")
+        waiting.write.parquet(f"{path}/waiting")
+        quarantine.write.parquet(f"{path}/quarantine")
+        session.createDataFrame([(number, path)], VERSION_SCHEMA).coalesce(1).write.mode("append").parquet(f"{tables}/versions")
+
+    def take_in(batch: DataFrame, batch_id: int) -> None:
+        land(batch, batch_id)
+        publish(batch.sparkSession, batch_id)
+
+    query = (
+        _arriving_extracts(spark, source, max_files_per_trigger)
+        .writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(take_in)
+        .trigger(availableNow=True)
+        .start()
+    )
+    run_to_end(query)
+    if latest_tables(spark, tables) is None:
+        publish(spark, -1)
+    return partial_report(spark, latest_tables(spark, tables))
+
+
+def latest_tables(spark: SparkSession, tables: str) -> str | None:
+    """Folder of the latest complete version that :func:`partial_migrate_stream` wrote; None before the first."""
+    newest = read_or_empty(spark, f"{tables}/versions", VERSION_SCHEMA).agg(F.max(F.struct("number", "path"))["path"])
+    return newest.first()[0]
+
+
+def partial_report(spark: SparkSession, path: str) -> DataFrame:
+    """The load report of one version, with the extract rows that wait and those set aside."""
+    report = M.load_report(read_model(spark, f"{path}/model"))
+    for name in ("waiting", "quarantine"):
+        held = spark.read.parquet(f"{path}/{name}").agg(F.count("*").alias("n_rows"))
+        report = report.unionByName(held.select(F.lit(name).alias("table_name"), "n_rows", F.lit(None).cast("decimal(38,2)").alias("amount_total")))
+    return report

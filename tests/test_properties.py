@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pomill.operators import clusters as K
+from pomill.operators import reports
 from pomill.plans import extract_jobs, model_jobs
 from pomill.schema import STAGING_COLUMNS
 from pomill.sources.model import read_snapshot
@@ -198,9 +199,9 @@ def test_plans_stay_in_the_jvm(spark, small_dir, name):
 
 
 def test_second_highest_limits_rows_before_the_exchange(spark, small_dir):
-    df = model_jobs.second_highest_order(spark, small_dir)
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "WindowGroupLimit" in plan
+    chosen = reports.orders_of_rank(model_jobs.snapshot(spark, small_dir)["purchase_orders"], 2)
+    plan = chosen._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("WindowGroupLimit", plan.index("Exchange")) > 0
 
 
 def test_scan_reads_only_needed_columns(spark, small_dir):
