@@ -5,13 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pomill.llm.batches import stored
 from pomill.llm.hilbert import shard_by_metadata
 from pomill.llm.language import identify_languages
 from pomill.llm.leaks import benchmark_leaks
 from pomill.llm.main_text import extract_main_text
+from pomill.llm.merkle import digest, lower_ascii, proof_root, proof_text, row_hash, with_proofs
 from pomill.llm.minhash import near_duplicates
 from pomill.llm.packing import pack_documents
+from pomill.llm.quality import judge_quality
 from pomill.llm.secret_scan import find_secrets
+from pomill.llm.spelling import spelling_variants, word_counts
 from pomill.llm.token_files import read_token_files, write_token_files
 from pomill.llm.tokens import tokenizer_file
 from pomill.llm.url_filter import judge_urls
@@ -88,3 +92,34 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pack all documents into training sequences of at most 2048 tokens."""
     return pack_documents(_table(spark, base_dir, "documents"), tokenizer_file(), capacity=2048, end_id=0)
+
+
+def document_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hash all documents into one root, and check every document against it by its proof.
+
+    To show that a change is noticed, about every fifth document is presented
+    with its text in lower case.
+    """
+    docs = _table(spark, base_dir, "documents")
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    rows = docs.select("doc_id", "source", row_hash(*fields, F.col("text")).alias("leaf"), F.when(altered, row_hash(*fields, lower_ascii(F.col("text")))).alias("presented"))
+    proved = with_proofs(stored(rows, "document-hashes"), "source", ["doc_id"], "leaf")
+    folded = proof_root(F.coalesce("presented", "leaf"), F.col("path"))
+    checked = proved.select("doc_id", "leaf", "subroot", "root", digest(proof_text(F.col("path"))).alias("proof_sha256"), folded.alias("folded_root"))
+    return checked.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Judge every document by base rules and by a decision list learned from the labelled ones."""
+    judged = judge_quality(_table(spark, base_dir, "documents"), _table(spark, base_dir, "labels"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def word_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Group the spelling variants among the words of all documents.
+
+    So that there are misspellings to find, about every 200th different word of
+    a document loses a letter.
+    """
+    return spelling_variants(word_counts(_table(spark, base_dir, "documents"), misspelt=199))
