@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -38,16 +39,18 @@ ASIDE_WORDS = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies copyright disclaimer footer header login masthead menu modal nav navbar "
     "navigation newsletter notice popup promo promoted related replies reply respond share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+#: A name with one of these says what state a page is in, as in ``has-sidebar`` or ``comments-open``, not what the element is.
+STATE_WORDS = frozenset("closed disabled enabled has hide is no open show with without".split())
 
 #: Evidence and the weight it starts from.
 PRIOR = {
     "bias": -0.5, "article tag": 5.0, "aside tag": -8.0, "header tag": -3.0, "article word": 2.0, "aside word": -8.0, "heading": 0.5, "paragraph": 1.0, "list item": -0.5,
-    "no text": 0.0, "short text": -0.3, "long text": 1.0, "mostly links": -2.0, "page": -4.0,
-    # How strongly an element follows its parent: one that tells what it is, and any other.
+    "no text": 0.0, "short text": -0.3, "long text": 1.0, "very long text": 1.0, "mostly links": -2.0, "page": -4.0, "top level": 0.0,
+    # How strongly an element follows its parent: one that tells what it is or lies beside all others on the page, and any other.
     "own coupling": 0.3, "coupling": 3.0,
 }
 NAMES = {name: k for k, name in enumerate(PRIOR)}
-TELLING = frozenset(NAMES[n] for n in ("article tag", "aside tag", "header tag", "article word", "aside word"))
+TELLING = frozenset(NAMES[n] for n in ("article tag", "aside tag", "header tag", "article word", "aside word", "top level"))
 
 
 @dataclass
@@ -69,6 +72,7 @@ class Page(HTMLParser):
     def __post_init__(self):
         super().__init__(convert_charrefs=True)
         self.open, self.link, self.broken = [0], False, True
+        self.open_tags = Counter()
 
     @classmethod
     def of(cls, html: str | None) -> Page:
@@ -79,9 +83,12 @@ class Page(HTMLParser):
 
     def _close(self, tags: tuple[str, ...], within: tuple[str, ...] = ()) -> None:
         """Close the innermost open element of these tags, unless one of ``within`` lies between."""
+        if not any(self.open_tags[tag] for tag in tags):
+            return
         for k in range(len(self.open) - 1, 0, -1):
             tag = self.elements[self.open[k]].tag
             if tag in tags:
+                self.open_tags.subtract(self.elements[i].tag for i in self.open[k:])
                 del self.open[k:]
                 return
             if tag in within:
@@ -98,9 +105,11 @@ class Page(HTMLParser):
             if tag in CLOSES:
                 self._close(CLOSES[tag], ("ul", "ol", "dl", "table"))
             if tag not in VOID and tag not in ("html", "body"):
-                named = " ".join(v for k, v in attrs if k in ("class", "id", "role", "itemprop") and v)
-                self.elements.append(Element(tag, self.open[-1], frozenset(re.findall("[a-z]+", re.sub("(?<=[a-z])(?=[A-Z])", " ", named).lower()))))
+                names = " ".join(v for k, v in attrs if k in ("class", "id", "role", "itemprop") and v).split()
+                words = [re.findall("[a-z]+", re.sub("(?<=[a-z])(?=[A-Z])", " ", name).lower()) for name in names]
+                self.elements.append(Element(tag, self.open[-1], frozenset(w for name in words if STATE_WORDS.isdisjoint(name) for w in name)))
                 self.open.append(len(self.elements) - 1)
+                self.open_tags[tag] += 1
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)  # a slash does not close an element in HTML
@@ -125,11 +134,12 @@ class Page(HTMLParser):
         """Numbers of the evidence found for each element."""
         out = []
         for e in self.elements:
-            names = ["bias"] + ["page"] * (e.parent < 0)
+            names = ["bias"] + ["page"] * (e.parent < 0) + ["top level"] * (e.parent == 0)
             names += ["article tag"] * (e.tag in ARTICLE and not hide_article) + ["aside tag"] * (e.tag in ASIDE) + ["header tag"] * (e.tag == "header")
             names += ["aside word"] if e.words & ASIDE_WORDS else ["article word"] if e.words & ARTICLE_WORDS else []
             names += ["heading"] * (e.tag in ("h1", "h2", "h3", "h4", "h5", "h6")) + ["paragraph"] * (e.tag in ("p", "pre", "blockquote")) + ["list item"] * (e.tag == "li")
             names.append("no text" if not e.characters else "long text" if e.characters > 80 else "short text")
+            names += ["very long text"] * (e.characters > 250)
             names += ["mostly links"] * (2 * e.linked > e.characters)
             out.append([NAMES[n] for n in names])
         return out
@@ -218,8 +228,11 @@ def extract_main_text(pages: DataFrame, training_pages: int = 200) -> DataFrame:
     pages, and pages without an article, have empty text. Repeated rows are
     read once each and an empty table gives no rows.
     """
-    named = pages.where(F.lower("html").rlike("<(article|main)[ >]")).select("html").orderBy(F.xxhash64("page_id"), "html").limit(training_pages)
-    weights = train([r["html"] for r in named.collect()])
+    # Pages are chosen by their hashes alone, and only then read.
+    named = pages.where(F.lower("html").rlike("<(article|main)[ >]")).select(F.xxhash64("page_id", "html").alias("hash"), "html")
+    chosen = [r["hash"] for r in named.select("hash").distinct().orderBy("hash").limit(training_pages).collect()]
+    examples = named.where(F.col("hash") <= max(chosen)).dropDuplicates(["hash"]).orderBy("hash").collect() if chosen else []
+    weights = train([r["html"] for r in examples])
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "html"):

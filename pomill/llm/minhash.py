@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pomill.llm.batches import stored, text_slices
+from pomill.llm.batches import kept as kept_by_worker, stored, text_slices
 from pomill.operators.components import component_roots
 
 SHINGLE_WORDS = 5
@@ -48,14 +48,11 @@ class WordHashes(dict):
 
     def __missing__(self, word: bytes) -> int:
         found = xxhash.xxh64_intdigest(word)
-        if len(self) < 500_000:
+        if len(self) < 250_000:
             self[word] = found
         return found
 
 
-_words = WordHashes()
-
-
 def _mixed(h: np.ndarray) -> np.ndarray:
     h = (h ^ (h >> np.uint64(31))) * _PRIME
     return h ^ (h >> np.uint64(29))
@@ -65,7 +62,8 @@ def shingles(text: str | None) -> np.ndarray:
     """Sorted distinct 64-bit hashes of the text's shingles; its whole word sequence if shorter than one."""
     # bytes.lower and bytes.split know ASCII letters and the ASCII white space only, which is what is wanted.
     words = (text or "").encode("utf-8", "replace").lower().split()
-    hashes = np.fromiter(map(_words.__getitem__, words), np.uint64, len(words))
+    known = kept_by_worker(("word hashes",), WordHashes)
+    hashes = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
     if not len(hashes):
         return hashes
     width = min(SHINGLE_WORDS, len(hashes))

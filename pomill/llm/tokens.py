@@ -16,6 +16,8 @@ from itertools import chain, islice
 
 import numpy as np
 
+from pomill.llm.batches import kept
+
 _ADJACENT_SPACE = re.compile(r"\s\s")
 _WORDS_PER_CALL = 500
 
@@ -88,13 +90,6 @@ class WordTokenizer:
         return ids
 
 
-_loaded: dict[int, WordTokenizer] = {}
-
-
 def loaded(spec: str) -> WordTokenizer:
     """This worker process's tokenizer for ``spec``, kept from task to task."""
-    key = hash(spec)
-    if key not in _loaded:
-        _loaded.clear()
-        _loaded[key] = WordTokenizer(spec)
-    return _loaded[key]
+    return kept(("tokenizer", hash(spec)), lambda: WordTokenizer(spec))

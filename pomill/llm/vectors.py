@@ -25,6 +25,7 @@ SHARD_NODES = 8192
 QUERY_BLOCK = 4096
 NEIGHBOURS = 16  #: kept for each node in upper layers; twice as many in the ground layer
 BEAM = 96  #: nodes that a search keeps in view
+STARTS = 8  #: nodes of a layer from which a search goes on in the next one
 
 
 def _chosen(vectors: np.ndarray, node: int, candidates: np.ndarray, most: int) -> np.ndarray:
@@ -70,17 +71,44 @@ def build_layer(vectors: np.ndarray, nodes: np.ndarray, most: int) -> np.ndarray
     return np.where(out >= 0, nodes[out], -1).astype(np.int32)
 
 
+def part_leaders(vectors: np.ndarray, nodes: np.ndarray, neighbours: np.ndarray) -> np.ndarray:
+    """Of each part of a layer that no link joins to the rest, the node nearest to its middle."""
+    place = np.full(len(vectors), -1, np.int64)
+    place[nodes] = np.arange(len(nodes))
+    start, slot = np.nonzero(neighbours >= 0)
+    end = place[neighbours[start, slot]]
+    part = np.arange(len(nodes))
+    while True:  # every node takes the smallest number around it, and then that node's
+        before = part.copy()
+        np.minimum.at(part, start, part[end])
+        np.minimum.at(part, end, part[start])
+        part = part[part]
+        if (part == before).all():
+            break
+    members = [np.flatnonzero(part == p) for p in np.unique(part)]
+    return np.array([nodes[m[np.argmax(vectors[nodes[m]] @ vectors[nodes[m]].mean(axis=0))]] for m in members], np.int32)
+
+
 def build_graph(vectors: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-    """``(nodes, neighbours)`` of each layer, the top one first; each holds a sixteenth of the one below."""
+    """``(nodes, neighbours)`` of each layer, the top one first; each holds a sixteenth of the one below.
+
+    A tight cluster links to itself only. So that a search can get into every
+    one, each separate part of a layer has a node in the layer above.
+    """
     order = np.random.default_rng(len(vectors)).permutation(len(vectors)).astype(np.int32)
-    sizes = [len(vectors)]
-    while sizes[-1] > NEIGHBOURS:
-        sizes.append(sizes[-1] // NEIGHBOURS)
-    return [(nodes, build_layer(vectors, nodes, NEIGHBOURS * (1 + (n == len(vectors))))) for n in reversed(sizes) for nodes in [np.sort(order[:n])]]
+    nodes, most = np.arange(len(vectors), dtype=np.int32), 2 * NEIGHBOURS
+    layers = [(nodes, build_layer(vectors, nodes, most))]
+    while len(nodes) > NEIGHBOURS:
+        above = np.union1d(order[: len(order) // NEIGHBOURS ** len(layers)], part_leaders(vectors, *layers[-1])).astype(np.int32)
+        if len(above) > len(nodes) // 2:  # little but separate parts is left: a search looks at all of them
+            break
+        nodes = above
+        layers.append((nodes, build_layer(vectors, nodes, NEIGHBOURS)))
+    return layers[::-1]
 
 
 def search_layer(vectors: np.ndarray, nodes: np.ndarray, neighbours: np.ndarray, queries: np.ndarray, start: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
-    """The best ``beam`` nodes seen from ``start`` for every query, best first, and their cosines."""
+    """The best ``beam`` nodes seen from ``start`` (-1: none) for every query, best first, and their cosines."""
     place = np.full(len(vectors) + 1, -1, np.int32)
     place[nodes] = np.arange(len(nodes))
     every = np.arange(len(queries))
@@ -88,8 +116,8 @@ def search_layer(vectors: np.ndarray, nodes: np.ndarray, neighbours: np.ndarray,
     seen[:, -1] = True  # -1 stands for no neighbour
     seen[every[:, None], start] = True
     found = start
-    near = np.einsum("qbd,qd->qb", vectors[found], queries)
-    opened = np.zeros(found.shape, bool)
+    near = np.where(found >= 0, np.einsum("qbd,qd->qb", vectors[found], queries), -np.inf)
+    opened = found < 0
     active = every
     while len(active):
         best = np.where(opened[active], -np.inf, near[active])
@@ -117,9 +145,10 @@ def search_layer(vectors: np.ndarray, nodes: np.ndarray, neighbours: np.ndarray,
 
 def search_graph(vectors: np.ndarray, layers: list[tuple[np.ndarray, np.ndarray]], queries: np.ndarray, k: int) -> np.ndarray:
     """About the ``k`` nearest nodes of each query, -1 where there are fewer."""
-    start = np.full((len(queries), 1), layers[0][0][0], np.int32)
+    top = layers[0][0]
+    start = top[np.argsort(-(queries @ vectors[top].T), axis=1, kind="stable")[:, :STARTS]]
     for nodes, neighbours in layers[:-1]:
-        start = search_layer(vectors, nodes, neighbours, queries, start, NEIGHBOURS)[0][:, :1]
+        start = search_layer(vectors, nodes, neighbours, queries, start, NEIGHBOURS)[0][:, :STARTS]
     found, near = search_layer(vectors, *layers[-1], queries, start, max(BEAM, k))
     return np.where(near > -np.inf, found, -1)[:, :k]
 

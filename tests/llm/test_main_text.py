@@ -50,6 +50,18 @@ def test_only_the_article_is_read(wrapper):
     assert main_text(page(article, wrapper), WEIGHTS) == f"A <heading>\nOne bold word more é! {LONG}\n{LONG}\n{LONG}"
 
 
+@pytest.mark.parametrize("wrapper", ["div", "div class=page", "div class='main-content has-sidebar'", "article class='post comments-open'"])
+@pytest.mark.parametrize("paragraphs", [[" ".join([LONG] * 3)], [LONG] * 2, [LONG, "Short.", LONG, LONG]])
+def test_articles_without_a_telling_name(wrapper, paragraphs):
+    article = "<h1>A heading</h1>" + "".join(f"<p>{p}</p>" for p in paragraphs)
+    for weights in (WEIGHTS, train([page(article)] * 4)):
+        assert main_text(page(article, wrapper), weights) == "\n".join(["A heading", *paragraphs])
+
+
+def test_very_many_open_elements():
+    assert main_text("<article>" + "<div>" * 50_000 + "</div>" * 50_000 + f"<p>{LONG}", WEIGHTS) == LONG
+
+
 def test_odd_pages(spark):
     rows = [(1, None), (2, ""), (3, "<"), (4, "<article><p>Cut off &am"), (5, "</p></div>"), (6, f"<article>{'<div>' * 3000}<p>{LONG}"), (6, "<nav>menu</nav>")]
     got = extract_main_text(spark.createDataFrame([(k, "u", h, "clash") for k, h in rows], "page_id bigint, url string, html string, text string"))

@@ -67,6 +67,17 @@ def test_near_duplicates_are_told_by_text_not_by_id(spark, data_root):
     assert sorted(r["row"] for r in kept.collect()) == ["a", "b", "c", "d", "none"]
 
 
+def test_leaks_are_told_by_text_not_by_id(spark, tmp_path):
+    """Made-up documents with one id or none; one of each contains the item."""
+    item = " ".join(f"item{k}" for k in range(30))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(None, f"before {item} after", "leak"), (None, "a clean text", "a"), (3, item, "leak"), (3, "another clean text", "b"), (4, None, "none"), (5, "", "empty")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, row string")
+    stay = corpus_pipeline.without_benchmarks(spark, docs, str(tmp_path))
+    assert stay.columns == docs.columns
+    assert sorted(r["row"] for r in stay.collect()) == ["a", "b", "empty", "none"]
+
+
 def test_documents_stay_where_no_language_can_be_learned(spark, data_root):
     rows = [(1, "these are plain words", None), (2, "12 + 34", None), (3, None, None), (4, "", None), (5, "слова", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")

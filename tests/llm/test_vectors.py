@@ -46,6 +46,19 @@ def test_graph_recall():
     assert np.mean([len(set(a) & set(b)) / 6 for a, b in zip(found, nearest)]) > 0.9
 
 
+def test_every_cluster_is_found():
+    for seed, clusters in enumerate([1, 2, 3, 5, 8, 8, 8, 12, 20, 35, 60, 100, 150, 200]):
+        rng = np.random.default_rng(seed)
+        of = rng.integers(0, clusters, 4000)
+        x = (rng.normal(size=(clusters, 32))[of] + 0.15 * rng.normal(size=(4000, 32))).astype(np.float32)
+        x /= np.linalg.norm(x, axis=1, keepdims=True)
+        asked = rng.choice(4000, 400, replace=False)
+        found = search_graph(x, build_graph(x), x[asked], 6)
+        nearest = np.argsort(-(x[asked] @ x.T), axis=1)[:, :6]
+        recall = np.array([len(set(a) & set(b)) / 6 for a, b in zip(found, nearest)])
+        assert min(recall[of[asked] == c].mean() for c in set(of[asked])) >= 0.9, (seed, clusters)
+
+
 def test_copies_ties_and_odd_vectors(spark):
     rows = [(k, [1.0, 2.0]) for k in range(1, 30)] + [(40, [2.0, 1.0]), (41, [-1.0, -2.0])]
     odd = [(50, None), (51, [0.0, 0.0]), (52, [float("nan"), 1.0]), (53, [None, 1.0]), (54, [float("inf"), 1.0]), (55, [1.0]), (56, [])]
