@@ -60,13 +60,12 @@ def train_svm(x: np.ndarray, positive: np.ndarray, rounds: int = 150, penalty: f
 
     Accelerated gradient descent over all rows, which always gives the same weights.
     """
-    x = np.hstack([x, np.ones((len(x), 1), np.float32)])
     sign = np.where(positive, 1, -1).astype(np.float32)
     share = np.where(positive, 0.5 / positive.sum(), 0.5 / (~positive).sum()).astype(np.float32)
-    weights = look = np.zeros(x.shape[1], np.float32)
+    weights = look = np.zeros(x.shape[1] + 1, np.float32)
     for k in range(rounds):
-        short = np.maximum(0, 1 - sign * (x @ look))
-        step = look - 0.25 * (penalty * look - 2 * x.T @ (share * sign * short))
+        short = share * sign * np.maximum(0, 1 - sign * (x @ look[:-1] + look[-1]))
+        step = look - 0.25 * (penalty * look - 2 * np.append(x.T @ short, short.sum()))
         look, weights = step + k / (k + 3) * (step - weights), step
     return weights
 
@@ -134,7 +133,9 @@ def training_profiles(labelled: DataFrame, rows: int) -> tuple[np.ndarray, np.nd
             yield pa.RecordBatch.from_arrays([pa.array([x[0] for x in found], pa.binary()), pa.array([x[1] for x in found], pa.string())], ["profile", "lang"])
 
     got = chosen.mapInArrow(describe, "profile binary, lang string").toArrow()
-    profiles = np.frombuffer(b"".join(got["profile"].to_pylist()), np.float16).reshape(-1, FEATURES).astype(np.float32)
+    profiles = np.empty((len(got), FEATURES), np.float32)
+    for row, found in zip(profiles, got["profile"]):
+        row[:] = np.frombuffer(found.as_buffer(), np.float16)
     return profiles, np.array(got["lang"].to_pylist(), object)
 
 
