@@ -25,14 +25,10 @@ def with_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFr
     return with_known_language(docs)
 
 
-def numbered(docs: DataFrame) -> DataFrame:
-    """The documents in a column ``row``, each with a ``doc_id`` of its own, stored so that the ids stay."""
-    return stored(docs.select(F.monotonically_increasing_id().alias("doc_id"), F.struct(*docs.columns).alias("row")), "numbered-documents")
-
-
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates, every row judged by its own text, whatever its id."""
-    rows = numbered(docs)
+    # Stored, so that every row keeps its number.
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("doc_id"), F.struct(*docs.columns).alias("row")), "numbered-documents")
     kept = near_duplicates(rows.select("doc_id", "row.text")).where("kept")
     return rows.join(kept, "doc_id", "left_semi").select("row.*")
 
@@ -40,11 +36,12 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str)
 def without_benchmarks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item, every row judged by its own text, whatever its id.
 
-    Null and empty texts contain none and stay. An empty benchmark drops nothing.
+    A hash of the text takes the place of the id. Null and empty texts contain
+    none and stay. An empty benchmark drops nothing.
     """
-    rows = numbered(docs)
-    leaks = benchmark_leaks(rows.select("doc_id", "row.text"), spark.read.parquet(table_path(base_dir, "benchmark")))
-    return rows.join(leaks, "doc_id", "left_anti").select("row.*")
+    by_text = F.xxhash64("text")
+    leaks = benchmark_leaks(docs.select(by_text.alias("doc_id"), "text"), spark.read.parquet(table_path(base_dir, "benchmark")))
+    return docs.join(leaks.select(F.col("doc_id").alias("_leaked")), by_text == F.col("_leaked"), "left_anti")
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
