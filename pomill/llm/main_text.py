@@ -229,7 +229,7 @@ def extract_main_text(pages: DataFrame, training_pages: int = 200) -> DataFrame:
     read once each and an empty table gives no rows.
     """
     # Pages are chosen by their hashes alone, and only then read.
-    named = pages.where(F.lower("html").rlike("<(article|main)[ >]")).select(F.xxhash64("page_id", "html").alias("hash"), "html")
+    named = pages.where(F.col("html").rlike("(?i)<(article|main)[ >]")).select(F.xxhash64("page_id", "html").alias("hash"), "html")
     chosen = [r["hash"] for r in named.select("hash").distinct().orderBy("hash").limit(training_pages).collect()]
     examples = named.where(F.col("hash") <= max(chosen)).dropDuplicates(["hash"]).orderBy("hash").collect() if chosen else []
     weights = train([r["html"] for r in examples])
