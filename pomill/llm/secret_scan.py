@@ -12,7 +12,8 @@ of a private key block is a secret whatever it costs.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 import zstandard
@@ -60,32 +61,45 @@ def known_spans(text: str, sensitive: bool) -> list[tuple[int, int, int]]:
     return sorted(spans + [(m.start(), 2, m.end()) for m in HEX.finditer(text)])
 
 
-def contexts(text: str) -> list[tuple[int, int]]:
-    """``(start, end)`` of the sensitive contexts, those that overlap as one."""
+def joined(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The spans in order, those that overlap or touch as one."""
     found: list[tuple[int, int]] = []
-    for m in _WORD.finditer(text):
-        start, end = m.start(), m.end(1) + FOLLOWING_CHARACTERS
+    for start, end in sorted(spans):
         if found and start <= found[-1][1]:
             start, end = found[-1][0], max(end, found.pop()[1])
         found.append((start, end))
     return found
 
 
+def contexts(text: str) -> list[tuple[int, int]]:
+    """``(start, end)`` of the sensitive contexts, those that overlap as one."""
+    return joined((m.start(), m.end(1) + FOLLOWING_CHARACTERS) for m in _WORD.finditer(text))
+
+
 def key_bodies(text: str) -> list[tuple[int, int]]:
-    """``(start, end)`` of what private key blocks hold, up to their end mark or the last line that looks like a key."""
+    """``(start, end)`` of what private key blocks hold.
+
+    A block between two marks is a key as a whole if lines of a key are at
+    least half of it. In other blocks, and in those without an end mark, the
+    key ends with the last line that looks like one; prose is left alone.
+    """
     found = []
     marks = list(_KEY_MARK.finditer(text)) if "PRIVATE KEY" in text else []
     for mark, after in zip(marks, [*marks[1:], None]):
         if mark[1] == "BEGIN":
-            closed = after is not None and after[1] == "END"
             limit = after.start() if after else len(text)
-            body = _KEY_LINE.search(text, mark.end(), limit) if closed else _OPEN_KEY.match(text, mark.end(), limit)
-            if body:
-                start = _KEY_LINE.search(text, body.start()).start(1)
-                key = text[start : limit if closed else body.end()].rstrip()
-                while key.endswith(("\\n", "\\r")):
-                    key = key[:-2].rstrip()
-                found.append((start, start + len(key)))
+            lines = [m.span(1) for m in _KEY_LINE.finditer(text, mark.end(), limit) if not m[1][1:].isalpha() or not m[1][1:].islower()]
+            body = _OPEN_KEY.match(text, mark.end(), limit)
+            if lines and after and after[1] == "END" and 2 * sum(b - a for a, b in lines) >= len("".join(text[mark.end() : limit].split())):
+                end = limit
+            elif lines and body and lines[0][0] < body.end():
+                end = body.end()
+            else:
+                continue
+            key = text[lines[0][0] : end].rstrip()
+            while key.endswith(("\\n", "\\r")):
+                key = key[:-2].rstrip()
+            found.append((lines[0][0], lines[0][0] + len(key)))
     return found
 
 
@@ -105,14 +119,20 @@ class Novelty:
     def spans(self, text: str, known: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
         """Private keys, and random-looking strings with letters and digits in sensitive contexts, these apart from ``known`` spans."""
         found = [(a, 3, b) for a, b in key_bodies(text)]
+        taken = joined((a, b) for a, _, b in known + found)
+        ends = [b for _, b in taken]
+        last = 0
         for start, end in contexts(text):
             for m in _CANDIDATE.finditer(text, start):
                 if m.start() >= end:
                     break
                 a, b = m.span()
                 mixed = re.search("[0-9]", m[0]) and re.search("[A-Za-z]", m[0])
-                if mixed and not any(s < b and a < e for s, _, e in known + found) and self.of(text[max(0, a - CONTEXT_CHARACTERS) : a], m[0]) >= LEAST_NOVELTY:
+                after = bisect_right(ends, a)
+                free = a >= last and (after >= len(taken) or taken[after][0] >= b)
+                if mixed and free and self.of(text[max(0, a - CONTEXT_CHARACTERS) : a], m[0]) >= LEAST_NOVELTY:
                     found.append((a, 3, b))
+                    last = b
         return found
 
 
