@@ -4,7 +4,7 @@ A rule is a host and the beginning of a path, such as ``example.com/en/``, and
 holds for the host and its subdomains. All rules lie in one array sorted by
 the xxhash of their text. Spark ships its files once to every executor, where
 the workers map it into memory and share it. A url is judged by looking up
-each of its host suffixes with each rule path length in use, by vectorised
+each of its host suffixes, up to the longest host of a rule, with each rule path length in use, by vectorised
 binary search; a digest counts only if the rule's full text is the same.
 """
 
@@ -80,16 +80,16 @@ def judge_urls(spark: SparkSession, pages: DataFrame, rules: Mapping[str, str],
     for path in DigestArray.save(os.path.join(tempfile.mkdtemp(), name), rules):
         spark.sparkContext.addFile(path)
     lengths = sorted({len(r) - r.index("/") for r in rules}, reverse=True)
+    longest = max((r.index("/") for r in rules), default=0)
 
     @F.pandas_udf("rule string, blocks boolean")
     def judge(host: pd.Series, path: pd.Series) -> pd.DataFrame:
         known = DigestArray(SparkFiles.get(name))
         probes, rows = [], []
         for row, (h, p) in enumerate(zip(host, path)):
-            labels = h.split(".") if h else []
-            for k in range(len(labels)):
-                suffix = ".".join(labels[k:])
-                probes += [suffix + p[:n] for n in lengths if n <= len(p)]
+            for k in range(max(0, len(h) - longest), len(h)):
+                if k == 0 or h[k - 1] == ".":
+                    probes += [h[k:] + p[:n] for n in lengths if n <= len(p)]
             rows += [row] * (len(probes) - len(rows))
         found = known.find(probes)
         best: list[str | None] = [None] * len(host)

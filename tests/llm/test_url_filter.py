@@ -31,6 +31,13 @@ def test_every_url_is_judged_by_its_longest_rule(spark):
     assert judge_urls(spark, pages.limit(0), RULES).count() == 0
 
 
+def test_very_long_hosts(spark):
+    """Made-up hosts of a million characters."""
+    urls = [f"http://{'a.' * 500_000}{end}" for end in ("example.com/en/", "example.net/fr/x", "org")]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string")
+    assert [r["rule"] for r in judge_urls(spark, pages, RULES).orderBy("page_id").collect()] == ["example.com/en/", "net/fr/", None]
+
+
 def test_equal_digests_are_told_apart_by_their_text(tmp_path, monkeypatch):
     monkeypatch.setattr(url_filter, "digest", lambda text: len(text))
     DigestArray.save(str(tmp_path), {"aa/": "block", "bb/": "allow", "c/": "block"})
