@@ -9,11 +9,12 @@ shards by their minima and maxima.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from bisect import bisect_right
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pomill.llm.batches import stored
@@ -51,13 +52,33 @@ def hilbert_index(points: np.ndarray, bits: int = BITS) -> np.ndarray:
     return index
 
 
-def sortable_number(df: DataFrame, column: str) -> Column:
-    """A number ordered like the column: itself, or the first six bytes of a text. Nulls come first."""
-    if dict(df.dtypes)[column] == "string":
-        number = F.conv(F.rpad(F.hex(F.substring(F.col(column).cast("binary"), 1, 6)), 12, "0"), 16, 10).cast("double")
-    else:
-        number = F.col(column).cast("double")
-    return F.coalesce(number, F.lit(float("-inf")))
+def number_buckets(docs: DataFrame, column: str) -> Callable[[pd.Series], np.ndarray]:
+    """What gives the bucket of each number. A frequent number fills several, so that buckets spread over the whole range."""
+    steps = [k / 2**BITS for k in range(1, 2**BITS)]
+    cuts = docs.agg(F.percentile_approx(F.coalesce(F.col(column).cast("double"), F.lit(float("-inf"))), F.array(*map(F.lit, steps)), 1000)).first()[0]
+    return lambda values: np.searchsorted(np.array(cuts or [], float), values.astype(float).fillna(-np.inf), "left")
+
+
+def text_buckets(docs: DataFrame, column: str) -> Callable[[pd.Series], np.ndarray]:
+    """The same for texts: the share of rows with a smaller text decides, counted over all whole texts."""
+    counts = docs.groupBy(F.col(column).alias("value")).count().repartitionByRange("value")
+    counts = stored(counts.withColumn("part", F.spark_partition_id()), "text-counts")
+    earlier, rows = {}, 0
+    for part, n in sorted(tuple(r) for r in counts.groupBy("part").agg(F.sum("count")).collect()):
+        earlier[part], rows = rows, rows + n
+    if not rows:
+        return lambda values: np.zeros(len(values), np.int64)
+    before = F.sum("count").over(Window.partitionBy("part").orderBy("value")) - F.col("count")
+    offset = F.create_map(*(F.lit(x) for pair in earlier.items() for x in pair))[F.col("part")]
+    bucket = F.floor((before + offset) * 2**BITS / rows).alias("bucket")
+    first = sorted((r["value"], r["bucket"]) for r in counts.select("value", bucket).where("value is not null").groupBy("bucket").agg(F.min("value").alias("value")).collect())
+
+    def place(values: pd.Series) -> np.ndarray:
+        codes, texts = pd.factorize(values)  # nulls get the code -1 and the smallest bucket
+        known = [first[bisect_right(first, t, key=lambda x: x[0]) - 1][1] for t in texts]
+        return np.array([*known, 0], np.int64)[codes]
+
+    return place
 
 
 def shard_by_metadata(docs: DataFrame, dimensions: Sequence[str], shards: int) -> DataFrame:
@@ -68,18 +89,17 @@ def shard_by_metadata(docs: DataFrame, dimensions: Sequence[str], shards: int) -
     empty and null metadata as smallest. Rows at one place of the curve follow
     each other by text checksum, so that copies stay together, then by doc_id.
     """
-    steps = [k / 2**BITS for k in range(1, 2**BITS)]
-    cuts = docs.agg(*(F.percentile_approx(sortable_number(docs, d), F.array(*map(F.lit, steps)), 1000).alias(d) for d in dimensions)).first()
-    cuts = [np.array(cuts[d] or [], float) for d in dimensions]  # a frequent value fills several cuts, so buckets spread over the whole range
+    types = dict(docs.dtypes)
+    buckets = [(text_buckets if types[d] == "string" else number_buckets)(docs, d) for d in dimensions]
 
     @F.pandas_udf("long")
     def curve(*columns: pd.Series) -> pd.Series:
-        return pd.Series(hilbert_index(np.stack([np.searchsorted(c, x.to_numpy(), "left") for c, x in zip(cuts, columns)], axis=1)))
+        return pd.Series(hilbert_index(np.stack([bucket(x) for bucket, x in zip(buckets, columns)], axis=1)))
 
     body = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     placed = stored(docs.select(
         F.col("doc_id").cast("long"), (F.octet_length(body) + F.lit(16)).cast("long").alias("size"), F.crc32(body).alias("text_crc32"),
-        curve(*(sortable_number(docs, d) for d in dimensions)).alias("curve"),
+        curve(*dimensions).alias("curve"),
     ), "curve")
     rows = placed.count()
     ordered = with_positions(placed, [F.col(c).asc() for c in ("curve", "text_crc32", "doc_id")], "position")

@@ -4,9 +4,10 @@ import itertools
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 
-from pomill.llm.hilbert import hilbert_index, shard_by_metadata
+from pomill.llm.hilbert import BITS, hilbert_index, shard_by_metadata, text_buckets
 
 
 @pytest.mark.parametrize(("dimensions", "bits"), [(1, 4), (2, 4), (3, 3), (4, 2)])
@@ -49,6 +50,16 @@ def test_a_filter_on_any_dimension_skips_most_shards(spark):
         assert read < 64 / 2, column  # in any other column's order, nearly all 64
 
 
+def test_buckets_of_texts_follow_the_share_of_smaller_ones(spark):
+    """Texts with a long common beginning, one of them a third of all rows, and nulls."""
+    rng = np.random.default_rng(4)
+    values = [None] * 50 + ["https://common/crawl/é"] * 300 + [f"https://common/crawl/{rng.integers(40)}" for _ in range(550)] + [""]
+    docs = documents(spark, [(k, None, v, None, None, None, None) for k, v in enumerate(values)]).repartition(5)
+    wanted = [sum((w or "") < v or w is None for w in values) * 2**BITS // len(values) if v is not None else 0 for v in values]
+    assert text_buckets(docs, "source")(pd.Series(values, dtype=object)).tolist() == pytest.approx(wanted, abs=0)
+    assert len(set(wanted)) > 20
+
+
 def test_empty_table_and_fewer_rows_than_shards(spark):
     assert shard_by_metadata(documents(spark, []), ("source",), 4).count() == 0
     got = shard_by_metadata(documents(spark, [(1, "a", None, None, None, None, None), (1, "a", None, None, None, None, None)]), ("source", "n_chars"), 4).collect()
