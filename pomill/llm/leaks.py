@@ -1,15 +1,16 @@
 """Benchmark items that leaked into documents, edited copies included.
 
-A document leaks an item if, somewhere in it, the longest common subsequence
-covers most of the item; a looser match counts if the item's answer, its last
-sentence, is there as well. That needs many of the item's words close together,
-some of its rarest among them, so texts are searched for those and only such
-places are compared word by word. No copy is lost by this, however common its
-words and however large the corpus.
-
-How near a leak is in meaning is told by latent semantic analysis: a randomised
-singular value decomposition of all documents, weighted by TF-IDF, finds the
-directions that matter, and leak and item are compared by cosine there.
+Items are looked for by latent semantic retrieval. A randomised singular value
+decomposition of all passages, weighted by TF-IDF, finds the directions that
+matter, each made equally important, and every passage is compared with the
+items by cosine there. What is near an item is then compared word by word: it
+is a leak if the longest common subsequence covers most of the item, or less of
+it if the item's answer, its last sentence, is there as well, or less still if
+the meaning is the same, as in a copy with its parts reworded or exchanged.
+
+Cosines can miss a copy amid other words. So places that hold many of an item's
+words close together, some of its rarest among them, are compared as well. No
+copy is lost by that, however common its words and however large the corpus.
 """
 
 from __future__ import annotations
@@ -17,7 +18,8 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import islice, repeat
+from functools import reduce
+from itertools import chain, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -26,13 +28,22 @@ from pyspark.sql import functions as F
 
 from pomill.llm.batches import stored, text_slices
 
-DIMENSIONS = 256
-#: Common subsequence over item length that is a leak by itself, and one that is with the answer.
-COPIED, PARAPHRASED, ANSWERED = 0.8, 0.6, 0.8
+#: Directions kept of the decomposition, and how many more are sketched.
+DIMENSIONS, SPARE_DIMENSIONS = 128, 32
+#: The words of a benchmark share so many columns, so that the decomposition has a size limit.
+COLUMNS = 2**15
+#: Benchmark words in a row of the decomposition.
+PASSAGE = 64
+#: Cosine from which a passage is near an item in meaning.
+NEAR = 0.6
+#: Common subsequence over item length that is a leak by itself, with the answer, and with the answer and the same meaning.
+COPIED, PARAPHRASED, REWORDED = 0.8, 0.6, 0.4
+#: Share of an answer's words that must be there.
+ANSWERED = 0.8
 #: Items with fewer words must lie closer together, as a few common words soon follow each other by chance.
 SHORT = 12
-#: Benchmarks are held by every task; a larger one is to be checked in parts.
-MOST_BENCHMARK_WORDS = 5_000_000
+#: Every task holds the items; more words than these are searched for in several parts.
+PART_WORDS = 5_000_000
 #: Pairs of a text's word and an item that are held at once.
 MOST_HITS = 2_000_000
 
@@ -75,13 +86,24 @@ class Benchmark:
     @classmethod
     def of(cls, rows: Iterable[tuple[int, str | None]]) -> Benchmark:
         split = [(i, words(text), words(re.split(r"[.!?]\s+", text.strip())[-1])) for i, text in rows if words(text)]
-        if sum(len(w) for _, w, _ in split) > MOST_BENCHMARK_WORDS:
-            raise ValueError(f"the benchmark has more than {MOST_BENCHMARK_WORDS} words; check it in parts")
         vocabulary = {w: k for k, w in enumerate(sorted({w for _, item, _ in split for w in item}))}
         numbers = lambda ws: np.array([vocabulary[w] for w in ws], np.int32)
         return cls(vocabulary, [i for i, _, _ in split], [numbers(w) for _, w, _ in split], [np.unique(numbers(a)) for _, _, a in split])
 
 
+def parts(rows: Iterable[tuple[int, str | None]]) -> Iterator[Benchmark]:
+    """The items in parts of about ``PART_WORDS`` words, at least one part."""
+    part, size = [], 0
+    for row in rows:
+        part.append(row)
+        size += len(words(row[1]))
+        if size >= PART_WORDS:
+            yield Benchmark.of(part)
+            part, size = [], 0
+    if part or not size:
+        yield Benchmark.of(part)
+
+
 def spare_words(length: int) -> int:
     """How many words may be added to a copy of an item of ``length`` words."""
     return length // 8 + (6 if length >= SHORT else 1)
@@ -138,39 +160,109 @@ class Index:
             yield places[0], places[1], places[2] * int(self.reach[places[1]])
 
 
-def best_window(item: np.ndarray, text: np.ndarray, reach: int, spare: int) -> tuple[int, np.ndarray]:
-    """Longest common subsequence of the item with any ``reach + spare`` words, and these words."""
-    if common_subsequence(item, text) < PARAPHRASED * len(item) - 1e-9:
+def best_window(item: np.ndarray, text: np.ndarray, reach: int, spare: int, least: float) -> tuple[int, np.ndarray]:
+    """Longest common subsequence of the item with any ``reach + spare`` words, and these words, if it can cover ``least`` of the item."""
+    if common_subsequence(item, text) < least * len(item) - 1e-9:
         return 0, text[:0]
     windows = [text[k : k + reach + spare] for k in range(0, min(reach, len(text)), spare)]
     return max(((common_subsequence(item, w), w) for w in windows), key=lambda x: x[0])
 
 
-def gram_product(texts: Iterable[np.ndarray], idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    """``A' A basis`` for the matrix A with a TF-IDF row of length one for each text."""
+def passages(texts: Iterable[np.ndarray], size: int, columns: int) -> Iterator[np.ndarray]:
+    """Columns of the benchmark's words in each passage; words from number ``size`` on are not in it."""
+    for numbers in texts:
+        known = numbers[numbers < size] % columns
+        yield from (known[k : k + PASSAGE] for k in range(0, len(known), PASSAGE))
+
+
+def gram_product(rows: Iterable[np.ndarray], idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    """``A' A basis`` for the matrix A with a TF-IDF row of length one for each passage."""
     product = np.zeros_like(basis)
-    texts = iter(texts)
-    while group := list(islice(texts, 64)):
-        numbers = np.concatenate(group)
-        rows = np.repeat(np.arange(len(group)), [len(x) for x in group])[numbers < len(basis)]
-        numbers = numbers[numbers < len(basis)]
-        present = np.zeros(len(basis), bool)
-        present[numbers] = True
-        found = np.flatnonzero(present)
-        column = np.cumsum(present) - 1
-        part = np.bincount(rows * len(found) + column[numbers], minlength=len(group) * len(found)).reshape(len(group), len(found)) * idf[found]
-        part = (part / np.maximum(np.linalg.norm(part, axis=1, keepdims=True), 1e-9)).astype(np.float32)
+    rows = iter(rows)
+    while group := list(islice(rows, 64)):
+        found, column = np.unique(np.concatenate(group), return_inverse=True)
+        row = np.repeat(np.arange(len(group)), [len(x) for x in group])
+        part = np.bincount(row * len(found) + column, minlength=len(group) * len(found)).reshape(len(group), len(found)).astype(np.float32) * idf[found]
+        part /= np.maximum(np.linalg.norm(part, axis=1, keepdims=True), 1e-9)
         product[found] += part.T @ (part @ basis[found])
     return product
 
 
-def latent_cosine(item: np.ndarray, text: np.ndarray, latent: np.ndarray) -> float:
-    """Cosine of the item and the nearest passage of its length in the text."""
-    target = latent[item].sum(axis=0)
-    sums = np.vstack([np.zeros_like(target), np.cumsum(latent[text], axis=0)])
-    length = min(len(item), len(text))
-    passages = sums[length:] - sums[: len(sums) - length]
-    return float((passages @ target / np.maximum(np.linalg.norm(passages, axis=1) * np.linalg.norm(target), 1e-9)).max())
+def sketch_basis(columns: int) -> np.ndarray:
+    """Random orthogonal directions to begin the decomposition with."""
+    return np.linalg.qr(np.random.default_rng(7).normal(size=(columns, min(columns, DIMENSIONS + SPARE_DIMENSIONS))))[0].astype(np.float32)
+
+
+def directions(product: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    """The leading right singular vectors of A from ``A' A basis``, divided by their singular values.
+
+    Without the division, the few directions that tell languages and common
+    words apart would outweigh all others.
+    """
+    shift = 1e-6 * np.linalg.norm(product) + 1e-9  # keeps the small matrix positive definite
+    product = product.astype(float) + shift * basis
+    small = basis.T @ product
+    root = np.linalg.cholesky((small + small.T) / 2)
+    vectors, values, _ = np.linalg.svd(np.linalg.solve(root, product.T).T, full_matrices=False)
+    weights = values[:DIMENSIONS] ** 2
+    scaled = vectors[:, :DIMENSIONS] / np.sqrt(weights / np.median(weights) + 1)  # of the same order for any number of passages
+    return scaled.astype(np.float32)
+
+
+def unit(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.maximum(np.linalg.norm(vectors, axis=-1, keepdims=True), 1e-9)
+
+
+class Latent:
+    """Finds passages near an item in meaning; ``space`` has a row for each column of words."""
+
+    #: Steps of so many words begin a passage; so many steps, and items, are looked at together.
+    STEP, STEPS, ITEMS = 4, 2**9, 2**10
+
+    def __init__(self, items: list[np.ndarray], size: int, space: np.ndarray):
+        self.size = size
+        self.space = np.vstack([space / max(np.abs(space).max(initial=0), 1e-30), np.zeros((1, space.shape[1]))]).astype(np.float32)
+        # Passages are about as long as the items they are compared with.
+        grades = np.array([round(np.log(len(x) / SHORT) / np.log(1.5)) if len(x) >= SHORT else -1 for x in items], int)
+        self.groups = []
+        for grade in np.unique(grades[grades >= 0]):
+            members = np.flatnonzero(grades == grade)
+            for k in range(0, len(members), self.ITEMS):
+                group = members[k : k + self.ITEMS]
+                self.groups.append((round(SHORT * 1.5**grade / self.STEP), group, unit(np.array([self.vectors(items[i]).sum(axis=0) for i in group])).T))
+        self.longest = max((length for length, _, _ in self.groups), default=0)
+
+    def vectors(self, numbers: np.ndarray) -> np.ndarray:
+        """A vector for each word, zero for those outside the benchmark."""
+        last = len(self.space) - 1
+        return self.space[np.where(numbers < self.size, numbers % max(last, 1), last)]
+
+    def cosine(self, item: np.ndarray, text: np.ndarray) -> float:
+        """Cosine of the item and the nearest passage of its length in the text."""
+        sums, length = np.cumsum(np.vstack([self.space[-1:], self.vectors(text)]), axis=0), min(len(item), len(text))
+        return float((unit(sums[length:] - sums[: len(sums) - length]) @ unit(self.vectors(item).sum(axis=0))).max())
+
+    def places(self, numbers: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """``(text, item, middle word)`` of passages near an item and nearer than those beside them.
+
+        The texts follow each other in ``numbers``.
+        """
+        block = max(self.STEPS, 4 * self.longest)
+        for at in range(0, len(numbers) if self.groups else 0, block * self.STEP):
+            words = numbers[at : at + (block + self.longest) * self.STEP]
+            words = np.append(words, np.full(-len(words) % self.STEP, self.size, words.dtype))
+            vectors = self.vectors(words)
+            steps = sum(vectors[k :: self.STEP] for k in range(self.STEP))
+            sums = np.cumsum(np.vstack([self.space[-1:], steps]), axis=0)
+            for length, members, targets in self.groups:
+                starts = np.arange(0, min(block, len(steps)), max(1, length // 3))
+                near = sums[np.minimum(starts + length, len(steps))] - sums[starts]
+                cosines = near @ targets / np.sqrt(np.einsum("ij,ij->i", near, near) + 1e-12)[:, None]
+                passage, item = np.divmod(np.flatnonzero(cosines >= NEAR), len(members))
+                found = cosines[passage, item]
+                best = (found >= cosines[np.maximum(passage - 1, 0), item]) & (found >= cosines[np.minimum(passage + 1, len(starts) - 1), item])
+                middle = np.minimum(at + (starts[passage[best]] + length // 2) * self.STEP, len(numbers) - 1)
+                yield from zip(np.searchsorted(ends, middle, "right").tolist(), members[item[best]].tolist(), middle.tolist())
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -182,8 +274,13 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     repeated documents and items are reported once each, and an empty table
     gives no rows.
     """
+    rows = (tuple(r) for r in benchmark.select("item_id", "text").toLocalIterator())
+    return reduce(DataFrame.union, (leaks_of(docs, part) for part in parts(rows))).dropDuplicates(["doc_id", "item_id"])
+
+
+def leaks_of(docs: DataFrame, items: Benchmark) -> DataFrame:
+    """What :func:`benchmark_leaks` returns for one part of a benchmark, repeated documents included."""
     spark = docs.sparkSession
-    items = Benchmark.of([tuple(r) for r in benchmark.select("item_id", "text").toLocalIterator()])
     shared = spark.sparkContext.broadcast(items)
     size = len(items.vocabulary)
 
@@ -211,46 +308,49 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     counts = np.zeros(size + 2, np.int64)
     for row in numbered.mapInArrow(document_counts, "word bigint, documents bigint").groupBy("word").agg(F.sum("documents").alias("n")).collect():
         counts[row["word"]] = row["n"]
-    idf = np.log((counts[-1] + 2) / (counts[:size] + 1)).astype(np.float32)
-
-    def decompose(basis: np.ndarray) -> np.ndarray:
+    columns = min(size, COLUMNS)
+    holding = np.minimum(np.bincount(np.arange(size) % max(columns, 1), counts[:size], minlength=columns), counts[-1])
+    idf = np.log((counts[-1] + 2) / (holding + 1)).astype(np.float32)
+    space = np.zeros((0, 1), np.float32)
+    if size:
+        basis = sketch_basis(columns)
         current = spark.sparkContext.broadcast(basis)
 
         def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = gram_product((numbers for _, numbers in texts(batches)), idf, current.value)
+            total = gram_product(passages((numbers for _, numbers in texts(batches)), size, columns), idf, current.value)
             yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["sums"])
 
-        # One matrix of fixed size for each task, added up in a tree of tasks.
+        # One matrix of limited size for each task, added up in a tree of tasks.
         sums = numbered.mapInArrow(partial, "sums binary").rdd.map(lambda r: np.frombuffer(r["sums"], np.float32)).treeReduce(np.add)
-        return np.linalg.qr(sums.reshape(basis.shape) + gram_product(items.items, idf, basis))[0].astype(np.float32)
-
-    basis = np.random.default_rng(7).normal(size=(size, min(size, DIMENSIONS))).astype(np.float32)
-    if size:
-        basis = decompose(basis)
-    space = spark.sparkContext.broadcast((np.vstack([basis * idf[:, None], np.zeros((1, basis.shape[1]), np.float32)]), Index(items.items, counts[: size + 1])))
+        space = directions(sums.reshape(basis.shape) + gram_product(passages(items.items, size, columns), idf, basis), basis) * idf[:, None]
+    finders = spark.sparkContext.broadcast((Latent(items.items, size, space), Index(items.items, counts[: size + 1])))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        latent, index = space.value
+        latent, index = finders.value
         known = shared.value
         for batch in text_slices(batches, "words") if known.items else ():
             ids, split = zip(*texts([batch]))
             ends = np.cumsum([len(x) for x in split])
             found: dict[tuple[int, int], tuple[float, bool, float]] = {}
-            for text, item, first in index.places(np.concatenate(split), ends):
+            numbers = np.concatenate(split)
+            copies = ((text, item, first, PARAPHRASED) for text, item, first in index.places(numbers, ends))
+            near = ((text, item, middle - int(index.reach[item] + index.spare[item] // 2), REWORDED) for text, item, middle in latent.places(numbers, ends))
+            for text, item, first, least in chain(near, copies):
                 key, wanted = (ids[text], known.item_ids[item]), known.items[item]
                 if found.get(key, (0.0,))[0] == 1:
                     continue
                 reach, spare = int(index.reach[item]), int(index.spare[item])
                 first -= int(ends[text]) - len(split[text])
-                common, place = best_window(wanted, split[text][max(0, first) : max(0, first + 2 * reach + spare)], reach, spare)
+                common, place = best_window(wanted, split[text][max(0, first) : max(0, first + 2 * reach + spare)], reach, spare, least)
                 overlap = common / len(wanted)
-                if overlap >= PARAPHRASED and overlap > found.get(key, (0.0,))[0]:
+                if overlap >= least and overlap > found.get(key, (0.0,))[0]:
                     answered = bool(np.isin(known.answers[item], place).mean() >= ANSWERED)
-                    if overlap >= COPIED or answered:
-                        found[key] = overlap, answered, latent_cosine(wanted, place, latent)
+                    similarity = latent.cosine(wanted, place) if answered or overlap >= COPIED else 0.0
+                    if overlap >= COPIED or answered and (overlap >= PARAPHRASED or similarity >= NEAR):
+                        found[key] = overlap, answered, similarity
             yield pa.RecordBatch.from_arrays([
                 pa.array([k[0] for k in found], pa.int64()), pa.array([k[1] for k in found], pa.int64()), pa.array([v[2] for v in found.values()], pa.float64()),
                 pa.array([v[0] for v in found.values()], pa.float64()), pa.array([v[1] for v in found.values()], pa.bool_()),
             ], ["doc_id", "item_id", "similarity", "overlap", "answered"])
 
-    return numbered.mapInArrow(search, "doc_id bigint, item_id bigint, similarity double, overlap double, answered boolean").dropDuplicates(["doc_id", "item_id"])
+    return numbered.mapInArrow(search, "doc_id bigint, item_id bigint, similarity double, overlap double, answered boolean")

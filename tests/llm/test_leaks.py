@@ -7,6 +7,7 @@ import re
 import numpy as np
 import pytest
 
+from pomill.llm import leaks
 from pomill.llm.leaks import benchmark_leaks, common_subsequence
 from pomill.llm.jobs import leaked_benchmark_items
 
@@ -57,6 +58,46 @@ def test_edited_copies_and_odd_rows(spark):
     assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(k * 10, k) for k in range(20)} | {(302, 3)}
 
 
+def reworded(rng, text):
+    """The item with its two halves exchanged, a fifth of the words before its answer replaced, and the answer last."""
+    first, answer = text.split(". ")
+    first = first.split()
+    first = first[12:] + first[:12]
+    for at in rng.sample(range(len(first)), len(first) // 5):
+        first[at] = f"instead{at}"
+    return " ".join(first) + ". " + answer
+
+
+@pytest.mark.parametrize("size", [200, 4000])
+def test_reworded_items_are_found_in_corpora_of_any_size(spark, size):
+    """Made-up documents of made-up words, some much commoner than others; forty hold a reworded item."""
+    rng = random.Random(size)
+    vocabulary = [f"term{k}" for k in range(3000)]
+    weights = [1 / (k + 5) for k in range(3000)]
+    draw = lambda n: rng.choices(vocabulary, weights, k=n)
+    items = [(k, " ".join(draw(30)) + ". " + " ".join(draw(5))) for k in range(40)]
+    docs = []
+    for k in range(size):
+        text = draw(rng.randrange(40, 160))
+        if k < 40:
+            at = rng.randrange(len(text))
+            text[at:at] = reworded(rng, items[k][1]).split()
+        docs.append((k, " ".join(text), None, None))
+    found = {(r["doc_id"], r["item_id"]) for r in benchmark_leaks(*tables(spark, docs, items)).collect()}
+    assert found <= {(k, k) for k in range(40)}
+    assert len(found) >= 36
+
+
+def test_a_large_benchmark_is_searched_for_in_parts(spark, monkeypatch):
+    rng = random.Random(8)
+    items = [(k, " ".join(f"w{rng.randrange(500)}" for _ in range(20))) for k in range(12)] + [(3, "w1 w2 w3 w4 w5 w6 w7")]
+    docs = [(k, f"before {text} after", None, None) for k, (_, text) in enumerate(items)]
+    whole = {tuple(r)[:2] for r in benchmark_leaks(*tables(spark, docs, items)).collect()}
+    monkeypatch.setattr(leaks, "PART_WORDS", 90)
+    assert len(list(leaks.parts(items))) == 3
+    assert {tuple(r)[:2] for r in benchmark_leaks(*tables(spark, docs, items)).collect()} == whole == {(k, items[k][0]) for k in range(13)}
+
+
 COMMON = "the of and to in is that it was for on are as with his they at be this from have or by one had not but what all were".split()
 
 
