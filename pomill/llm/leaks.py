@@ -180,7 +180,9 @@ def gram_product(rows: Iterable[np.ndarray], idf: np.ndarray, basis: np.ndarray)
     product = np.zeros_like(basis)
     rows = iter(rows)
     while group := list(islice(rows, 64)):
-        found, column = np.unique(np.concatenate(group), return_inverse=True)
+        numbers = np.concatenate(group)
+        present = np.bincount(numbers, minlength=len(basis)) > 0
+        found, column = np.flatnonzero(present), (np.cumsum(present) - 1)[numbers]
         row = np.repeat(np.arange(len(group)), [len(x) for x in group])
         part = np.bincount(row * len(found) + column, minlength=len(group) * len(found)).reshape(len(group), len(found)).astype(np.float32) * idf[found]
         part /= np.maximum(np.linalg.norm(part, axis=1, keepdims=True), 1e-9)
@@ -232,10 +234,13 @@ class Latent:
                 self.groups.append((round(SHORT * 1.5**grade / self.STEP), group, unit(np.array([self.vectors(items[i]).sum(axis=0) for i in group])).T))
         self.longest = max((length for length, _, _ in self.groups), default=0)
 
-    def vectors(self, numbers: np.ndarray) -> np.ndarray:
-        """A vector for each word, zero for those outside the benchmark."""
+    def rows(self, numbers: np.ndarray) -> np.ndarray:
+        """Row of ``space`` for each word; the last one, all zero, is for words outside the benchmark."""
         last = len(self.space) - 1
-        return self.space[np.where(numbers < self.size, numbers % max(last, 1), last)]
+        return np.where(numbers < self.size, numbers % max(last, 1), last)
+
+    def vectors(self, numbers: np.ndarray) -> np.ndarray:
+        return self.space[self.rows(numbers)]
 
     def cosine(self, item: np.ndarray, text: np.ndarray) -> float:
         """Cosine of the item and the nearest passage of its length in the text."""
@@ -249,14 +254,15 @@ class Latent:
         """
         block = max(self.STEPS, 4 * self.longest)
         for at in range(0, len(numbers) if self.groups else 0, block * self.STEP):
-            words = numbers[at : at + (block + self.longest) * self.STEP]
-            words = np.append(words, np.full(-len(words) % self.STEP, self.size, words.dtype))
-            vectors = self.vectors(words)
-            steps = sum(vectors[k :: self.STEP] for k in range(self.STEP))
-            sums = np.cumsum(np.vstack([self.space[-1:], steps]), axis=0)
+            rows = self.rows(numbers[at : at + (block + self.longest) * self.STEP])
+            begun = min(block, -(-len(rows) // self.STEP))
+            rows = np.append(rows, np.full((begun + self.longest) * self.STEP - len(rows), len(self.space) - 1))
+            steps = sum(self.space.take(rows[k :: self.STEP], axis=0, mode="clip") for k in range(self.STEP))
             for length, members, targets in self.groups:
-                starts = np.arange(0, min(block, len(steps)), max(1, length // 3))
-                near = sums[np.minimum(starts + length, len(steps))] - sums[starts]
+                starts = np.arange(0, begun, max(1, length // 3))
+                near = np.zeros((len(starts), steps.shape[1]), np.float32)
+                for k in range(length):
+                    near += steps[k : k + begun : max(1, length // 3)]
                 cosines = near @ targets / np.sqrt(np.einsum("ij,ij->i", near, near) + 1e-12)[:, None]
                 passage, item = np.divmod(np.flatnonzero(cosines >= NEAR), len(members))
                 found = cosines[passage, item]
@@ -335,13 +341,17 @@ def leaks_of(docs: DataFrame, items: Benchmark) -> DataFrame:
             numbers = np.concatenate(split)
             copies = ((text, item, first, PARAPHRASED) for text, item, first in index.places(numbers, ends))
             near = ((text, item, middle - int(index.reach[item] + index.spare[item] // 2), REWORDED) for text, item, middle in latent.places(numbers, ends))
-            for text, item, first, least in chain(near, copies):
+            for text, item, first, least in chain(copies, near):
                 key, wanted = (ids[text], known.item_ids[item]), known.items[item]
                 if found.get(key, (0.0,))[0] == 1:
                     continue
                 reach, spare = int(index.reach[item]), int(index.spare[item])
                 first -= int(ends[text]) - len(split[text])
-                common, place = best_window(wanted, split[text][max(0, first) : max(0, first + 2 * reach + spare)], reach, spare, least)
+                place = split[text][max(0, first) : max(0, first + 2 * reach + spare)]
+                # All copies are among the first places; what is only near must hold the answer, which is quicker to tell.
+                if least < PARAPHRASED and len(set(place.tolist()).intersection(known.answers[item].tolist())) < ANSWERED * len(known.answers[item]) - 1e-9:
+                    continue
+                common, place = best_window(wanted, place, reach, spare, least)
                 overlap = common / len(wanted)
                 if overlap >= least and overlap > found.get(key, (0.0,))[0]:
                     answered = bool(np.isin(known.answers[item], place).mean() >= ANSWERED)
