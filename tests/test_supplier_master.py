@@ -6,6 +6,7 @@ from decimal import Decimal
 
 from pomill.operators.history import dated_headers, dated_versions, headers_with_version, supplier_versions
 from pomill.operators.merging import kept_ids, merged_suppliers, repointed_orders, with_order_totals
+from pomill.operators import names
 from pomill.operators.names import match_supplier_names
 from pomill.schema import ORDERS_SCHEMA, STAGING_COLUMNS, STAGING_SCHEMA, SUPPLIERS_SCHEMA
 
@@ -88,3 +89,14 @@ def test_history_follows_the_record_of_most_headers_of_a_day(spark):
     assert found == [(1, 1, "5550001", 1), (2, 8, "5550002", 4), (9, None, "5550001", 2)]
     shown = headers_with_version(headers, days).collect()
     assert sorted((r.order_date.day, r.supp_contact_1) for r in shown) == [(1, "5550001"), *[(2, "5550002")] * 3, (5, "5550002"), (9, "5550001"), (9, "5550001")]
+
+
+def test_names_with_a_close_match_are_not_compared_further(spark, monkeypatch):
+    asked, known = ["Kastel Bermol & Co", "Sanmel Danbar Ltd"], ["Castel Bermol & Co", "Castor Bermal & Co", "Sonmal Danber Ltd"]
+    compared = []
+    within = names._within
+    monkeypatch.setattr(names, "_within", lambda left, right, edits, percent: compared.append({r.form for r in left.collect()}) or within(left, right, edits, percent))
+    stg = spark.createDataFrame([tuple(n if c == "supplier_name" else None for c in STAGING_COLUMNS) for n in asked], STAGING_SCHEMA)
+    got = match_supplier_names(stg, spark.createDataFrame([(k, n, *[None] * 5) for k, n in enumerate(known)], SUPPLIERS_SCHEMA))
+    assert {r.supplier_name: (r.known_name, r.edits) for r in got.collect()} == {asked[0]: (known[0], 1), asked[1]: (known[2], 3)}
+    assert [len(forms) for forms in compared] == [2, 1, 1, 0]
