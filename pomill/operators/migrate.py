@@ -28,7 +28,7 @@ from pomill.schema import (
 )
 from pomill.sources.model import conform, invoice_status, order_status, read_model, write_model
 from pomill.sources.staging import read_staging
-from pomill.session import fresh_dir, shared_dir
+from pomill.session import fresh_dir, settled
 
 SUPPLIER_COLUMNS = ("supplier_name", "supp_contact_name", "supp_address", "supp_contact_1", "supp_contact_2", "supp_email")
 STAGES = ("suppliers", "orders", "lines", "invoices")
@@ -258,24 +258,23 @@ def migrate(stg: DataFrame, ref_width: int = REF_WIDTH, check: bool = True) -> d
     :class:`MigrationError`.
     """
     spark = stg.sparkSession
-    shared_dir(spark)
-    # Each stage's cleansed, joined rows are checkpointed once, then checked and numbered from there.
-    records = distinct_suppliers(stg).checkpoint(eager=True)
+    # Each stage's cleansed, joined rows are stored once, then checked and numbered from there.
+    records = settled(distinct_suppliers(stg))
     if check:
         fail_if_any("suppliers", supplier_findings(records))
     suppliers = assign_ids(records, "supplier_id", SUPPLIER_COLUMNS)
 
-    so = staged_orders(stg, suppliers, ref_width).checkpoint(eager=True)
+    so = settled(staged_orders(stg, suppliers, ref_width))
     if check:
         fail_if_any("orders", order_findings(so))
     orders = number_orders(so)
 
-    sl = staged_lines(stg, orders, ref_width).checkpoint(eager=True)
+    sl = settled(staged_lines(stg, orders, ref_width))
     if check:
         fail_if_any("lines", line_findings(sl, ref_width))
     lines = number_lines(sl)
 
-    si = staged_invoices(stg, lines).checkpoint(eager=True)
+    si = settled(staged_invoices(stg, lines))
     if check:
         fail_if_any("invoices", invoice_findings(si))
     invoices = number_invoices(si)

@@ -60,6 +60,16 @@ def fresh_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/pomill/{job}/{uuid.uuid4().hex}"
 
 
+def settled(df: DataFrame) -> DataFrame:
+    """The rows written once and read back: a short plan, and only the columns that are needed are read again.
+
+    Stored by column and compressed, they take a fraction of a checkpoint's space.
+    """
+    path = fresh_dir(df.sparkSession, "settled")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def table_path(base: str, name: str) -> str:
     """Location of table ``name`` stored as Parquet under ``base``."""
     return os.path.join(base, f"{name}.parquet")
