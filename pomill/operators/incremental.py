@@ -12,7 +12,7 @@
   and late lines link to earlier orders by reference.
 
 Every pass is a scan, joins against per-key counts and an anti-join on a
-stable row id; intermediate results are checkpointed to the shared folder so
+stable row id; intermediate results are stored in the shared folder so
 each pass starts from a short plan.
 """
 
@@ -28,7 +28,7 @@ from pomill.operators import migrate as M
 from pomill.operators import staging as S
 from pomill.operators.keys import assign_ids
 from pomill.schema import REF_WIDTH, STAGING_COLUMNS
-from pomill.session import shared_dir
+from pomill.session import settled
 
 ROW_ID = "_pm_row"
 LATE = "_pm_late"
@@ -74,9 +74,8 @@ def append_suppliers(existing: DataFrame, stg: DataFrame) -> DataFrame:
 
 
 def _with_row_ids(stg: DataFrame) -> DataFrame:
-    """The extract with a stable row id (fixed by a checkpoint, so every pass sees the same ids)."""
-    shared_dir(stg.sparkSession)
-    return stg.withColumn(ROW_ID, F.monotonically_increasing_id()).checkpoint(eager=True)
+    """The extract with a stable row id (stored, so every pass sees the same ids)."""
+    return settled(stg.withColumn(ROW_ID, F.monotonically_increasing_id()))
 
 
 def set_aside(rows: DataFrame, ref_width: int = REF_WIDTH, movable=None, waits: str | None = None) -> tuple[DataFrame, DataFrame]:
@@ -90,21 +89,25 @@ def set_aside(rows: DataFrame, ref_width: int = REF_WIDTH, movable=None, waits:
     one for each rule that a removed row breaks.
     """
     keep = (ROW_ID,) + ((LATE,) if LATE in rows.columns else ())
-    current = rows
+    # Passes go over what the rules need of each row; the whole rows are parted once, at the end.
+    current = settled(S.judged_rows(rows, ref_width, QUARANTINE_RULES, keep))
     found = []
     for n in itertools.count(1):  # ends by itself, as each pass removes rows
-        findings = S.validate_rows(current, ref_width, QUARANTINE_RULES, keep=keep)
+        findings = S.broken_rules(current, ref_width, QUARANTINE_RULES, keep)
         if movable is not None:
             findings = findings.where(movable)
         if waits:
-            findings = findings.checkpoint(eager=True)
+            findings = settled(findings)
             findings = findings.join(findings.where(F.col("rule") == waits).select(ROW_ID), ROW_ID, "left_anti")
-        findings = findings.withColumn("pass", F.lit(n).cast("int")).checkpoint(eager=True)
+        findings = settled(findings.select(ROW_ID, "rule", F.lit(n).cast("int").alias("pass")))
         if findings.isEmpty():
             break
         found.append(findings)
-        current = current.join(findings.select(ROW_ID).distinct(), ROW_ID, "left_anti").checkpoint(eager=True)
-    return current, (A.union_all(found) if found else findings).select(ROW_ID, "rule", "pass")
+        current = settled(current.join(findings.select(ROW_ID).distinct(), ROW_ID, "left_anti"))
+    if not found:
+        return rows, findings
+    findings = A.union_all(found)
+    return settled(rows.join(findings.select(ROW_ID).distinct(), ROW_ID, "left_anti")), findings
 
 
 def quarantined(rows: DataFrame, findings: DataFrame) -> DataFrame:
@@ -133,7 +136,7 @@ def partial_load(stg: DataFrame, ref_width: int = REF_WIDTH) -> tuple[dict[str,
     """
     rows = _with_row_ids(stg)
     kept, findings = set_aside(rows, ref_width, waits="no_parent")
-    waiting = S.validate_rows(kept, ref_width, ("no_parent",), keep=(ROW_ID,)).select(ROW_ID).checkpoint(eager=True)
+    waiting = settled(S.validate_rows(kept, ref_width, ("no_parent",), keep=(ROW_ID,)).select(ROW_ID))
     loaded = kept.join(waiting, ROW_ID, "left_anti").drop(ROW_ID)
     return M.migrate(loaded, ref_width), rows.join(waiting, ROW_ID, "left_semi").drop(ROW_ID), quarantined(rows, findings)
 
@@ -172,15 +175,14 @@ def migrate_increment(
     rows = _with_row_ids(e.unionByName(l_))
 
     loaded_refs = model["purchase_orders"].select(F.col("order_ref").alias("_pm_loaded")).distinct()
-    resend = (
+    resend = settled(
         rows.where(F.col(LATE) & S.is_kept_header(ref_width))
         .join(loaded_refs, F.col("order_ref") == F.col("_pm_loaded"), "left_semi")
         .select(ROW_ID, F.lit("repeated_header").alias("rule"), F.lit(0).cast("int").alias("pass"))
-        .checkpoint(eager=True)
     )
     kept, findings = set_aside(rows.join(resend.select(ROW_ID), ROW_ID, "left_anti"), ref_width, movable=F.col(LATE))
     quarantine = quarantined(rows, resend.unionByName(findings))
-    todo = kept.where(F.col(LATE)).drop(ROW_ID, LATE).checkpoint(eager=True)
+    todo = settled(kept.where(F.col(LATE)).drop(ROW_ID, LATE))
 
     old = model
     records = M.distinct_suppliers(todo)
@@ -189,23 +191,23 @@ def migrate_increment(
     for c in M.SUPPLIER_COLUMNS:
         same = same & F.col(c).eqNullSafe(F.col(f"_pm_{c}"))
     new_records = records.join(existing.select(*[F.col(c).alias(f"_pm_{c}") for c in M.SUPPLIER_COLUMNS]), same, "left_anti")
-    suppliers = old["suppliers"].unionByName(
+    suppliers = settled(old["suppliers"].unionByName(
         after_id(assign_ids(new_records, "supplier_id", M.SUPPLIER_COLUMNS), "supplier_id", highest_id(old["suppliers"], "supplier_id"))
-    ).checkpoint(eager=True)
+    ))
 
-    so = M.staged_orders(todo, suppliers, ref_width).checkpoint()
+    so = settled(M.staged_orders(todo, suppliers, ref_width))
     M.fail_if_any("orders", M.order_findings(so))
-    orders = old["purchase_orders"].unionByName(
+    orders = settled(old["purchase_orders"].unionByName(
         after_id(M.number_orders(so), "order_id", highest_id(old["purchase_orders"], "order_id"))
-    ).checkpoint(eager=True)
+    ))
 
-    sl = M.staged_lines(todo, orders, ref_width).checkpoint()
+    sl = settled(M.staged_lines(todo, orders, ref_width))
     M.fail_if_any("lines", M.line_findings(sl, ref_width))
-    lines = old["order_lines"].unionByName(
+    lines = settled(old["order_lines"].unionByName(
         after_id(M.number_lines(sl), "order_line_id", highest_id(old["order_lines"], "order_line_id"))
-    ).checkpoint(eager=True)
+    ))
 
-    si = M.staged_invoices(todo, lines).checkpoint()
+    si = settled(M.staged_invoices(todo, lines))
     M.fail_if_any("invoices", M.invoice_findings(si))
     invoices = old["invoices"].unionByName(
         after_id(M.number_invoices(si), "invoice_id", highest_id(old["invoices"], "invoice_id"))

@@ -9,7 +9,7 @@ combined map-side before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pomill.functions import cleanse as C
@@ -28,6 +28,9 @@ from pomill.schema import (
 ORDER_STATUS_NAMES = [name for _, name in ORDER_STATUS_CODES]
 INVOICE_STATUS_NAMES = [name for _, name in INVOICE_STATUS_CODES]
 
+# Columns of judged rows: is it a kept header, and which rules does it break by itself.
+_KEPT, _ALONE = "_pm_kept", "_pm_alone"
+
 HEADER = "header"
 DROPPED_HEADER = "dropped_header"
 LINE = "line"
@@ -203,63 +206,69 @@ def _too_wide(kept, line):
     return out
 
 
-def validate_rows(
-    stg: DataFrame, ref_width: int = REF_WIDTH, rules: tuple[str, ...] = VALIDATION_RULES, keep: tuple[str, ...] = ()
-) -> DataFrame:
-    """One row per extract row and load rule it breaks: ``order_ref, supplier_name, rule`` (plus ``keep`` columns).
-
-    ``rules`` chooses the rules; only rules needing other rows (repeated
-    emails, ambiguous suppliers, missing or repeated parents) add joins, each
-    against a per-key count rather than the rows themselves.
-    """
-    wanted = set(rules)
-    needs = (lambda r: r in wanted)
+def judged_rows(stg: DataFrame, ref_width: int = REF_WIDTH, rules: tuple[str, ...] = VALIDATION_RULES, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Each row with the rules that it breaks by itself, and only what rules that look at other rows need."""
     rows = C.split_contacts_df(clean_staging(stg))
     kept = is_kept_header(ref_width)
     line = F.char_length("order_ref") > ref_width
-    flags: dict[str, F.Column] = {}
+    total, amount, invoice_amount = C.parse_amount("order_total_amount"), C.parse_amount("order_line_amount"), C.parse_amount("invoice_amount")
+    flags = {
+        "null_supplier_name": F.col("supplier_name").isNull(),
+        "bad_order_date": kept & C.parse_date("order_date").isNull(),
+        "bad_order_total": kept & (total.isNull() | (F.abs(total) >= MONEY_LIMIT)),
+        "bad_line_status": line & C.code_lookup("order_status", ORDER_STATUS_CODES).isNull(),
+        "bad_line_amount": line & (amount.isNull() | (F.abs(amount) >= MONEY_LIMIT)),
+        "bad_invoice_date": C.date_invalid("invoice_date"),
+        "bad_invoice_amount": F.abs(invoice_amount) >= MONEY_LIMIT,
+        "too_wide": _too_wide(kept, line),
+    }
+    return rows.select(
+        "order_ref", *SUPPLIER_COLUMNS, F.coalesce(kept, F.lit(False)).alias(_KEPT), _broken({r: f for r, f in flags.items() if r in rules}).alias(_ALONE), *keep
+    )
+
+
+def _broken(flags: dict[str, Column]) -> Column:
+    """The names of the flags that are true."""
+    names = [F.when(F.coalesce(f, F.lit(False)), F.lit(r)) for r, f in flags.items()]
+    return F.filter(F.array(*names), lambda x: x.isNotNull()) if names else F.array().cast("array<string>")
+
 
-    if needs("repeated_email") or needs("ambiguous_supplier"):
-        records = rows.select(*SUPPLIER_COLUMNS).distinct()
-    if needs("repeated_email"):
+def broken_rules(judged: DataFrame, ref_width: int = REF_WIDTH, rules: tuple[str, ...] = VALIDATION_RULES, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per row of :func:`judged_rows` and rule it breaks, by itself or among these rows."""
+    wanted = set(rules)
+    rows, flags = judged, {}
+    line = F.char_length("order_ref") > ref_width
+    if wanted & {"repeated_email", "ambiguous_supplier"}:
+        records = judged.select(*SUPPLIER_COLUMNS).distinct()
+    if "repeated_email" in wanted:
         shared = records.where(F.col("supp_email").isNotNull()).groupBy(F.col("supp_email").alias("_pm_email")).agg(
             F.count("*").alias("_pm_n_email")
         ).where(F.col("_pm_n_email") > 1)
         rows = rows.join(shared, F.col("supp_email") == F.col("_pm_email"), "left")
-    if needs("ambiguous_supplier"):
-        names = records.groupBy(F.col("supplier_name").alias("_pm_name")).agg(F.count("*").alias("_pm_n_names"))
+        flags["repeated_email"] = F.col("_pm_n_email").isNotNull()
+    if "ambiguous_supplier" in wanted:
+        names = records.groupBy(F.col("supplier_name").alias("_pm_name")).agg(F.count("*").alias("_pm_n_names")).where(F.col("_pm_n_names") > 1)
         rows = rows.join(names, F.col("supplier_name") == F.col("_pm_name"), "left")
-    if needs("no_parent") or needs("two_parents"):
-        heads = kept_header_counts(stg, ref_width)
+        flags["ambiguous_supplier"] = F.col(_KEPT) & F.col("_pm_n_names").isNotNull()
+    if wanted & {"no_parent", "two_parents"}:
+        heads = judged.where(_KEPT).groupBy(F.col("order_ref").alias("_pm_head_ref")).agg(F.count("*").alias("_pm_n_heads"))
         # Every row joins on its prefix (only lines are judged), so rows that are not lines spread by key.
         rows = rows.join(heads, F.substring("order_ref", 1, ref_width) == F.col("_pm_head_ref"), "left")
         n_heads = F.coalesce(F.col("_pm_n_heads"), F.lit(0))
+        flags |= {r: f for r, f in (("no_parent", line & (n_heads == 0)), ("two_parents", line & (n_heads > 1))) if r in wanted}
+    return rows.select("order_ref", "supplier_name", F.explode(F.concat(_ALONE, _broken(flags))).alias("rule"), *keep)
 
-    total = C.parse_amount("order_total_amount")
-    amount = C.parse_amount("order_line_amount")
-    flags["null_supplier_name"] = F.col("supplier_name").isNull()
-    if needs("repeated_email"):
-        flags["repeated_email"] = F.col("_pm_n_email").isNotNull()
-    flags["bad_order_date"] = kept & C.parse_date("order_date").isNull()
-    flags["bad_order_total"] = kept & (total.isNull() | (F.abs(total) >= MONEY_LIMIT))
-    if needs("ambiguous_supplier"):
-        flags["ambiguous_supplier"] = kept & (F.coalesce(F.col("_pm_n_names"), F.lit(0)) > 1)
-    if needs("no_parent"):
-        flags["no_parent"] = line & (n_heads == 0)
-    if needs("two_parents"):
-        flags["two_parents"] = line & (n_heads > 1)
-    flags["bad_line_status"] = line & C.code_lookup("order_status", ORDER_STATUS_CODES).isNull()
-    flags["bad_line_amount"] = line & (amount.isNull() | (F.abs(amount) >= MONEY_LIMIT))
-    flags["bad_invoice_date"] = C.date_invalid("invoice_date")
-    invoice_amount = C.parse_amount("invoice_amount")
-    flags["bad_invoice_amount"] = F.abs(invoice_amount) >= MONEY_LIMIT
-    flags["too_wide"] = _too_wide(kept, line)
-
-    chosen = [r for r in flags if needs(r)]
-    broken = F.filter(
-        F.array(*[F.when(F.coalesce(flags[r], F.lit(False)), F.lit(r)) for r in chosen]), lambda x: x.isNotNull()
-    )
-    return rows.select("order_ref", "supplier_name", F.explode(broken).alias("rule"), *keep)
+
+def validate_rows(
+    stg: DataFrame, ref_width: int = REF_WIDTH, rules: tuple[str, ...] = VALIDATION_RULES, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """One row per extract row and load rule it breaks: ``order_ref, supplier_name, rule`` (plus ``keep`` columns).
+
+    ``rules`` chooses the rules; only rules needing other rows (repeated
+    emails, ambiguous suppliers, missing or repeated parents) add joins, each
+    against a per-key count rather than the rows themselves.
+    """
+    return broken_rules(judged_rows(stg, ref_width, rules, keep), ref_width, rules, keep)
 
 
 def late_line_parents(early: DataFrame, late: DataFrame, ref_width: int = REF_WIDTH) -> DataFrame:
