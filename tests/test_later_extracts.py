@@ -100,3 +100,15 @@ def test_a_stream_without_files_gives_empty_tables(spark, tmp_path):
     os.makedirs(tmp_path / "in")
     out = J.partial_migrate_stream(spark, f"{tmp_path}/in", f"{tmp_path}/l", f"{tmp_path}/t", f"{tmp_path}/c", 5)
     assert {r.table_name: r.n_rows for r in out.collect()}["waiting"] == 0
+
+
+def test_passes_over_bad_rows_store_only_what_the_rules_need(spark, monkeypatch):
+    # The header of PO001 has no readable date, so its two lines follow in a second pass.
+    stored = []
+    settled = I.settled
+    monkeypatch.setattr(I, "settled", lambda df: stored.append(df.columns) or settled(df))
+    kept, findings = I.set_aside(I._with_row_ids(golden(spark, {1: dict(order_date="junk")})), 5)
+    assert sorted((r.rule, r["pass"]) for r in findings.collect()) == [("bad_order_date", 1), ("no_parent", 2), ("no_parent", 2)]
+    assert kept.count() == len(golden_rows()) - 3
+    # Whole rows are stored when they get their numbers and when they are parted, whatever the number of passes.
+    assert sum("invoice_description" in columns for columns in stored) == 2 and len(stored) > 4
