@@ -63,12 +63,13 @@ def _pairs_findings(df: DataFrame, table: str, checks: Sequence[tuple[str, str,
 
 def audit_unique(df: DataFrame, table: str, cols: Sequence[str]) -> DataFrame:
     """Non-NULL values of each column held by more than one row."""
+    # Grouped as they are: numbers take less memory than their texts.
     frames = [
         df.where(F.col(c).isNotNull())
-        .groupBy(_as_text(F.col(c)).alias("value"))
+        .groupBy(F.col(c).alias("value"))
         .agg(F.count("*").alias("n_rows"))
         .where(F.col("n_rows") > 1)
-        .select(F.lit(table).alias("table_name"), F.lit("unique").alias("rule"), F.lit(c).alias("column_name"), "value", "n_rows")
+        .select(F.lit(table).alias("table_name"), F.lit("unique").alias("rule"), F.lit(c).alias("column_name"), _as_text(F.col("value")).alias("value"), "n_rows")
         for c in cols
     ]
     return union_all(frames) if frames else empty_findings(df.sparkSession)
@@ -100,13 +101,17 @@ def audit_bounds(df: DataFrame, table: str, widths: Mapping[str, int], money: Se
 
 
 def audit_foreign_key(child: DataFrame, table: str, col: str, parent: DataFrame, key: str) -> DataFrame:
-    """Non-NULL child values with no parent row. Every referencing row counts."""
-    parent_keys = parent.select(F.col(key).alias("_pm_key")).where(F.col("_pm_key").isNotNull()).distinct()
-    # Counted first, so that a value on a large share of the rows is one row in the join.
-    values = child.where(F.col(col).isNotNull()).groupBy(col).agg(F.count("*").alias("n_rows"))
-    missing = values.join(parent_keys, F.col(col) == F.col("_pm_key"), "left_anti")
-    return missing.select(
-        F.lit(table).alias("table_name"), F.lit("foreign_key").alias("rule"), F.lit(col).alias("column_name"), _as_text(F.col(col)).alias("value"), "n_rows"
+    """Non-NULL child values with no parent row. Every referencing row counts.
+
+    Both sides are counted by value in one aggregate, which holds each value
+    once; a join would also sort both sides in the same task.
+    """
+    values = child.select(F.col(col).alias("value"), F.lit(1).alias("_pm_refers")).union(parent.select(key, F.lit(0)))
+    counted = values.where(F.col("value").isNotNull()).groupBy("value").agg(
+        F.sum("_pm_refers").alias("n_rows"), F.min("_pm_refers").alias("_pm_orphan")
+    )
+    return counted.where(F.col("_pm_orphan") == 1).select(
+        F.lit(table).alias("table_name"), F.lit("foreign_key").alias("rule"), F.lit(col).alias("column_name"), _as_text(F.col("value")).alias("value"), "n_rows"
     )
 
 

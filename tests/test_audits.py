@@ -95,3 +95,8 @@ def test_money_limit(spark):
     big = m["purchase_orders"].withColumn("order_total_amount", m["purchase_orders"]["order_total_amount"] * 2)
     found = rows(A.model_bounds({**m, "purchase_orders": big}))
     assert ("purchase_orders", "money", "order_total_amount", "199999999.98", 1) in found
+
+
+def test_references_are_checked_without_sorting_both_tables(spark):
+    plan = A.audit_foreign_key(model(spark)["invoices"], "invoices", "order_line_id", model(spark)["order_lines"], "order_line_id")._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "Join" not in plan and "Sort" not in plan
