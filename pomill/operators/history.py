@@ -51,4 +51,5 @@ def supplier_versions(days: DataFrame) -> DataFrame:
 def headers_with_version(headers: DataFrame, days: DataFrame) -> DataFrame:
     """Each header with the supplier record valid on its date, in place of the one it carries."""
     valid = days.select("supplier_name", "order_date", "valid_from", *[F.col(f"record.{c}").alias(c) for c in RECORD_COLUMNS])
-    return headers.select("order_ref", "supplier_name", "order_date").join(valid, ["supplier_name", "order_date"])
+    # Days are stored small but are many times larger in memory, where a broadcast would hold all of them in every executor.
+    return headers.select("order_ref", "supplier_name", "order_date").join(valid.hint("merge"), ["supplier_name", "order_date"])

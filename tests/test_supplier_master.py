@@ -91,6 +91,12 @@ def test_history_follows_the_record_of_most_headers_of_a_day(spark):
     assert sorted((r.order_date.day, r.supp_contact_1) for r in shown) == [(1, "5550001"), *[(2, "5550002")] * 3, (5, "5550002"), (9, "5550001"), (9, "5550001")]
 
 
+def test_days_of_suppliers_are_not_broadcast(spark):
+    headers = dated_headers(spark.createDataFrame([header("01-01-2022", "5550001")], STAGING_SCHEMA))
+    plan = headers_with_version(headers, dated_versions(headers))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_names_with_a_close_match_are_not_compared_further(spark, monkeypatch):
     asked, known = ["Kastel Bermol & Co", "Sanmel Danbar Ltd"], ["Castel Bermol & Co", "Castor Bermal & Co", "Sonmal Danber Ltd"]
     compared = []
