@@ -3,7 +3,7 @@
 * :func:`append_suppliers` merges the supplier records of a new extract into
   an existing supplier table, adding only names it does not hold yet.
 * :func:`set_aside` / :func:`migrate_with_quarantine` load an extract after
-  setting aside the rows that break a load rule and, pass by pass, the rows
+  setting aside the rows that break a load rule and, in a second pass, the rows
   that depended on them (lines of a set-aside header, their invoices).
 * :func:`partial_load` does the same while headers may still arrive: lines
   without one wait.
@@ -18,12 +18,9 @@ each pass starts from a short plan.
 
 from __future__ import annotations
 
-import itertools
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pomill.operators import audit as A
 from pomill.operators import migrate as M
 from pomill.operators import staging as S
 from pomill.operators.keys import assign_ids
@@ -78,35 +75,36 @@ def _with_row_ids(stg: DataFrame) -> DataFrame:
     return settled(stg.withColumn(ROW_ID, F.monotonically_increasing_id()))
 
 
-def set_aside(rows: DataFrame, ref_width: int = REF_WIDTH, movable=None, waits: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """Split rows (carrying ``_pm_row``) into those a strict load accepts and a quarantine of the rest.
+def rule_findings(rows: DataFrame, ref_width: int = REF_WIDTH, movable=None, lines_wait: bool = False) -> DataFrame:
+    """``_pm_row, rule, pass`` for each rule that keeps a row (carrying ``_pm_row``) out of a strict load.
 
-    Each pass validates the remaining rows and removes the offenders it may
-    move (``movable``, a column condition; default all). Removing a header
-    makes its lines parentless in the next pass, so dependents follow. Rows
-    that break the rule ``waits`` are never removed and stay among the kept.
-    Returns ``(kept rows, findings)``; the findings have ``_pm_row, rule, pass``,
-    one for each rule that a removed row breaks.
+    Pass 1 holds rows bad in themselves or among the others. Setting them aside
+    can only settle their clashes, so pass 2 holds all that follow: the lines
+    that lost their only header. Only rows that fulfil ``movable`` (a column
+    condition; default all) are found. With ``lines_wait``, lines without a
+    header are not found at all, whatever else they break.
     """
     keep = (ROW_ID,) + ((LATE,) if LATE in rows.columns else ())
-    # Passes go over what the rules need of each row; the whole rows are parted once, at the end.
-    current = settled(S.judged_rows(rows, ref_width, QUARANTINE_RULES, keep))
-    found = []
-    for n in itertools.count(1):  # ends by itself, as each pass removes rows
-        findings = S.broken_rules(current, ref_width, QUARANTINE_RULES, keep)
-        if movable is not None:
-            findings = findings.where(movable)
-        if waits:
-            findings = settled(findings)
-            findings = findings.join(findings.where(F.col("rule") == waits).select(ROW_ID), ROW_ID, "left_anti")
-        findings = settled(findings.select(ROW_ID, "rule", F.lit(n).cast("int").alias("pass")))
-        if findings.isEmpty():
-            break
-        found.append(findings)
-        current = settled(current.join(findings.select(ROW_ID).distinct(), ROW_ID, "left_anti"))
-    if not found:
+    # Both passes go over what the rules need of each row.
+    judged = settled(S.judged_rows(rows, ref_width, QUARANTINE_RULES, keep))
+    movable = F.lit(True) if movable is None else movable
+    found = S.broken_rules(judged, ref_width, QUARANTINE_RULES, keep).where(movable)
+    if lines_wait:
+        found = settled(found)
+        found = found.join(found.where(F.col("rule") == "no_parent").select(ROW_ID), ROW_ID, "left_anti")
+    found = settled(found.select(ROW_ID, "rule", F.lit(1).cast("int").alias("pass")))
+    if lines_wait or found.isEmpty():
+        return found
+    bad = found.select(ROW_ID).distinct()
+    followers = S.lines_of_headers(judged.where(movable), judged.join(bad, ROW_ID, "left_semi"), ref_width).join(bad, ROW_ID, "left_anti")
+    return found.unionByName(settled(followers.select(ROW_ID, F.lit("no_parent").alias("rule"), F.lit(2).cast("int").alias("pass"))))
+
+
+def set_aside(rows: DataFrame, ref_width: int = REF_WIDTH, lines_wait: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Split rows (carrying ``_pm_row``) into those a strict load accepts and the findings about the rest."""
+    findings = rule_findings(rows, ref_width, lines_wait=lines_wait)
+    if findings.isEmpty():
         return rows, findings
-    findings = A.union_all(found)
     return settled(rows.join(findings.select(ROW_ID).distinct(), ROW_ID, "left_anti")), findings
 
 
@@ -135,7 +133,7 @@ def partial_load(stg: DataFrame, ref_width: int = REF_WIDTH) -> tuple[dict[str,
     takes no part in the load until its header does.
     """
     rows = _with_row_ids(stg)
-    kept, findings = set_aside(rows, ref_width, waits="no_parent")
+    kept, findings = set_aside(rows, ref_width, lines_wait=True)
     waiting = settled(S.validate_rows(kept, ref_width, ("no_parent",), keep=(ROW_ID,)).select(ROW_ID))
     loaded = kept.join(waiting, ROW_ID, "left_anti").drop(ROW_ID)
     return M.migrate(loaded, ref_width), rows.join(waiting, ROW_ID, "left_semi").drop(ROW_ID), quarantined(rows, findings)
@@ -169,20 +167,20 @@ def migrate_increment(
     repeating a loaded order reference is a resend ('repeated_header'), and
     rows breaking any other rule go with their dependents.
     """
-    spark = late.sparkSession
-    e = early.withColumn(LATE, F.lit(False))
-    l_ = late.withColumn(LATE, F.lit(True))
-    rows = _with_row_ids(e.unionByName(l_))
+    rows = _with_row_ids(late)
 
     loaded_refs = model["purchase_orders"].select(F.col("order_ref").alias("_pm_loaded")).distinct()
     resend = settled(
-        rows.where(F.col(LATE) & S.is_kept_header(ref_width))
+        rows.where(S.is_kept_header(ref_width))
         .join(loaded_refs, F.col("order_ref") == F.col("_pm_loaded"), "left_semi")
         .select(ROW_ID, F.lit("repeated_header").alias("rule"), F.lit(0).cast("int").alias("pass"))
     )
-    kept, findings = set_aside(rows.join(resend.select(ROW_ID), ROW_ID, "left_anti"), ref_width, movable=F.col(LATE))
+    fresh = rows.join(resend.select(ROW_ID), ROW_ID, "left_anti")
+    # Earlier rows are only there to judge the later ones by, so they are neither numbered nor stored again.
+    known = early.withColumns({ROW_ID: F.lit(None).cast("bigint"), LATE: F.lit(False)})
+    findings = rule_findings(known.unionByName(fresh.withColumn(LATE, F.lit(True))), ref_width, movable=F.col(LATE))
     quarantine = quarantined(rows, resend.unionByName(findings))
-    todo = settled(kept.where(F.col(LATE)).drop(ROW_ID, LATE))
+    todo = settled(fresh.join(findings.select(ROW_ID).distinct(), ROW_ID, "left_anti").drop(ROW_ID))
 
     old = model
     records = M.distinct_suppliers(todo)
@@ -191,21 +189,22 @@ def migrate_increment(
     for c in M.SUPPLIER_COLUMNS:
         same = same & F.col(c).eqNullSafe(F.col(f"_pm_{c}"))
     new_records = records.join(existing.select(*[F.col(c).alias(f"_pm_{c}") for c in M.SUPPLIER_COLUMNS]), same, "left_anti")
-    suppliers = settled(old["suppliers"].unionByName(
+    # Both parts of each table are stored already: the loaded one, and the new one when it got its ids.
+    suppliers = old["suppliers"].unionByName(
         after_id(assign_ids(new_records, "supplier_id", M.SUPPLIER_COLUMNS), "supplier_id", highest_id(old["suppliers"], "supplier_id"))
-    ))
+    )
 
     so = settled(M.staged_orders(todo, suppliers, ref_width))
     M.fail_if_any("orders", M.order_findings(so))
-    orders = settled(old["purchase_orders"].unionByName(
+    orders = old["purchase_orders"].unionByName(
         after_id(M.number_orders(so), "order_id", highest_id(old["purchase_orders"], "order_id"))
-    ))
+    )
 
     sl = settled(M.staged_lines(todo, orders, ref_width))
     M.fail_if_any("lines", M.line_findings(sl, ref_width))
-    lines = settled(old["order_lines"].unionByName(
+    lines = old["order_lines"].unionByName(
         after_id(M.number_lines(sl), "order_line_id", highest_id(old["order_lines"], "order_line_id"))
-    ))
+    )
 
     si = settled(M.staged_invoices(todo, lines))
     M.fail_if_any("invoices", M.invoice_findings(si))

@@ -47,7 +47,7 @@ def with_positions(df: DataFrame, order: Sequence[Column], col: str = "row_id",
     tied = df.withColumn(_TIE, F.monotonically_increasing_id())
     # Without an explicit count, Spark picks the range partitions (shuffle setting, coalesced adaptively).
     ranged = tied.repartitionByRange(partitions, *keys) if partitions else tied.repartitionByRange(*keys)
-    ranged.sortWithinPartitions(*keys).withColumn(_PART, F.spark_partition_id()).write.option("maxRecordsPerFile", 0).parquet(path)
+    ranged.sortWithinPartitions(*keys).withColumn(_PART, F.spark_partition_id()).write.option("maxRecordsPerFile", 0).option("compression", "zstd").parquet(path)
     stored = spark.read.parquet(path)
     sizes = stored.groupBy(_PART).count()
     offsets = sizes.select(

@@ -160,14 +160,20 @@ def order_refs(orders: DataFrame) -> DataFrame:
 
 
 def staged_lines(stg: DataFrame, orders: DataFrame, ref_width: int = REF_WIDTH) -> DataFrame:
-    lines = clean_staging(stg).where(F.char_length("order_ref") > ref_width)
-    joined = lines.join(order_refs(orders), F.substring("order_ref", 1, ref_width) == F.col("_pm_parent_ref"), "left")
-    return joined.select(
-        F.when(F.col("_pm_n_parents") == 1, F.col("_pm_order_id")).alias("order_id"),
+    # Read before the join, as numbers and codes move in less space than their texts.
+    lines = clean_staging(stg).where(F.char_length("order_ref") > ref_width).select(
         "order_description",
         C.parse_amount("order_line_amount").alias("order_line_amount"),
         C.code_lookup("order_status", ORDER_STATUS_CODES).alias("status_id"),
         F.col("order_ref").alias("order_line_ref"),
+    )
+    joined = lines.join(order_refs(orders), F.substring("order_line_ref", 1, ref_width) == F.col("_pm_parent_ref"), "left")
+    return joined.select(
+        F.when(F.col("_pm_n_parents") == 1, F.col("_pm_order_id")).alias("order_id"),
+        "order_description",
+        "order_line_amount",
+        "status_id",
+        "order_line_ref",
         F.coalesce(F.col("_pm_n_parents"), F.lit(0)).alias("_pm_n_parents"),
     )
 
@@ -204,9 +210,7 @@ def last_line_ids(lines: DataFrame) -> DataFrame:
 
 def staged_invoices(stg: DataFrame, lines: DataFrame) -> DataFrame:
     """One invoice per extract row with its line id (NULL when it finds no line), before the purge."""
-    rows = clean_staging(stg)
-    joined = rows.join(last_line_ids(lines), F.col("order_ref") == F.col("_pm_line_ref"), "left")
-    return joined.select(
+    rows = clean_staging(stg).select(
         "order_ref",
         "invoice_reference",
         C.parse_date("invoice_date").alias("invoice_date"),
@@ -214,10 +218,10 @@ def staged_invoices(stg: DataFrame, lines: DataFrame) -> DataFrame:
         "invoice_hold_reason",
         C.parse_amount("invoice_amount").alias("invoice_amount"),
         "invoice_description",
-        "order_line_id",
         C.date_invalid("invoice_date").alias("_pm_bad_date"),
-        F.col("invoice_date").alias("_pm_date_text"),
+        F.when(C.date_invalid("invoice_date"), F.col("invoice_date")).alias("_pm_date_text"),
     )
+    return rows.join(last_line_ids(lines), F.col("order_ref") == F.col("_pm_line_ref"), "left").drop("_pm_line_ref")
 
 
 def invoice_findings(staged: DataFrame) -> DataFrame:

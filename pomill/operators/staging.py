@@ -259,6 +259,13 @@ def broken_rules(judged: DataFrame, ref_width: int = REF_WIDTH, rules: tuple[str
     return rows.select("order_ref", "supplier_name", F.explode(F.concat(_ALONE, _broken(flags))).alias("rule"), *keep)
 
 
+def lines_of_headers(judged: DataFrame, others: DataFrame, ref_width: int = REF_WIDTH) -> DataFrame:
+    """Those of the judged rows that are lines of kept headers among ``others``."""
+    refs = others.where(_KEPT).select(F.col("order_ref").alias("_pm_head_ref")).distinct()
+    lines = judged.where(F.char_length("order_ref") > ref_width)
+    return lines.join(refs, F.substring("order_ref", 1, ref_width) == F.col("_pm_head_ref"), "left_semi")
+
+
 def validate_rows(
     stg: DataFrame, ref_width: int = REF_WIDTH, rules: tuple[str, ...] = VALIDATION_RULES, keep: tuple[str, ...] = ()
 ) -> DataFrame:

@@ -66,7 +66,7 @@ def settled(df: DataFrame) -> DataFrame:
     Stored by column and compressed, they take a fraction of a checkpoint's space.
     """
     path = fresh_dir(df.sparkSession, "settled")
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -112,3 +112,14 @@ def test_passes_over_bad_rows_store_only_what_the_rules_need(spark, monkeypatch)
     assert kept.count() == len(golden_rows()) - 3
     # Whole rows are stored when they get their numbers and when they are parted, whatever the number of passes.
     assert sum("invoice_description" in columns for columns in stored) == 2 and len(stored) > 4
+
+
+def test_a_later_extract_does_not_store_the_earlier_rows_again(spark, monkeypatch):
+    loaded, model, _ = I.quarantine_load(golden(spark), 5)
+    late = spark.createDataFrame([golden_rows({2: dict(order_ref="PO001-9")})[1]], STAGING_SCHEMA)
+    sizes = []
+    settled = I.settled
+    monkeypatch.setattr(I, "settled", lambda df: sizes.append(df.count() if "supp_contact_number" in df.columns else 0) or settled(df))
+    combined, held = I.migrate_increment(model, loaded, late, 5)
+    assert combined["order_lines"].count() == model["order_lines"].count() + 1 and held.isEmpty()
+    assert max(sizes) == 1
