@@ -12,9 +12,11 @@ from __future__ import annotations
 import json
 import os
 import re
-from itertools import chain, islice
+from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
+import pyarrow as pa
 
 from pomill.llm.batches import kept
 
@@ -35,7 +37,7 @@ class WordTokenizer:
     each time they come, so memory stays bounded and ids stay the same.
     """
 
-    def __init__(self, spec: str, max_words: int = 400_000):
+    def __init__(self, spec: str, max_words: int = 800_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task for each core
         from tokenizers import Tokenizer
 
@@ -55,39 +57,48 @@ class WordTokenizer:
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def _encode_words(self, words: list[str], first: str) -> dict[str, bytes]:
-        """Ids of words that each begin with ``first``; a space is not part of the given word, a line feed is."""
-        found = {}
-        lead = first if first == " " else ""
-        groups = [words[i : i + _WORDS_PER_CALL] for i in range(0, len(words), _WORDS_PER_CALL)]
-        joined = [lead + lead.join(g) for g in groups]
-        for group, encoded in zip(groups, self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)):
-            ids = np.array(encoded.ids, "<u4")
-            cuts = np.flatnonzero(self.starts[first][ids])
-            if len(cuts) != len(group):
-                found.update((w, self._whole(lead + w)) for w in group)
-                continue
-            raw, ends = ids.tobytes(), [*(cuts[1:] * 4).tolist(), len(ids) * 4]
-            found.update((w, raw[a:b]) for w, a, b in zip(group, (cuts * 4).tolist(), ends))
+    def _encode_words(self, words: list[str]) -> dict[str, bytes]:
+        """Ids of words that begin with a space or a line feed, many to a call, and of single marks."""
+        found = {w: self._whole(w) for w in words if w[0] not in self.starts}
+        for first, starts in self.starts.items():
+            same = [w for w in words if w[0] == first]
+            groups = [same[i : i + _WORDS_PER_CALL] for i in range(0, len(same), _WORDS_PER_CALL)]
+            for group, encoded in zip(groups, self.tokenizer.encode_batch_fast(list(map("".join, groups)), add_special_tokens=False)):
+                ids = np.array(encoded.ids, "<u4")
+                cuts = np.flatnonzero(starts[ids])
+                if len(cuts) != len(group):
+                    found.update((w, self._whole(w)) for w in group)
+                    continue
+                raw, ends = ids.tobytes(), [*(cuts * 4).tolist(), len(ids) * 4]
+                found.update(zip(group, [raw[a:b] for a, b in zip(ends, ends[1:])]))
         return found
 
+    def _by_word(self, texts: list[bytes]) -> Iterator[bytes]:
+        """Ids of UTF-8 texts, each with a line feed put before it; the ids of those line feeds are left out."""
+        raw = b"".join(texts)
+        characters = np.frombuffer(raw, np.uint8)
+        starts = (characters == 32) | (characters == 10)
+        letters, marks = (characters | 32) - 97 < 26, (characters == 44) | (characters == 46)
+        starts[1:-1] |= marks[1:-1] & letters[:-2] & starts[2:]  # a comma or full stop that ends a word is a piece of its own
+        cuts = np.append(np.flatnonzero(starts), len(raw))
+        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(raw)).dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        known = list(map(self.words.get, distinct))
+        found = self._encode_words([w for w, ids in zip(distinct, known) if ids is None])
+        self.words.update(islice(found.items(), max(0, self.max_words - len(self.words))))
+        ids = pa.array([found[w] if ids is None else ids for w, ids in zip(distinct, known)], pa.large_binary()).take(words.indices)
+        _, ends, data = ids.buffers()
+        ends, data = np.frombuffer(ends, np.int64), memoryview(data)
+        bounds = ends[np.searchsorted(cuts, np.cumsum([0, *map(len, texts)]))].tolist()
+        return (bytes(data[a + 4 : b]) for a, b in zip(bounds, bounds[1:]))
+
     def encode(self, texts: list[str]) -> list[bytes]:
         plain = [
             self.by_word and bool(t) and not t[0].isspace() and not t[-1].isspace() and not _ADJACENT_SPACE.search(t) and not any(s in t for s in self.special)
             for t in texts
         ]
-        # A line feed stands before the first word of every line, the text's first included; its id is cut off again.
-        split = [("\n" + t).replace("\n", " \n").split(" ")[1:] if p else None for t, p in zip(texts, plain)]
-        new = {w for w in set(chain.from_iterable(s for s in split if s)) if w not in self.words}
-        lines = [w for w in new if w[0] == "\n"]
-        found = self._encode_words(lines, "\n") | self._encode_words([w for w in new if w[0] != "\n"], " ")
-        extra = list(islice(found, max(0, self.max_words - len(self.words)), None))
-        self.words.update(found)
-        look = self.words.__getitem__
-        ids = [b"".join(map(look, s))[4:] if s else self._whole(t) for t, s in zip(texts, split)]
-        for word in extra:
-            del self.words[word]
-        return ids
+        by_word = self._by_word([b"\n" + t.encode() for t, p in zip(texts, plain) if p]) if any(plain) else iter(())
+        return [next(by_word) if p else self._whole(t) for t, p in zip(texts, plain)]
 
 
 def loaded(spec: str) -> WordTokenizer:

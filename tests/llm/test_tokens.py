@@ -37,6 +37,21 @@ def test_words_encode_like_whole_texts(spec, expected, max_words):
     assert len(tokenizer.words) <= max_words
 
 
+def test_marks_after_words_are_encoded_apart(spec):
+    tokenizer = WordTokenizer(spec)
+    tokenizer.encode(["the end, the end. end\nend."])
+    assert len(tokenizer.words) == len({"\nthe", " the", " end", "\nend", ",", "."})
+
+
+@pytest.mark.parametrize("max_words", [5, 1000])
+def test_random_mixtures_encode_like_whole_texts(spec, max_words):
+    rng, plain, tokenizer = np.random.default_rng(3), Tokenizer.from_str(spec), WordTokenizer(spec, max_words)
+    parts = ["a", "The", "it's", "é", "語", "7", "'", ",", ".", "..", " ", " ", " ", "\n", "\t", "\u00a0", "$"]
+    for _ in range(20):
+        texts = ["".join(rng.choice(parts, rng.integers(0, 12))) for _ in range(50)]
+        assert [np.frombuffer(x, "<u4").tolist() for x in tokenizer.encode(texts)] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_blocks_round_trip():
     ids = np.random.default_rng(1).integers(0, 2**32, 10_001, dtype=np.uint32)
     lengths, planes = pack_blocks(ids, block=4096)
